@@ -40,16 +40,20 @@ def evaluate(model: ChoiceModel, prices: DataFrame, availability: DataFrame | No
     return Evaluation(prices=prices, demand=d, rollup=product_rollup_from(model, prices, d.units))
 
 
-def base_price_list(model: ChoiceModel, scenario_id: str = BASE_SCENARIO) -> DataFrame:
+def base_price_list_from_menu(menu_items: DataFrame, scenario_id: str = BASE_SCENARIO) -> DataFrame:
     """One price list with every product at the base price of its first variant."""
     return (
-        model.menu.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0))
+        menu_items.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0))
         .groupBy(F.col("item_id_old").alias("product_id"))
         .agg(F.min_by("price_base", "item_id").alias("price"))
         .select(F.lit(scenario_id).alias("scenario_id"), "product_id", "price")
     )
 
 
+def base_price_list(model: ChoiceModel, scenario_id: str = BASE_SCENARIO) -> DataFrame:
+    return base_price_list_from_menu(model.menu, scenario_id)
+
+
 def first_variant_names(model: ChoiceModel) -> DataFrame:
     return (
         model.menu.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0))
