@@ -50,3 +50,16 @@ def bounded_values(df: DataFrame, column: str, max_values: int = 100_000) -> lis
     if len(rows) > max_values:
         raise ValueError(f"{column}: more than {max_values} distinct values")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def bounded_table(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Materialise a small dimension table (menu-sized, never respondent-sized) as a
+    local relation, after checking its size.
+
+    The result carries no lineage, so every later plan that reads it stays small and
+    Spark broadcasts it freely; the size check guards the broadcast.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{name}: more than {max_rows} rows; it is not a dimension table")
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulogit.operators.choice import redistribute, score
 from menulogit.operators.features import product_prices, scenario_item_prices
 from menulogit.operators.model import ChoiceModel
+from menulogit.session import cut_lineage
 from menulogit.settings import NONE_ITEM_ID
 
 
@@ -43,6 +44,8 @@ def demand(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None
     traffic_grain: respondent attributes by which visits are counted separately
     (each group divided by the whole panel's weight).
     """
+    if not set(traffic_grain) <= set(grain):
+        raise ValueError("every traffic grain must also be a units grain")
     resp_attrs = tuple(dict.fromkeys(["basket_size", *[g for g in (*grain, *traffic_grain) if g != "model_category"]]))
     scored = score(model, prices, availability, attrs=resp_attrs)
     comp = F.broadcast(model.components.select("item_id", "component_id"))
@@ -67,19 +70,20 @@ def demand(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None
     agg = rows.select(*cols).groupBy(*keys).agg(
         F.sum("credit").alias("credit"), F.sum("trf").alias("trf"), F.sum("vis").alias("visitors"))
 
+    # Traffic of each (scenario, traffic grain) reaches the item rows of that group
+    # through a window over this scenario x menu sized table, and the result is
+    # checkpointed, so units and traffic read one stored table and the scoring join
+    # runs once.
     s = model.settings
-    traffic = agg.filter(F.col("tag") == 1).select(
-        "scenario_id", *traffic_grain, F.col("visitors").cast("long").alias("visitors"),
-        (F.col("trf") / F.lit(model.sum_resp_wt) / F.lit(s.base_gc)).alias("traffic_index"))
-    item = agg.filter(F.col("tag") == 0).select("scenario_id", "item_id", *grain, "credit")
     t_keys = ["scenario_id", *traffic_grain]
-    joined = item.join(traffic.select(*t_keys, "traffic_index"),
-                       [item[k].eqNullSafe(traffic[k]) for k in t_keys]) \
-        if traffic_grain else item.join(traffic.select("scenario_id", "traffic_index"), "scenario_id")
-    if traffic_grain:
-        joined = joined.select(*[item[c] for c in item.columns], traffic["traffic_index"])
+    index = F.col("trf") / F.lit(model.sum_resp_wt) / F.lit(s.base_gc)
+    agg = agg.withColumn("traffic_index", F.max(F.when(F.col("tag") == 1, index)).over(Window.partitionBy(*t_keys)))
+    table = cut_lineage(agg)
+    traffic = table.filter(F.col("tag") == 1).select(
+        "scenario_id", *traffic_grain, F.col("visitors").cast("long").alias("visitors"), "traffic_index")
     units = (
-        joined.join(F.broadcast(model.variants.select("item_id", "mul")), "item_id")
+        table.filter(F.col("tag") == 0)
+        .join(F.broadcast(model.variants.select("item_id", "mul")), "item_id")
         .join(F.broadcast(model.calib), "item_id")
         .select("scenario_id", "item_id", *grain,
                 (F.col("calib") * F.col("mul") * F.col("traffic_index") * F.col("credit")).alias("units"))

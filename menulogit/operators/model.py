@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from menulogit.operators import prepare as P
 from menulogit.operators.features import KIND_BASE, KIND_CROSS, KIND_PARTWORTH, scale_feature
+from menulogit.functions.columns import bounded_table, explode_values
 from menulogit.settings import MarketSettings
 from menulogit.sources.tables import Inputs
 
@@ -71,35 +72,41 @@ def overrides_empty(items: DataFrame) -> DataFrame:
 
 def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: DataFrame,
                   overrides: DataFrame | None = None, settings: MarketSettings = MarketSettings(),
-                  persist: bool = False) -> ChoiceModel:
-    """Clean every input and build the compact term table (see module docstring)."""
-    items = P.clean_items(menu_items)
-    grid = P.price_grid(menu_items)
-    stats = P.price_scale_stats(grid)
+                  persist: bool = True) -> ChoiceModel:
+    """Clean every input and build the compact term table (see module docstring).
+
+    Menu-sized tables are materialised as bounded local relations. The coefficient
+    table is shuffled twice: once to collapse exact repeats (with map-side combine,
+    so a hot group of copies never travels whole), and once by resp_id, after which
+    the compact aggregate and all scoring run without exchanging respondent data.
+    """
+    menu = bounded_table(menu_items, "menu_items")
+    items = bounded_table(P.clean_items(menu), "items")
+    grid = bounded_table(P.price_grid(menu), "price_grid")
+    stats = bounded_table(P.price_scale_stats(grid), "price_scale_stats")
     resp = P.prepared_respondents(respondents)
     sum_resp_wt = settings.sum_resp_wt if settings.sum_resp_wt is not None else P.total_basket(respondents)
     if not sum_resp_wt:
         raise ValueError("total respondent weight is 0; pass settings.sum_resp_wt")
 
-    clean = P.clean_coefficients(coefficients)
-    item_terms = clean.filter(F.col("item_id") != P.NONE_ITEM_ID)
-    none_terms = P.none_option_terms(coefficients, clean, respondents=resp.select("resp_id", *RESPONDENT_ATTRIBUTES))
-    for c in RESPONDENT_ATTRIBUTES:
-        item_terms = item_terms.withColumn(c, F.lit(None).cast(resp.schema[c].dataType))
-    terms = item_terms.unionByName(none_terms, allowMissingColumns=True)
+    per_key, per_cross = _reference_features_simple(items, grid, stats, overrides, settings.scale)
+    per_key = bounded_table(per_key, "traffic_reference_keys")
+    per_cross = bounded_table(per_cross, "traffic_reference_items")
 
+    marked = P.coefficient_groups(coefficients, with_markers=True).repartition("resp_id")
+    groups = marked.filter(F.col("term_kind").isNotNull())
     kind = (F.when(F.col("term_kind") == "partworth", F.lit(KIND_PARTWORTH))
             .when(F.col("term_kind") == "log-linear", F.lit(KIND_CROSS)))
     source = (F.when(F.col("term_kind") == "partworth", F.col("pw_item_id"))
               .when(F.col("term_kind") == "log-linear", F.col("cross_effect_item_id")))
-    per_key, per_cross = _reference_features_simple(items, grid, stats, overrides, settings.scale)
     t = (
-        terms.join(F.broadcast(per_key.withColumn("_ov", F.lit(True))),
-                   ["model_category", "item_id", "cross_effect_item_id"], "left")
+        groups.join(F.broadcast(per_key.withColumn("_ov", F.lit(True))),
+                    ["model_category", "item_id", "cross_effect_item_id"], "left")
         .join(F.broadcast(per_cross.withColumnRenamed("ref_x", "base_x")), "cross_effect_item_id", "left")
     )
     ref_x = F.when(F.col("_ov").isNotNull(), F.col("ref_x")).otherwise(F.col("base_x"))
-    beta = F.col("estimate_value")
+    n = F.col("copies").cast("double")
+    beta = F.col("estimate_value") * n
     is_asc = F.col("term_kind") == "asc"
     is_cross = F.col("term_kind") == "log-linear"
     zero = F.lit(0.0)
@@ -109,18 +116,32 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
         F.lit(KIND_BASE).alias("kind"), F.lit(0).cast("long").alias("source_item_id"), F.lit(0).alias("level"),
         F.when(is_asc, beta).otherwise(zero).alias("beta"),
         F.when(is_asc, beta).when(is_cross, beta * F.coalesce(ref_x, zero)).otherwise(zero).alias("beta_trf"),
-        F.lit(1).cast("long").alias("n_terms"), F.col("model_calib_factor").alias("mcf"), F.col("wt").alias("wt"))
+        F.col("copies").alias("n_terms"), (F.col("model_calib_factor") * n).alias("mcf"),
+        (F.col("wt") * n).alias("wt"))
     own_part = F.struct(
         kind.alias("kind"), source.cast("long").alias("source_item_id"),
         F.when(kind == KIND_PARTWORTH, F.col("level")).otherwise(F.lit(0)).cast("int").alias("level"),
         beta.alias("beta"), F.when(is_cross, zero).otherwise(beta).alias("beta_trf"),
         F.lit(0).cast("long").alias("n_terms"), zero.alias("mcf"), zero.alias("wt"))
     parts = F.when(kind.isNotNull(), F.array(base_part, own_part)).otherwise(F.array(base_part))
-    exploded = t.select("resp_id", "model_category", "item_id", *RESPONDENT_ATTRIBUTES,
-                        F.explode(parts).alias("p")).select(
-        "resp_id", "model_category", "item_id", *RESPONDENT_ATTRIBUTES, "p.*")
+    exploded = t.select("resp_id", "model_category", "item_id", F.explode(parts).alias("p")).select(
+        "resp_id", "model_category", "item_id", "p.*",
+        *[F.lit(None).cast(resp.schema[c].dataType).alias(c) for c in RESPONDENT_ATTRIBUTES])
+
+    # The none option's zero constant in every category for every respondent of the
+    # model, carrying the respondent's attributes. Built from the resp_id-partitioned
+    # groups, so it joins the terms without another exchange of term rows.
+    categories = P.model_categories(coefficients)
+    resp_ids = marked.select("resp_id").distinct()
+    zero_none = explode_values(resp_ids, "model_category", categories).join(
+        resp.select("resp_id", *RESPONDENT_ATTRIBUTES), "resp_id", "left").select(
+        "resp_id", F.col("model_category").cast("long").alias("model_category"),
+        F.lit(P.NONE_ITEM_ID).cast("long").alias("item_id"),
+        F.lit(KIND_BASE).alias("kind"), F.lit(0).cast("long").alias("source_item_id"), F.lit(0).alias("level"),
+        zero.alias("beta"), zero.alias("beta_trf"), F.lit(1).cast("long").alias("n_terms"),
+        F.lit(1.0).alias("mcf"), F.lit(1.0).alias("wt"), *RESPONDENT_ATTRIBUTES)
     compact = (
-        exploded.repartition("resp_id")
+        exploded.unionByName(zero_none)
         .groupBy("resp_id", "model_category", "item_id", "kind", "source_item_id", "level")
         .agg(F.sum("beta").alias("beta"), F.sum("beta_trf").alias("beta_trf"),
              F.sum("n_terms").alias("n_terms"), F.sum("mcf").alias("sum_mcf"), F.sum("wt").alias("sum_wt"),
@@ -130,13 +151,13 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
         compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
 
     return ChoiceModel(
-        menu=menu_items,
+        menu=menu,
         items=items,
-        variants=P.quantity_variants(menu_items),
+        variants=bounded_table(P.quantity_variants(menu), "quantity_variants"),
         grid=grid,
         stats=stats,
-        components=P.bundle_components(items),
-        calib=P.market_calibration(menu_items, sum_resp_wt, settings.calib_gc),
+        components=bounded_table(P.bundle_components(items), "bundle_components"),
+        calib=bounded_table(P.market_calibration(menu, sum_resp_wt, settings.calib_gc), "market_calibration"),
         respondents=resp,
         terms=compact,
         settings=settings,
@@ -173,3 +194,17 @@ def load_model(inputs: Inputs, settings: MarketSettings = MarketSettings(), pers
     return prepare_model(inputs.menu_items, inputs.respondents, inputs.coefficients,
                          inputs.traffic_overrides, settings, persist=persist)
 
+
+
+_SHARED: dict = {}
+
+
+def shared_model(inputs: Inputs, settings: MarketSettings = MarketSettings()) -> ChoiceModel:
+    """The prepared model of one folder of tables, built once per session and
+    settings and reused by every job of the session (its term table is persisted)."""
+    key = (inputs.spark.sparkContext.applicationId, inputs.root, inputs.fmt, settings)
+    model = _SHARED.get(key)
+    if model is None:
+        model = load_model(inputs, settings, persist=True)
+        _SHARED[key] = model
+    return model

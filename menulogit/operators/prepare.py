@@ -150,55 +150,70 @@ def segment_filter(respondents: DataFrame, coefficients: DataFrame, segment: str
 
 # ---------------------------------------------------------------- coefficients
 
-def _term_kind(lab) -> F.Column:
-    return (
-        F.when(lab == "asc", "asc")
-        .when(lab.rlike("^partworth-([2-9]|10)$"), "partworth")
-        .when(lab == "log-linear", "log-linear")
-        .when(lab == "av", "av")
-        .when(lab == "pos", "pos")
-    )
+PARTWORTH_LABELS = [f"partworth-{k}" for k in range(2, 11)]
 
 
-def label_map(coefficients: DataFrame) -> DataFrame:
-    """Normalised label, term kind and level of every distinct raw label, separately
-    for none-option and item rows. There are only a handful of distinct labels, so
-    the regular expressions run once per label instead of once per coefficient."""
+def labelled_coefficients(coefficients: DataFrame) -> DataFrame:
+    """Coefficients with the none option recoded and labels normalised, in one
+    projection; every input row kept, with `label` and a NULL `term_kind` for
+    labels that are not known."""
     is_none = F.col("item_id") == 0
-    raw = coefficients.select("estimate_type", is_none.alias("_is_none")).distinct()
     lab = F.lower(F.col("estimate_type"))
     lab = F.when(lab == "partworth-2 av", F.lit("av")).otherwise(lab)
-    lab = F.when(~F.col("_is_none"), F.regexp_replace(lab, " iv$", "")).otherwise(lab)
-    out = raw.withColumn("label", lab)
-    kind = _term_kind(F.col("label"))
-    level = F.when(kind == "partworth", F.regexp_extract(F.col("label"), r"^partworth-(\d+)$", 1).cast("int"))
-    return out.select("estimate_type", "_is_none", "label", kind.alias("term_kind"), level.alias("level"))
-
-
-def labelled_coefficients(coefficients: DataFrame) -> DataFrame:
-    """Coefficients with the none option recoded and labels normalised; every input
-    row kept, with `label` and a NULL `term_kind` for labels that are not known."""
-    labels = F.broadcast(label_map(coefficients))
-    c = coefficients.withColumn("_is_none", F.col("item_id") == 0).join(
-        labels, ["estimate_type", "_is_none"], "left")
-    item = F.when(F.col("_is_none"), F.lit(NONE_ITEM_ID).cast("long")).otherwise(F.col("item_id"))
-    return c.select(
-        "resp_id", item.alias("item_id"), "model_category", "term_kind", "level",
-        "estimate_value", "cross_effect_item_id",
+    lab = F.when(~is_none & lab.endswith(" iv"), F.expr("substring(lower(estimate_type), 1, "
+                                                         "length(estimate_type) - 3)")).otherwise(lab)
+    item = F.when(is_none, F.lit(NONE_ITEM_ID).cast("long")).otherwise(F.col("item_id"))
+    c = coefficients.select(
+        "resp_id", item.alias("item_id"), "model_category", "estimate_value", "cross_effect_item_id",
         F.coalesce("pw_item_id", item).alias("pw_item_id"),
         F.coalesce("wt", F.lit(1.0)).alias("wt"),
-        "model_calib_factor", "label",
+        "model_calib_factor", lab.alias("label"))
+    label = F.col("label")
+    is_pw = label.isin(PARTWORTH_LABELS)
+    kind = (
+        F.when(label == "asc", F.lit("asc"))
+        .when(is_pw, F.lit("partworth"))
+        .when(label == "log-linear", F.lit("log-linear"))
+        .when(label == "av", F.lit("av"))
+        .when(label == "pos", F.lit("pos"))
     )
+    level = F.when(is_pw, F.substring(label, 11, 2).cast("int"))
+    return c.select("resp_id", "item_id", "model_category", kind.alias("term_kind"), level.alias("level"),
+                    "estimate_value", "cross_effect_item_id", "pw_item_id", "wt", "model_calib_factor", "label")
+
+
+def coefficient_groups(coefficients: DataFrame, with_markers: bool = False) -> DataFrame:
+    """Usable terms with exact repeats collapsed: one row per distinct clean row and
+    `copies`, the number of clean rows it stands for (1 on item rows, whose repeats
+    are dropped; the repeat count on none-option rows, whose repeats are kept).
+
+    With `with_markers`, every respondent that has no usable row also keeps one
+    marker row (resp_id set, all else NULL), so the output names every respondent.
+    The grouping runs with map-side combine, so a hot group of copies is reduced
+    before it is shuffled.
+    """
+    lab = labelled_coefficients(coefficients).filter(F.col("resp_id").isNotNull())
+    usable = F.col("term_kind").isNotNull() & ((F.col("item_id") == NONE_ITEM_ID) | (F.col("estimate_value") != 0))
+    if with_markers:
+        lab = lab.select("resp_id", *[F.when(usable, F.col(c)).alias(c) for c in CLEAN_COEFFICIENT_COLUMNS[1:]])
+    else:
+        lab = lab.filter(usable)
+    g = lab.groupBy(*CLEAN_COEFFICIENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = F.when(F.col("item_id") == NONE_ITEM_ID, F.col("_n")).otherwise(F.lit(1)).cast("long")
+    return g.select(*CLEAN_COEFFICIENT_COLUMNS, copies.alias("copies"))
 
 
 def clean_coefficients(coefficients: DataFrame) -> DataFrame:
     """Usable model terms: NULL respondents and unknown labels dropped; on item rows
     exact zeros and then exact repeats removed. None-option rows are kept as given."""
-    c = labelled_coefficients(coefficients).filter(
-        F.col("resp_id").isNotNull() & F.col("term_kind").isNotNull()).select(*CLEAN_COEFFICIENT_COLUMNS)
-    items = c.filter(F.col("item_id") != NONE_ITEM_ID).filter(F.col("estimate_value") != 0).dropDuplicates()
-    none = c.filter(F.col("item_id") == NONE_ITEM_ID)
-    return items.unionByName(none)
+    g = coefficient_groups(coefficients)
+    return g.select(*CLEAN_COEFFICIENT_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+                    .alias("_k")).select(*CLEAN_COEFFICIENT_COLUMNS)
+
+
+def model_categories(coefficients: DataFrame, max_values: int = 10_000) -> list:
+    """Distinct choice sets of the model (a one-column scan, size-checked)."""
+    return bounded_values(coefficients, "model_category", max_values=max_values)
 
 
 def none_option_terms(coefficients: DataFrame, clean: DataFrame | None = None,
@@ -211,7 +226,7 @@ def none_option_terms(coefficients: DataFrame, clean: DataFrame | None = None,
     """
     clean = clean_coefficients(coefficients) if clean is None else clean
     supplied = clean.filter(F.col("item_id") == NONE_ITEM_ID)
-    categories = bounded_values(coefficients, "model_category", max_values=10_000)
+    categories = model_categories(coefficients)
     resp = coefficients.filter(F.col("resp_id").isNotNull()).select("resp_id").distinct()
     extra = []
     if respondents is not None:

@@ -93,10 +93,10 @@ def ladder_terms(rules: DataFrame, menu_items: DataFrame) -> DataFrame:
         .select("rule_id", op.isin("<", ">").alias("strict"), F.posexplode(sides).alias("pos", "term"))
         .select(
             "rule_id", "strict", (F.col("pos") + 1).cast("int").alias("term_no"),
-            F.regexp_extract("term.t", r"^(\d+)", 1).cast("int").alias("position"),
+            F.regexp_extract("term.t", r"^(\d+)", 1).try_cast("int").alias("position"),
             F.col("term.sign").cast("int").alias("sign"),
             F.regexp_extract("term.t", r"^\d+([*/])", 1).alias("_op"),
-            F.regexp_extract("term.t", r"[*/](\d+)$", 1).cast("double").alias("_k"),
+            F.regexp_extract("term.t", r"[*/](\d+)$", 1).try_cast("double").alias("_k"),
         )
         .withColumn("weight", F.when(F.col("_op") == "*", F.col("_k"))
                     .when(F.col("_op") == "/", F.try_divide(F.lit(1.0), F.col("_k")))
@@ -171,7 +171,7 @@ def line_groups(groups: DataFrame) -> DataFrame:
         groups.filter(F.col("group_kind") == "line")
         .select("group_id", F.explode(F.split(F.regexp_replace("members", r"\s+", ""), "=")).alias("m"))
         .filter(F.col("m") != "")
-        .select("group_id", F.col("m").cast("int").alias("position"))
+        .select("group_id", F.col("m").try_cast("int").alias("position"))
         .filter(F.col("position").isNotNull())
         .distinct()
     )

@@ -228,6 +228,19 @@ def candidate_moves(incumbent: DataFrame, steps: DataFrame, bounds: DataFrame, g
     return rounded.join(keys, "scenario_id").select("policy_id", "candidate_id", "product_id", "price")
 
 
+def schedule_table(spark: SparkSession) -> DataFrame:
+    """(rho, stage, step) of every defined step schedule."""
+    rows = [(int(r), i, int(v)) for r, steps in STEP_SCHEDULES.items() for i, v in enumerate(steps)]
+    return spark.createDataFrame(rows, "rho int, stage int, step int")
+
+
+def first_steps(policies: DataFrame) -> DataFrame:
+    """(policy_id, step): the first step of each policy's schedule; policies naming an
+    undefined schedule are left out."""
+    sched = schedule_table(policies.sparkSession).filter(F.col("stage") == 0)
+    return policies.join(F.broadcast(sched), "rho").select("policy_id", "step")
+
+
 def candidate_key() -> F.Column:
     return F.format_string("p%d-c%d", F.col("policy_id"), F.col("candidate_id"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from menulogit.operators import metrics as M
 from menulogit.operators import prepare as P
 from menulogit.operators import search as S
-from menulogit.operators.model import load_model
+from menulogit.operators.model import shared_model
 from menulogit.operators.validation import coefficient_reasons, missing_scenario_products, prepare_counts
 from menulogit.settings import MarketSettings
 from menulogit.sources.results import read_results, write_partitioned, write_results
@@ -42,7 +42,7 @@ def prepare_choice_model(spark: SparkSession, root: str, out_dir: str,
     respondent hash), clean items, prepared respondents and the quarantined
     coefficient rows. Returns rows kept and dropped per table and reason."""
     inputs = Inputs(spark, root)
-    model = load_model(inputs, settings)
+    model = shared_model(inputs, settings)
     model.terms.write.mode("overwrite").parquet(os.path.join(out_dir, "terms"))
     model.items.write.mode("overwrite").parquet(os.path.join(out_dir, "items"))
     model.respondents.write.mode("overwrite").parquet(os.path.join(out_dir, "respondents"))
@@ -55,7 +55,7 @@ def what_if_scenario_run(spark: SparkSession, root: str, out_dir: str, scenario_
     """Score every price list (or the listed ones) in threshold mode and store the
     per-product summary partitioned by scenario; rerun scenarios are replaced."""
     inputs = Inputs(spark, root)
-    model = load_model(inputs, settings, persist=True)
+    model = shared_model(inputs, settings)
     prices = inputs.price_scenarios
     if scenario_ids is not None:
         prices = prices.filter(F.col("scenario_id").isin(list(scenario_ids)))
@@ -67,7 +67,6 @@ def what_if_scenario_run(spark: SparkSession, root: str, out_dir: str, scenario_
     summary = M.scenario_summary(model, ev)
     path = os.path.join(out_dir, "summary")
     write_partitioned(summary, path, "scenario_id")
-    model.terms.unpersist()
     stored = spark.read.parquet(path)
     return stored.select(*SUMMARY_COLUMNS)
 
@@ -94,7 +93,7 @@ def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_
     """Warm start, bounds and rules, compass search of each requested policy, then
     the results stored one partition per policy (and the trace under `state`)."""
     inputs = Inputs(spark, root)
-    model = load_model(inputs, settings, persist=True)
+    model = shared_model(inputs, settings)
     ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
     start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
     S.product_priority(inputs.product_metrics, inputs.menu_items).write.mode("overwrite").parquet(
@@ -104,7 +103,6 @@ def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_
                             stop_after=stop_after)
     results_path = os.path.join(out_dir, "results")
     write_results(results_of(ctx, result.incumbent), results_path)
-    model.terms.unpersist()
     return read_results(spark, results_path)
 
 
@@ -113,7 +111,7 @@ def run_search(spark: SparkSession, root: str, state_dir: str, policy_ids: list[
                settings: MarketSettings = MarketSettings()) -> S.SearchResult:
     """The search alone, with its state under `state_dir` (resumable)."""
     inputs = Inputs(spark, root)
-    model = load_model(inputs, settings, persist=True)
+    model = shared_model(inputs, settings)
     ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
     start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
     return S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, state_dir=state_dir,

@@ -7,6 +7,9 @@ DataFrame; nothing is collected except small dimension lists and scalars.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +18,21 @@ from menulogit.operators import demand as D
 from menulogit.operators import features as FT
 from menulogit.operators import metrics as M
 from menulogit.operators import prepare as P
-from menulogit.operators.model import ChoiceModel, load_model
+from menulogit.operators import reports as RP
+from menulogit.operators import rules as R
+from menulogit.operators import search as S
+from menulogit.operators import validation as V
+from menulogit.plans import jobs as J
+from menulogit.session import ensure_checkpoint_dir
+from menulogit.streaming import scenario_stream as ST
+from menulogit.operators.model import ChoiceModel, shared_model
 from menulogit.settings import MarketSettings
 from menulogit.sources.tables import Inputs
 
 
 def _setup(spark: SparkSession, root: str, settings: MarketSettings = MarketSettings()) -> tuple[Inputs, ChoiceModel]:
     inputs = Inputs(spark, root)
-    return inputs, load_model(inputs, settings)
+    return inputs, shared_model(inputs, settings)
 
 
 # ---------------------------------------------------------------- preparation
@@ -259,3 +269,233 @@ def weighted_average_price(spark: SparkSession, root: str) -> DataFrame:
 def scenario_deltas(spark: SparkSession, root: str) -> DataFrame:
     _, model, ev = _evaluation(spark, root)
     return M.scenario_deltas(model, ev)
+
+
+# ---------------------------------------------------------------- rules and guardrails
+
+def price_bounds(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return R.price_bounds(inputs.pricing_policies, inputs.menu_items)
+
+
+def bounds_check(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return R.bounds_check(inputs.price_scenarios, R.price_bounds(inputs.pricing_policies, inputs.menu_items))
+
+
+def ladder_terms(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return R.ladder_terms(inputs.ladder_rules, inputs.menu_items)
+
+
+def ladder_check(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return R.ladder_check(inputs.price_scenarios, R.ladder_terms(inputs.ladder_rules, inputs.menu_items))
+
+
+def ladder_base_audit(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    menu = inputs.menu_items
+    return R.ladder_base_audit(inputs.ladder_rules, menu, M.base_price_list_from_menu(menu))
+
+
+def upcharge_alignment(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return R.upcharge_alignment(inputs.price_scenarios, inputs.price_groups)
+
+
+def line_pricing(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return R.line_pricing(inputs.price_scenarios, inputs.price_groups)
+
+
+def price_rounding(spark: SparkSession, root: str) -> DataFrame:
+    return R.price_rounding(Inputs(spark, root).price_scenarios)
+
+
+def _context(spark: SparkSession, root: str) -> tuple[Inputs, S.Context]:
+    inputs, model = _setup(spark, root)
+    return inputs, S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
+
+
+def guardrail_wap(spark: SparkSession, root: str) -> DataFrame:
+    inputs, ctx = _context(spark, root)
+    ev = M.evaluate(ctx.model, inputs.price_scenarios, inputs.scenario_availability)
+    return R.guardrail_wap(M.weighted_average_price(ctx.model, ev, ctx.base), inputs.pricing_policies)
+
+
+def guardrail_traffic(spark: SparkSession, root: str) -> DataFrame:
+    inputs, model = _setup(spark, root)
+    ev = M.evaluate(model, inputs.price_scenarios, inputs.scenario_availability)
+    return R.guardrail_traffic(ev.traffic, inputs.pricing_policies)
+
+
+def guardrail_total_units(spark: SparkSession, root: str) -> DataFrame:
+    inputs, ctx = _context(spark, root)
+    ev = M.evaluate(ctx.model, inputs.price_scenarios, inputs.scenario_availability)
+    return R.guardrail_total_units(ev.rollup, ctx.base.rollup, inputs.pricing_policies)
+
+
+def guardrail_product_units(spark: SparkSession, root: str) -> DataFrame:
+    inputs, ctx = _context(spark, root)
+    ev = M.evaluate(ctx.model, inputs.price_scenarios, inputs.scenario_availability)
+    return R.guardrail_product_units(ev.rollup, ctx.base.rollup, inputs.pricing_policies)
+
+
+SCORE_COLUMNS = ["scenario_id", "policy_id", "objective", "feasible", "violation", "score"]
+
+
+def _scores(spark: SparkSession, root: str, metric: str = "revenue") -> DataFrame:
+    inputs, ctx = _context(spark, root)
+    return S.candidate_scores(ctx, inputs.price_scenarios, inputs.scenario_availability, metric)
+
+
+def candidate_scores(spark: SparkSession, root: str, metric: str = "revenue") -> DataFrame:
+    return _scores(spark, root, metric).select(*SCORE_COLUMNS)
+
+
+def policy_feasibility_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root).select("scenario_id", "policy_id", "feasible", "violation", "failed_checks")
+
+
+def top_scenarios_per_policy(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return S.top_scenarios_per_policy(_scores(spark, root), k)
+
+
+# ---------------------------------------------------------------- search
+
+def product_priority(spark: SparkSession, root: str, order: str = "default") -> DataFrame:
+    inputs = Inputs(spark, root)
+    return S.product_priority(inputs.product_metrics, inputs.menu_items, order)
+
+
+def product_priority_custom(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return S.product_priority_custom(inputs.price_spectrum, inputs.menu_items)
+
+
+def warm_start(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
+
+
+def candidate_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates of every policy with a defined schedule, at the first step of its
+    schedule, around its warm start."""
+    inputs = Inputs(spark, root)
+    policies = inputs.pricing_policies
+    start = S.warm_start(policies, inputs.prior_runs, inputs.menu_items).select(
+        "policy_id", "product_id", F.col("start_price").alias("price"))
+    steps = S.first_steps(policies)
+    bounds = R.price_bounds(policies, inputs.menu_items)
+    return S.candidate_moves(start.join(steps.select("policy_id"), "policy_id", "left_semi"), steps, bounds,
+                             inputs.price_groups)
+
+
+def _search(spark: SparkSession, root: str, state_dir: str, stop_after: int | None = None) -> S.SearchResult:
+    inputs, ctx = _context(spark, root)
+    start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
+    return S.price_search(ctx, inputs.price_groups, start, state_dir=state_dir, stop_after=stop_after,
+                          availability=inputs.scenario_availability)
+
+
+def price_search(spark: SparkSession, root: str) -> DataFrame:
+    """Search every policy that names a defined step schedule; returns the final
+    prices per policy and product."""
+    result = _search(spark, root, scratch_dir(spark, "price-search"))
+    return result.incumbent.select("policy_id", "product_id", "price")
+
+
+def search_trace(spark: SparkSession, root: str) -> DataFrame:
+    return S.search_trace(_search(spark, root, scratch_dir(spark, "price-search")))
+
+
+def resume_price_search(spark: SparkSession, root: str) -> DataFrame:
+    """Run one round, stop, then resume from the saved state to the end."""
+    state = scratch_dir(spark, "price-search")
+    _search(spark, root, state, stop_after=1)
+    return _search(spark, root, state).incumbent.select("policy_id", "product_id", "price")
+
+
+def exhaustive_small_menu_search(spark: SparkSession, root: str, policy_id: int | None = None,
+                                 product_ids: list[int] | None = None) -> DataFrame:
+    """Enumerate the tested levels of a few products under one policy. By default the
+    first policy and the two products with the highest modelled base revenue."""
+    inputs, ctx = _context(spark, root)
+    if policy_id is None:
+        policy_id = inputs.pricing_policies.agg(F.min("policy_id")).first()[0]
+    if product_ids is None:
+        top = ctx.base.rollup.orderBy(F.col("revenue").desc(), "product_id").limit(2).collect()
+        product_ids = [int(r.product_id) for r in top]
+    return S.exhaustive_small_menu_search(ctx, int(policy_id), product_ids, inputs.scenario_availability)
+
+
+# ---------------------------------------------------------------- reports
+
+def segment_scenario_summary(spark: SparkSession, root: str) -> DataFrame:
+    inputs, model = _setup(spark, root)
+    return RP.segment_scenario_summary(model, inputs.price_scenarios, inputs.scenario_availability)
+
+
+def approx_price_sensitivity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return RP.approx_price_sensitivity_quantiles(inputs.coefficients, inputs.menu_items)
+
+
+def price_response_curves(spark: SparkSession, root: str) -> DataFrame:
+    _, model = _setup(spark, root)
+    return RP.price_response_curves(model)
+
+
+def cross_price_matrix(spark: SparkSession, root: str) -> DataFrame:
+    _, model = _setup(spark, root)
+    return RP.cross_price_matrix(model)
+
+
+def recommendation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report of the best feasible scored price list of each policy (ties by
+    scenario_id); policies with no feasible list are reported at base prices."""
+    inputs, ctx = _context(spark, root)
+    prices = inputs.price_scenarios
+    scores = S.candidate_scores(ctx, prices, inputs.scenario_availability)
+    best = S.top_scenarios_per_policy(scores, 1).select("policy_id", "scenario_id")
+    chosen = FT.product_prices(prices).join(best, "scenario_id").select(
+        "policy_id", "product_id", F.coalesce("price", F.lit(0.0)).alias("price"))
+    policies = inputs.pricing_policies.select("policy_id")
+    fallback = R.with_policies(M.base_price_list(ctx.model).select("product_id", "price"), policies) \
+        .join(best.select("policy_id"), "policy_id", "left_anti").select("policy_id", "product_id", "price")
+    return RP.recommendation_report(ctx, chosen.unionByName(fallback))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one job's output under the session's checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_inputs(Inputs(spark, root))
+
+
+def prepare_choice_model(spark: SparkSession, root: str) -> DataFrame:
+    return J.prepare_choice_model(spark, root, scratch_dir(spark, "prepared-model"))
+
+
+def what_if_scenario_run(spark: SparkSession, root: str) -> DataFrame:
+    return J.what_if_scenario_run(spark, root, scratch_dir(spark, "what-if"))
+
+
+def write_results(spark: SparkSession, root: str) -> DataFrame:
+    return J.write_and_read_results(spark, root, scratch_dir(spark, "results"))
+
+
+def price_optimization_run(spark: SparkSession, root: str) -> DataFrame:
+    return J.price_optimization_run(spark, root, scratch_dir(spark, "price-optimization"))
+
+
+def streaming_scenario_scoring(spark: SparkSession, root: str) -> DataFrame:
+    _, model = _setup(spark, root)
+    return ST.score_price_stream(spark, model, root, scratch_dir(spark, "scenario-stream"),
+                                 Inputs(spark, root).scenario_availability,
+                                 file_pattern="price_scenarios*.parquet")
