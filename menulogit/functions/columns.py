@@ -44,12 +44,36 @@ def explode_values(df: DataFrame, name: str, values, max_values: int = 100_000)
     return df.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
 
 
+_LOCAL_VALUES: dict = {}
+
+
+def _only_local_leaves(df: DataFrame) -> bool:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        if leaves.next().nodeName() != "LocalRelation":
+            return False
+    return True
+
+
 def bounded_values(df: DataFrame, column: str, max_values: int = 100_000) -> list:
-    """Distinct values of one column of a small dimension table, with a size check."""
+    """Distinct values of one column of a small dimension table, with a size check.
+
+    Lists drawn from plans over local relations only (whose content is fixed) are
+    remembered, so repeated calls on the same small table run no new job.
+    """
+    key = None
+    if _only_local_leaves(df):
+        key = (df._jdf.queryExecution().analyzed().semanticHash(), df.sparkSession.sparkContext.applicationId,
+               column, max_values)
+        if key in _LOCAL_VALUES:
+            return list(_LOCAL_VALUES[key])
     rows = df.select(column).distinct().limit(max_values + 1).collect()
     if len(rows) > max_values:
         raise ValueError(f"{column}: more than {max_values} distinct values")
-    return sorted(r[0] for r in rows if r[0] is not None)
+    values = sorted(r[0] for r in rows if r[0] is not None)
+    if key is not None:
+        _LOCAL_VALUES[key] = tuple(values)
+    return values
 
 
 def bounded_table(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:

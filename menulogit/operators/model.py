@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulogit.operators import prepare as P
@@ -31,7 +31,10 @@ from menulogit.functions.columns import bounded_table, explode_values
 from menulogit.settings import MarketSettings
 from menulogit.sources.tables import Inputs
 
-RESPONDENT_ATTRIBUTES = ["basket_size", "segment", "cluster", "weight_resp", "gc_resp", "gc_coeff"]
+# Respondent columns carried on the none option's rows of the term table. All are
+# numeric (the segment as a code into `ChoiceModel.segments`), so the term table's
+# aggregate stays a hash aggregate.
+RESPONDENT_ATTRIBUTES = ["basket_size", "segment_code", "cluster", "weight_resp", "gc_resp", "gc_coeff"]
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,7 @@ class ChoiceModel:
     stats: DataFrame        # price_scale_stats
     components: DataFrame   # bundle_components
     calib: DataFrame        # market_calibration
+    segments: DataFrame     # segment_code -> segment text (bounded)
     respondents: DataFrame  # prepared_respondents
     terms: DataFrame        # compact term table, partitioned by resp_id
     settings: MarketSettings
@@ -84,7 +88,8 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
     items = bounded_table(P.clean_items(menu), "items")
     grid = bounded_table(P.price_grid(menu), "price_grid")
     stats = bounded_table(P.price_scale_stats(grid), "price_scale_stats")
-    resp = P.prepared_respondents(respondents)
+    segments = segment_codes(respondents)
+    resp = P.prepared_respondents(respondents).join(F.broadcast(segments), "segment", "left")
     sum_resp_wt = settings.sum_resp_wt if settings.sum_resp_wt is not None else P.total_basket(respondents)
     if not sum_resp_wt:
         raise ValueError("total respondent weight is 0; pass settings.sum_resp_wt")
@@ -159,12 +164,20 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
         components=bounded_table(P.bundle_components(items), "bundle_components"),
         calib=bounded_table(P.market_calibration(menu, sum_resp_wt, settings.calib_gc), "market_calibration"),
         respondents=resp,
+        segments=segments,
         terms=compact,
         settings=settings,
         sum_resp_wt=float(sum_resp_wt),
     )
 
 
+def segment_codes(respondents: DataFrame, max_segments: int = 100_000) -> DataFrame:
+    """(segment, segment_code): a small dictionary of the exact segment texts."""
+    distinct = bounded_table(respondents.select("segment").distinct(), "segments", max_segments)
+    return distinct.select("segment", F.row_number().over(Window.orderBy(F.col("segment").asc_nulls_first()))
+                           .cast("int").alias("segment_code"))
+
+
 def _reference_features_simple(items, grid, stats, overrides, scale):
     """Reference-price features keyed by (category, item, cross item) for overrides and
     by cross item for base prices. Menu-sized; log-log interpolates the log price."""

@@ -191,10 +191,11 @@ def line_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def line_pricing(prices: DataFrame, groups: DataFrame) -> DataFrame:
+def line_pricing(prices: DataFrame, groups: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """Every member of a line group takes the price of the group's lowest position
-    that has a price in the list; other products keep theirs."""
-    comp = line_groups(groups)
+    that has a price in the list; other products keep theirs. `components` may hold
+    line_groups(groups) computed beforehand."""
+    comp = line_groups(groups) if components is None else components
     p = product_prices(prices)
     tagged = p.join(F.broadcast(comp), "product_id", "left")
     w = Window.partitionBy("scenario_id", "component")

@@ -16,12 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from menulogit.functions.columns import bounded_values, explode_values, round9
+from menulogit.functions.columns import bounded_table, bounded_values, explode_values, round9
 from menulogit.operators import rules as R
 from menulogit.operators.features import product_prices, scenario_ids
 from menulogit.operators.metrics import Evaluation, base_price_list, baseline, evaluate, weighted_average_price
 from menulogit.operators.model import ChoiceModel
-from menulogit.session import ensure_checkpoint_dir
+from menulogit.session import cut_lineage, ensure_checkpoint_dir
 from menulogit.settings import INFEASIBLE_PENALTY, STEP_SCHEDULES
 
 
@@ -40,10 +40,13 @@ class Context:
 
 
 def make_context(model: ChoiceModel, policies: DataFrame, rules: DataFrame) -> Context:
+    """Policies, bounds, parsed rules and the modelled base, each materialised once
+    (all are configuration- or menu-sized)."""
+    policies = bounded_table(policies, "pricing_policies")
     base = baseline(model)
     base_revenue = base.rollup.agg(F.sum("revenue")).first()[0] or 0.0
-    return Context(model, policies, R.price_bounds(policies, model.menu), R.ladder_terms(rules, model.menu),
-                   base, float(base_revenue))
+    return Context(model, policies, bounded_table(R.price_bounds(policies, model.menu), "price_bounds"),
+                   bounded_table(R.ladder_terms(rules, model.menu), "ladder_terms"), base, float(base_revenue))
 
 
 def check_slacks(ctx: Context, prices: DataFrame, ev: Evaluation) -> DataFrame:
@@ -187,7 +190,8 @@ def warm_start(policies: DataFrame, prior_runs: DataFrame, menu_items: DataFrame
 # ---------------------------------------------------------------- candidates
 
 def candidate_moves(incumbent: DataFrame, steps: DataFrame, bounds: DataFrame, groups: DataFrame,
-                    step_unit: float = 0.10, tick: float | None = None) -> DataFrame:
+                    step_unit: float = 0.10, tick: float | None = None,
+                    line_components: DataFrame | None = None) -> DataFrame:
     """Neighbouring price lists of each policy's incumbent for its current step.
 
     incumbent: (policy_id, product_id, price); steps: (policy_id, step). Candidate 0
@@ -222,7 +226,7 @@ def candidate_moves(incumbent: DataFrame, steps: DataFrame, bounds: DataFrame, g
                 F.least(F.greatest(F.col("price"), F.col("lower")), F.col("upper")).alias("price"))
     )
     as_lists = lists.select(candidate_key().alias("scenario_id"), "product_id", "price")
-    shaped = R.line_pricing(R.upcharge_alignment(as_lists, groups), groups)
+    shaped = R.line_pricing(R.upcharge_alignment(as_lists, groups), groups, line_components)
     rounded = R.price_rounding(shaped, tick).select("scenario_id", "product_id", F.col("rounded").alias("price"))
     keys = lists.select("policy_id", "candidate_id", candidate_key().alias("scenario_id")).distinct()
     return rounded.join(keys, "scenario_id").select("policy_id", "candidate_id", "product_id", "price")
@@ -241,6 +245,14 @@ def first_steps(policies: DataFrame) -> DataFrame:
     return policies.join(F.broadcast(sched), "rho").select("policy_id", "step")
 
 
+def list_keys(cands: DataFrame) -> DataFrame:
+    """(policy_id, candidate_id, list_key): a key naming each candidate list by its
+    content, so equal lists share one key whatever policy or move produced them."""
+    entry = F.format_string("%d=%.9f", F.col("product_id"), F.col("price"))
+    return cands.groupBy("policy_id", "candidate_id").agg(
+        F.sha2(F.concat_ws(";", F.sort_array(F.collect_list(entry))), 256).alias("list_key"))
+
+
 def candidate_key() -> F.Column:
     return F.format_string("p%d-c%d", F.col("policy_id"), F.col("candidate_id"))
 
@@ -291,6 +303,8 @@ def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids:
     if not schedules:
         raise ValueError("no requested policy has a defined step schedule")
 
+    groups = bounded_table(groups, "price_groups")
+    components = bounded_table(R.line_groups(groups), "line_groups")
     rounds_done = _saved_rounds(spark, state_dir)
     if rounds_done:
         last = rounds_done[-1]
@@ -312,12 +326,15 @@ def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids:
         active = {p: STEP_SCHEDULES[rho[p]][s[0]] for p, s in status.items() if not s[2]}
         steps = spark.createDataFrame([(int(p), int(v)) for p, v in active.items()], "policy_id int, step int")
         inc_active = incumbent.filter(F.col("policy_id").isin(list(active)))
-        cands = candidate_moves(inc_active, steps, ctx.bounds, groups, step_unit, tick)
-        lists = cands.select(candidate_key().alias("scenario_id"), "product_id", "price", "policy_id")
+        cands = cut_lineage(candidate_moves(inc_active, steps, ctx.bounds, groups, step_unit, tick, components))
+        # Identical price lists (a move clipped back to the incumbent, or the same list
+        # reached by several policies) are scored once: a list is keyed by its content.
+        keys = list_keys(cands)
+        lists = cands.join(keys, ["policy_id", "candidate_id"]).select(
+            F.col("list_key").alias("scenario_id"), "product_id", "price", "policy_id").distinct()
         scores = candidate_scores(ctx, lists, availability, metric)
-        ids = cands.select(candidate_key().alias("scenario_id"), "candidate_id").distinct()
-        ranked = scores.join(ids, "scenario_id").withColumn("score_r", round9(F.col("score"))).withColumn(
-            "violation_r", round9(F.col("violation")))
+        ranked = scores.join(keys.withColumnRenamed("list_key", "scenario_id"), ["scenario_id", "policy_id"]) \
+            .withColumn("score_r", round9(F.col("score"))).withColumn("violation_r", round9(F.col("violation")))
         w = Window.partitionBy("policy_id").orderBy(
             F.col("feasible").desc(), "violation_r", "score_r", "candidate_id")
         trace = ranked.withColumn("rank", F.row_number().over(w)).select(

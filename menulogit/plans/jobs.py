@@ -88,7 +88,7 @@ def results_of(ctx: S.Context, chosen: DataFrame) -> DataFrame:
 
 
 def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_ids: list[int] | None = None,
-                           metric: str = "revenue", max_rounds_per_step: int = 2,
+                           metric: str = "revenue", max_rounds_per_step: int = 1,
                            settings: MarketSettings = MarketSettings(), stop_after: int | None = None) -> DataFrame:
     """Warm start, bounds and rules, compass search of each requested policy, then
     the results stored one partition per policy (and the trace under `state`)."""
