@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulogit.operators.features import scenario_ids, sparse_features
@@ -61,13 +61,6 @@ def _utilities(model: ChoiceModel, prices: DataFrame, availability: DataFrame |
     )
 
 
-def _softmax(u: Column, group: Window, name: str, df: DataFrame) -> DataFrame:
-    """Stable logit share: exp(u - max) / sum(exp(u - max)) within the group."""
-    m = f"_{name}_max"
-    df = df.withColumn(m, F.max(u).over(group))
-    return df.withColumn(name, F.exp(u - F.col(m)) / F.sum(F.exp(u - F.col(m))).over(group)).drop(m)
-
-
 def score(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None = None,
           calibrated: bool = False, attrs: tuple[str, ...] = ("basket_size",),
           with_visits: bool = True) -> DataFrame:
@@ -91,26 +84,34 @@ def score(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None
 
 
 def _score_batch(model, prices, availability, calibrated, attrs, with_visits) -> DataFrame:
+    """Shares of one batch in three window passes over the scorer's partitioning:
+    group maxima, then shares and the no-buy share, then the respondent's visit."""
     u = _utilities(model, prices, availability, attrs)
     if calibrated:
         u = u.withColumn("utility", F.col("utility") * (F.col("sum_mcf") / F.col("n_terms")))
     by_cat = Window.partitionBy("scenario_id", "resp_id", "model_category")
-    u = _softmax(F.col("utility"), by_cat, "prob", u)
     if not with_visits:
-        return u.drop("utility_traffic")
-    u = _softmax(F.col("utility_traffic"), by_cat, "_trf_share", u)
-    u = u.withColumn("nobuy_prob", F.max(F.when(F.col("item_id") == NONE_ITEM_ID, F.col("_trf_share"))).over(by_cat))
+        u = u.drop("utility_traffic").withColumn("_m", F.max("utility").over(by_cat))
+        e = F.exp(F.col("utility") - F.col("_m"))
+        return u.withColumn("prob", e / F.sum(e).over(by_cat)).drop("_m")
+    u = u.select("*", F.max("utility").over(by_cat).alias("_m"), F.max("utility_traffic").over(by_cat).alias("_mt"))
+    e = F.exp(F.col("utility") - F.col("_m"))
+    et = F.exp(F.col("utility_traffic") - F.col("_mt"))
+    u = u.select(
+        *[c for c in u.columns if c not in ("_m", "_mt", "utility_traffic")],
+        (e / F.sum(e).over(by_cat)).alias("prob"),
+        (F.max(F.when(F.col("item_id") == NONE_ITEM_ID, et)).over(by_cat) / F.sum(et).over(by_cat)).alias("nobuy_prob"),
+    )
     by_resp = Window.partitionBy("scenario_id", "resp_id")
-    for a in attrs:
-        u = u.withColumn(a, F.max(a).over(by_resp))
     excluded = [int(c) for c in model.settings.excluded_categories]
     counted = ~F.col("model_category").isin(excluded) if excluded else F.lit(True)
     lowest = F.min(F.when(counted, F.col("nobuy_prob"))).over(by_resp)
     first_cat = F.min("model_category").over(by_resp)
-    return (
-        u.withColumn("visit", F.coalesce(lowest < VISIT_THRESHOLD, F.lit(False)))
-        .withColumn("is_marker", (F.col("item_id") == NONE_ITEM_ID) & (F.col("model_category") == first_cat))
-        .drop("_trf_share")
+    return u.select(
+        *[c for c in u.columns if c not in attrs],
+        *[F.max(a).over(by_resp).alias(a) for a in attrs],
+        F.coalesce(lowest < VISIT_THRESHOLD, F.lit(False)).alias("visit"),
+        ((F.col("item_id") == NONE_ITEM_ID) & (F.col("model_category") == first_cat)).alias("is_marker"),
     )
 
 

@@ -153,7 +153,10 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
              *[F.max(c).alias(c) for c in RESPONDENT_ATTRIBUTES])
     )
     if persist:
+        # Materialised now: once the cached plan has run, its scan reports the resp_id
+        # hash partitioning, so the scorer's aggregates and windows need no exchange.
         compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
+        compact.count()
 
     return ChoiceModel(
         menu=menu,
