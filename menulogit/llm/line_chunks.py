@@ -28,14 +28,17 @@ MEAN_LINES = 4
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunk_bounds(lines: list[bytes], mean_lines: int = MEAN_LINES) -> np.ndarray:
-    """Line numbers at which chunks start, and the number of lines."""
+def chunk_bounds(lines: list[bytes], mean_lines: int = MEAN_LINES) -> list[int]:
+    """Line numbers at which chunks start, two or more apart, and the number of lines."""
     h = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
     rolled = h.copy()
     rolled[1:] += h[:-1] * _SPREAD
     rolled = (rolled ^ (rolled >> np.uint64(32))) * _SPREAD >> np.uint64(32)
-    ends = np.flatnonzero(rolled % np.uint64(mean_lines) == 0) + 1
-    return np.unique(np.concatenate([[0], ends, [len(lines)]]))
+    bounds = [0]
+    for end in (np.flatnonzero(rolled % np.uint64(mean_lines) == 0) + 1).tolist():
+        if end - bounds[-1] > 1 and end < len(lines):
+            bounds.append(end)
+    return [*bounds, len(lines)]
 
 
 def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
@@ -47,7 +50,7 @@ def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
             out = []
             for doc_id, body, text in zip(*(b.column(c).to_pylist() for c in ("doc_id", "body", "text")), strict=True):
                 lines = text.split(b"\n")
-                bounds = chunk_bounds(lines, mean_lines).tolist()
+                bounds = chunk_bounds(lines, mean_lines)
                 for a, z in zip(bounds, bounds[1:], strict=False):
                     if z - a > 1 and sum(not x.isspace() and x != b"" for x in lines[a:z]) > 1:
                         chunk = b"\n".join(lines[a:z])
