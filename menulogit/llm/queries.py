@@ -51,7 +51,7 @@ def known_license_texts(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "source")
-    return source_mixing.mix_copies(docs).select(
+    return source_mixing.mix_copies(docs, carry=("doc_id",)).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 

@@ -52,13 +52,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-               seed: int = 11) -> DataFrame:
-    """One row per document: doc (the row as a struct), size, source_size, target and copies.
+               seed: int = 11, carry: tuple[str, ...] = ("*",)) -> DataFrame:
+    """One row per document: doc (a struct of the columns in carry), size, source_size, target and copies.
 
     docs needs the columns doc_id, text and source.
     """
     size = word_count(F.col("text"))
-    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", size.alias("size"),
+    sized = docs.select(F.struct(*carry).alias("doc"), "doc_id", "source", size.alias("size"),
                         F.xxhash64("text").alias("tie"))
     # two leading bits below the highest: four classes to each doubling of the length
     digits = F.length(F.bin("size"))
