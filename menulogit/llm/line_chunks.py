@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEAN_LINES = 4
+MEAN_LINES = 2
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
