@@ -137,10 +137,12 @@ def train(texts: list[str], labels: list[int], least: int = 3, rounds: int = 150
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_each: int = MAX_EACH) -> tuple[list[str], list[int]]:
     """Texts and labels of at most max_each rows of each class, the first by a hash of doc_id."""
-    own = docs.select("doc_id", "text").where(F.length("text") <= LONGEST)
-    known = own.join(labels.select("doc_id", "toxic"), "doc_id")
-    rows = [r for y in (0, 1) for r in known.where(F.col("toxic") == y).select("text", "toxic", F.xxhash64("doc_id").alias("order"), "doc_id")
-            .orderBy("order", "doc_id", "text").limit(max_each).collect()]
+    short = F.length("text") <= LONGEST
+    known = docs.where(short).select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id").distinct()
+    first = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_each) for y in (0, 1)]
+    # only now are texts read, those of 2 * max_each ids at most
+    rows = docs.where(short).select("doc_id", "text").join(F.broadcast(first[0].union(first[1])), "doc_id").distinct().collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
 
 
