@@ -164,14 +164,17 @@ def existing_item_weighting(model: ChoiceModel, prices: DataFrame, availability:
     """Redistributed shares times the item's existing flag and the respondent's mean
     term weight for the item; pairs without terms drop out."""
     red = bundle_redistribution(model, prices, availability)
-    mean_wt = (
+    # one row per respondent, joined on resp_id alone, so the shares stay where they are
+    weights = (
         model.terms.filter(F.col("kind") == 0)
         .groupBy("resp_id", "item_id")
         .agg((F.sum("sum_wt") / F.sum("n_terms")).alias("mean_wt"))
+        .groupBy("resp_id").agg(F.map_from_entries(F.collect_list(F.struct("item_id", "mean_wt"))).alias("weights"))
     )
     old = model.menu.select("item_id", F.col("old").cast("double").alias("old"))
     return (
-        red.join(mean_wt, ["resp_id", "item_id"])
+        red.join(weights, "resp_id").withColumn("mean_wt", F.col("weights")[F.col("item_id")])
+        .filter(F.map_contains_key("weights", F.col("item_id")))
         .join(F.broadcast(old), "item_id", "left")
         .select(*ALT_KEYS, (F.col("prob") * F.coalesce("old", F.lit(0.0)) * F.col("mean_wt")).alias("prob"))
     )

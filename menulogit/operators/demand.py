@@ -130,10 +130,11 @@ def product_rollup(model: ChoiceModel, prices: DataFrame, availability: DataFram
 def demand_by_grain(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None = None,
                     grain: tuple[str, ...] = ("cluster", "model_category")) -> DataFrame:
     """Units and revenue by item and respondent attributes; groups add up to item_units."""
-    d = demand(model, prices, availability, grain=grain)
+    d = demand(model, prices, availability, grain=tuple("segment_code" if g == "segment" else g for g in grain))
     ip = scenario_item_prices(prices, model.menu).select("scenario_id", "item_id", "price")
+    units = d.units.join(F.broadcast(model.segments), "segment_code", "left") if "segment" in grain else d.units
     return (
-        d.units.join(ip, ["scenario_id", "item_id"], "left")
+        units.join(ip, ["scenario_id", "item_id"], "left")
         .select("scenario_id", "item_id", *grain, "units",
                 (F.col("units") * F.coalesce("price", F.lit(0.0))).alias("revenue"))
     )
@@ -170,17 +171,60 @@ def traffic_elasticity(model: ChoiceModel, prices: DataFrame, base_prices: DataF
     per_resp = q.groupBy("resp_id").agg(
         F.sum(F.when(F.col("price_base").isNotNull(), F.col("p0") * F.col("price_base"))).alias("spend_base"),
         F.sum("n_rows").alias("n_rows"))
+    r = model.respondents.select("resp_id", "gc_resp", "gc_coeff", F.coalesce("weight_resp", F.lit(1.0)).alias("weight"))
+    # Visits are linear in prices: respondents add up to one constant and one weight per item.
+    visits = F.col("n_rows") * F.col("weight") * F.col("gc_resp")
+    each = per_resp.join(r, "resp_id").filter(F.col("spend_base") != 0).select(
+        "resp_id", (visits * (1 - F.col("gc_coeff"))).alias("fixed"), (visits * F.col("gc_coeff") / F.col("spend_base")).alias("per_spend"))
+    fixed = each.agg(F.sum("fixed")).first()[0]
+    weights = q.filter(F.col("price_base").isNotNull()).join(each, "resp_id").groupBy("item_id").agg(
+        F.sum(F.col("p0") * F.col("per_spend")).alias("w"))
     ip = scenario_item_prices(prices, model.menu).select("scenario_id", "item_id", F.col("price").alias("x"))
-    spend = (
-        q.filter(F.col("price_base").isNotNull())
-        .join(F.broadcast(ip), "item_id")
-        .groupBy("scenario_id", "resp_id").agg(F.sum(F.col("p0") * F.col("x")).alias("spend"))
+    return ip.join(F.broadcast(weights), "item_id").groupBy("scenario_id").agg(
+        ((F.lit(fixed) + F.sum(F.col("w") * F.col("x"))) / F.lit(float(max(n_items, 1)))).alias("traffic"))
+
+
+def elasticity_scenario_summary(model: ChoiceModel, prices: DataFrame, base_prices: DataFrame,
+                                availability: DataFrame | None = None) -> DataFrame:
+    """Units, money and traffic per scenario and product in elasticity mode.
+
+    A respondent's visits follow the price index of their base basket. An item's units are
+    these visits times its share of the respondent's base-price share total, times basket
+    size, scaled to the market. Respondents that the panel lacks add nothing.
+    """
+    base = redistribute(score(model, base_prices, None, calibrated=True, attrs=(), with_visits=False), model.components)
+    menu = model.menu.select("item_id", "price_base", "fp_cost")
+    q = base.join(F.broadcast(menu), "item_id", "left").groupBy("resp_id", "item_id").agg(
+        F.sum("prob").alias("p0"), F.max("price_base").alias("price_base"))
+    baskets = q.groupBy("resp_id").agg(
+        F.sum("p0").alias("p0_total"), F.sum(F.col("p0") * F.col("price_base")).alias("spend_base"),
+        F.map_from_entries(F.collect_list(F.when(F.col("price_base").isNotNull(), F.struct("item_id", "p0")))).alias("basket"))
+    panel = model.respondents.select("resp_id", "gc_resp", "gc_coeff", F.coalesce("basket_size", F.lit(0.0)).alias("basket_size"))
+    item_prices = scenario_item_prices(prices, model.menu).select("scenario_id", "item_id", "price")
+    lists = item_prices.groupBy("scenario_id").agg(F.map_from_entries(F.collect_list(F.struct("item_id", "price"))).alias("list"))
+    shares = redistribute(score(model, prices, availability, calibrated=True, attrs=(), with_visits=False), model.components) \
+        .groupBy("scenario_id", "resp_id", "item_id").agg(F.sum("prob").alias("p")) \
+        .groupBy("scenario_id", "resp_id").agg(F.collect_list(F.struct("item_id", "p")).alias("shares"))
+    spend = F.aggregate(F.map_entries("basket"), F.lit(0.0), lambda a, e: a + e["value"] * F.coalesce(F.col("list")[e["key"]], F.lit(0.0)))
+    visits = F.col("gc_resp") * (1 + F.col("gc_coeff") * (F.try_divide(spend, F.col("spend_base")) - 1))
+    per_item = (
+        shares.join(baskets, "resp_id").join(panel, "resp_id", "left").join(lists, "scenario_id")
+        .select("scenario_id", (visits * F.col("basket_size") / F.col("p0_total")).alias("scale"), F.explode("shares").alias("s"))
+        .groupBy("scenario_id", F.col("s.item_id").alias("item_id")).agg(F.sum(F.col("scale") * F.col("s.p")).alias("credit"))
     )
-    r = model.respondents.select("resp_id", "gc_resp", "gc_coeff", "weight_resp")
-    g = F.col("gc_resp") * (1 + F.col("gc_coeff") * (F.try_divide(F.col("spend"), F.col("spend_base")) - 1))
-    return (
-        spend.join(per_resp, "resp_id").join(r, "resp_id", "left")
-        .groupBy("scenario_id")
-        .agg((F.sum(F.col("n_rows") * g * F.coalesce("weight_resp", F.lit(1.0))) / F.lit(float(max(n_items, 1))))
-             .alias("traffic"))
+    weight = model.items.select("item_id", "weight_item")
+    units = F.coalesce(F.col("credit"), F.lit(0.0)) * F.col("calib") * F.col("mul") * F.col("weight_item")
+    items = (
+        per_item.join(F.broadcast(model.variants), "item_id").join(F.broadcast(model.calib.select("item_id", "calib")), "item_id")
+        .join(F.broadcast(weight), "item_id").join(F.broadcast(menu), "item_id").join(item_prices, ["scenario_id", "item_id"], "left")
+        .withColumn("units", units)
     )
+    first = model.menu.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0)).groupBy(F.col("item_id_old").alias("product_id")).agg(
+        F.min_by("item_name", "item_id").alias("item_name"), F.min_by("category", "item_id").alias("category"))
+    margin = F.sum(F.col("units") * (F.col("price") - F.col("fp_cost"))) / 1000
+    out = items.groupBy("scenario_id", "product_id").agg(
+        F.max("price").alias("price"), F.sum("units").alias("units"),
+        F.when(F.count("fp_cost") == F.count("*"), margin).alias("margin_k"))
+    return out.join(F.broadcast(first), "product_id", "left").join(traffic_elasticity(model, prices, base_prices), "scenario_id", "left").select(
+        "scenario_id", "product_id", "item_name", "category", "price", (F.col("units") * F.col("price") / 1000).alias("revenue_k"),
+        "margin_k", "units", "traffic")

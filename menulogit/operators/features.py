@@ -141,7 +141,7 @@ def _cross_prices(item_prices: DataFrame, unavailable: DataFrame | None) -> Data
         return item_prices
     off = unavailable.select("scenario_id", "item_id", F.lit(True).alias("_off"), "cross_price")
     return (
-        item_prices.join(F.broadcast(off), ["scenario_id", "item_id"], "left")
+        item_prices.join(off, ["scenario_id", "item_id"], "left")
         .select("scenario_id", "item_id", "product_id", "missing",
                 F.when(F.col("_off").isNotNull(), F.col("cross_price")).otherwise(F.col("price")).alias("price"))
     )
@@ -170,7 +170,7 @@ def part_worth_multipliers(item_prices: DataFrame, grid: DataFrame,
     if unavailable is None:
         return w
     off = unavailable.select("scenario_id", "item_id", "forced_level")
-    kept = w.join(F.broadcast(off), ["scenario_id", "item_id"], "left_anti")
+    kept = w.join(off, ["scenario_id", "item_id"], "left_anti")
     forced = off.filter(F.col("forced_level").isNotNull()).select(
         "scenario_id", "item_id", F.col("forced_level").alias("level"), F.lit(1.0).alias("multiplier"))
     return kept.unionByName(forced)

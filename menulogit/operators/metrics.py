@@ -133,7 +133,8 @@ def scenario_deltas(model: ChoiceModel, ev: Evaluation, baseline_kind: str = "ob
     """Change of each scenario against base in WAP, traffic, revenue and item units.
 
     baseline_kind: 'observed' (menu units_base and price_base, traffic 1) or
-    'modelled' (the base price list scored by the model).
+    'modelled' (the base price list scored by the model). Traffic is an index whose
+    base is 1 for either.
     """
     if baseline_kind not in ("observed", "modelled"):
         raise ValueError(baseline_kind)
@@ -143,7 +144,6 @@ def scenario_deltas(model: ChoiceModel, ev: Evaluation, baseline_kind: str = "ob
     pb = model.menu.select("item_id", "price_base", "units_base")
     if baseline_kind == "observed":
         w = pb.select("item_id", F.col("units_base").alias("w"))
-        base_traffic = F.lit(1.0)
         base_rev = pb.agg(F.sum(F.col("units_base") * F.col("price_base"))).first()[0]
         base_units = pb.select("item_id", F.col("units_base").alias("base"))
     else:
@@ -151,7 +151,6 @@ def scenario_deltas(model: ChoiceModel, ev: Evaluation, baseline_kind: str = "ob
         w = _base_item_units(base)
         base_rev = base.rollup.agg(F.sum("revenue")).first()[0]
         base_units = base.units.select("item_id", F.col("units").alias("base"))
-        base_traffic = F.lit(base.traffic.select("traffic_index").first()[0])
     wap = (
         ip.join(F.broadcast(w), "item_id").join(F.broadcast(pb.select("item_id", "price_base")), "item_id", "left")
         .groupBy("scenario_id")
@@ -161,7 +160,7 @@ def scenario_deltas(model: ChoiceModel, ev: Evaluation, baseline_kind: str = "ob
     )
     traffic = ev.traffic.select("scenario_id", F.col("traffic_index").alias("value"))
     traffic = traffic.select("scenario_id", F.lit("traffic").alias("metric"), "value",
-                             base_traffic.cast("double").alias("base"))
+                             F.lit(1.0).alias("base"))
     rev = (
         revenue(model, ev).groupBy("scenario_id").agg(F.sum("revenue").alias("value"))
         .select("scenario_id", F.lit("revenue").alias("metric"), "value",

@@ -19,7 +19,7 @@ that include resp_id, so scoring needs no further shuffle of respondent data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -29,7 +29,7 @@ from menulogit.operators import prepare as P
 from menulogit.operators.features import KIND_BASE, KIND_CROSS, KIND_PARTWORTH, scale_feature
 from menulogit.functions.columns import bounded_table, explode_values
 from menulogit.settings import MarketSettings
-from menulogit.sources.tables import Inputs
+from menulogit.sources.tables import Inputs, table_path
 
 # Respondent columns carried on the none option's rows of the term table. All are
 # numeric (the segment as a code into `ChoiceModel.segments`), so the term table's
@@ -52,9 +52,6 @@ class ChoiceModel:
     settings: MarketSettings
     sum_resp_wt: float
 
-    def with_terms(self, terms: DataFrame) -> "ChoiceModel":
-        return replace(self, terms=terms)
-
 
 def _interp_expr(price_col: str):
     """Interpolated log price of a row's price over its item's level segments (`_segs`)."""
@@ -211,16 +208,30 @@ def load_model(inputs: Inputs, settings: MarketSettings = MarketSettings(), pers
                          inputs.traffic_overrides, settings, persist=persist)
 
 
-
 _SHARED: dict = {}
+MODEL_TABLES = ("menu_items", "respondents", "coefficients", "traffic_overrides")
+
+
+def _stored_state(inputs: Inputs) -> tuple:
+    """Size and time of change of the model's tables, which differ once a table is rewritten."""
+    jvm, conf = inputs.spark._jvm, inputs.spark._jsc.hadoopConfiguration()
+    state = []
+    for name in MODEL_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(inputs.root, name, inputs.fmt))
+        fs = path.getFileSystem(conf)
+        state.append((fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
+    return tuple(state)
 
 
 def shared_model(inputs: Inputs, settings: MarketSettings = MarketSettings()) -> ChoiceModel:
-    """The prepared model of one folder of tables, built once per session and
-    settings and reused by every job of the session (its term table is persisted)."""
+    """The prepared model of one folder of tables, built once per session and settings
+    and reused by every job of the session until a table changes (its term table is persisted)."""
     key = (inputs.spark.sparkContext.applicationId, inputs.root, inputs.fmt, settings)
-    model = _SHARED.get(key)
-    if model is None:
+    state = _stored_state(inputs)
+    known, model = _SHARED.get(key, (None, None))
+    if known != state:
+        if model is not None:
+            model.terms.unpersist()
         model = load_model(inputs, settings, persist=True)
-        _SHARED[key] = model
+        _SHARED[key] = state, model
     return model

@@ -13,6 +13,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,8 @@ def check_slacks(ctx: Context, prices: DataFrame, ev: Evaluation) -> DataFrame:
 def candidate_scores(ctx: Context, prices: DataFrame, availability: DataFrame | None = None,
                      metric: str = "revenue") -> DataFrame:
     """Objective of each price list under each policy (or its own policy when `prices`
-    has a policy_id column), with the flat penalty when any check fails."""
+    has a policy_id column), with the flat penalty when any check fails. failed_checks
+    counts kinds of checks, both price bounds as one; slacks lists every single slack."""
     if metric not in ("revenue", "margin"):
         raise ValueError(metric)
     plain = prices.drop("policy_id") if "policy_id" in prices.columns else prices
@@ -97,7 +99,8 @@ def candidate_scores(ctx: Context, prices: DataFrame, availability: DataFrame |
     slacks = check_slacks(ctx, prices, ev)
     r9 = round9(F.col("slack"))
     agg = slacks.groupBy("scenario_id", "policy_id").agg(
-        F.count(F.when(r9 < 0, 1)).alias("failed_checks"),
+        F.size(F.collect_set(F.when(r9 < 0, F.regexp_replace("check", "^bound_.*", "bounds")))).alias("failed_checks"),
+        F.sort_array(F.collect_list(F.struct("check", "slack"))).alias("slacks"),
         F.sum(F.when(r9 < 0, -F.col("slack")).otherwise(F.lit(0.0))).alias("violation"))
     objective = ev.rollup.groupBy("scenario_id").agg((-F.sum(metric)).alias("objective"))
     if "policy_id" in prices.columns:
@@ -111,7 +114,7 @@ def candidate_scores(ctx: Context, prices: DataFrame, availability: DataFrame |
         "scenario_id", "policy_id", "objective", feasible.alias("feasible"),
         F.coalesce("violation", F.lit(0.0)).alias("violation"),
         F.when(feasible, F.col("objective")).otherwise(F.col("objective") + penalty).alias("score"),
-        F.coalesce("failed_checks", F.lit(0)).cast("long").alias("failed_checks"),
+        F.coalesce("failed_checks", F.lit(0)).cast("long").alias("failed_checks"), "slacks",
     )
 
 
@@ -191,18 +194,21 @@ def warm_start(policies: DataFrame, prior_runs: DataFrame, menu_items: DataFrame
 
 def candidate_moves(incumbent: DataFrame, steps: DataFrame, bounds: DataFrame, groups: DataFrame,
                     step_unit: float = 0.10, tick: float | None = None,
-                    line_components: DataFrame | None = None) -> DataFrame:
+                    line_components: DataFrame | None = None, order: DataFrame | None = None) -> DataFrame:
     """Neighbouring price lists of each policy's incumbent for its current step.
 
     incumbent: (policy_id, product_id, price); steps: (policy_id, step). Candidate 0
     is the incumbent; candidates 2k-1 and 2k move the k-th free product up and down
     by |step| x step_unit. Each list is clipped to the policy's bounds, then upcharge
-    alignment, line pricing and rounding are applied in that order.
+    alignment, line pricing and rounding are applied in that order. Free products are
+    numbered by their rank in order (product_id, rank), or by product_id.
     """
+    ranks = bounds.select("product_id", F.col("product_id").alias("rank")).distinct() if order is None else order
     free = (
         incumbent.join(F.broadcast(bounds.select("policy_id", "product_id", "held")), ["policy_id", "product_id"])
         .filter(~F.col("held"))
-        .withColumn("k", F.row_number().over(Window.partitionBy("policy_id").orderBy("product_id")))
+        .join(F.broadcast(ranks.select("product_id", "rank")), "product_id", "left")
+        .withColumn("k", F.row_number().over(Window.partitionBy("policy_id").orderBy(F.col("rank").asc_nulls_last(), "product_id")))
         .join(F.broadcast(steps), "policy_id")
         .select("policy_id", F.col("product_id").alias("moved"), "k",
                 (F.abs(F.col("step")) * F.lit(step_unit)).alias("delta"))
@@ -273,10 +279,11 @@ def _state_root(spark: SparkSession, state_dir: str | None) -> str:
 
 
 def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    path = os.path.join(state_dir, "_rounds")
     try:
-        done = spark.read.parquet(path)
-    except Exception:
+        done = spark.read.parquet(os.path.join(state_dir, "_rounds"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(r[0] for r in done.select("round").distinct().collect())
 
@@ -284,7 +291,7 @@ def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
 def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids: list[int] | None = None,
                  metric: str = "revenue", max_rounds_per_step: int = 2, step_unit: float = 0.10,
                  tick: float | None = None, state_dir: str | None = None, stop_after: int | None = None,
-                 availability: DataFrame | None = None) -> SearchResult:
+                 availability: DataFrame | None = None, order: DataFrame | None = None) -> SearchResult:
     """Compass search of every requested policy over its step schedule.
 
     Each round builds all candidates of all active policies, scores them in one job
@@ -292,7 +299,8 @@ def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids:
     incumbent wins ties). A policy moves to its next step when no candidate improves
     or after `max_rounds_per_step` rounds. The incumbent and the round's trace are
     written under `state_dir` every round, so a search stopped after any round
-    (`stop_after`) resumes from there with the same result as an unbroken run.
+    (`stop_after`) resumes from there with the same result as an unbroken run. Of
+    equally good moves the one whose product comes first in order (product_id, rank) wins.
     """
     spark = start.sparkSession
     state_dir = _state_root(spark, state_dir)
@@ -326,20 +334,22 @@ def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids:
         active = {p: STEP_SCHEDULES[rho[p]][s[0]] for p, s in status.items() if not s[2]}
         steps = spark.createDataFrame([(int(p), int(v)) for p, v in active.items()], "policy_id int, step int")
         inc_active = incumbent.filter(F.col("policy_id").isin(list(active)))
-        cands = cut_lineage(candidate_moves(inc_active, steps, ctx.bounds, groups, step_unit, tick, components))
+        cands = cut_lineage(candidate_moves(inc_active, steps, ctx.bounds, groups, step_unit, tick, components, order))
         # Identical price lists (a move clipped back to the incumbent, or the same list
         # reached by several policies) are scored once: a list is keyed by its content.
         keys = list_keys(cands)
         lists = cands.join(keys, ["policy_id", "candidate_id"]).select(
             F.col("list_key").alias("scenario_id"), "product_id", "price", "policy_id").distinct()
         scores = candidate_scores(ctx, lists, availability, metric)
-        ranked = scores.join(keys.withColumnRenamed("list_key", "scenario_id"), ["scenario_id", "policy_id"]) \
+        priced = lists.groupBy("scenario_id", "policy_id").agg(
+            F.sort_array(F.collect_list(F.struct("product_id", "price"))).alias("prices"))
+        ranked = scores.join(priced, ["scenario_id", "policy_id"]).join(keys.withColumnRenamed("list_key", "scenario_id"), ["scenario_id", "policy_id"]) \
             .withColumn("score_r", round9(F.col("score"))).withColumn("violation_r", round9(F.col("violation")))
         w = Window.partitionBy("policy_id").orderBy(
             F.col("feasible").desc(), "violation_r", "score_r", "candidate_id")
         trace = ranked.withColumn("rank", F.row_number().over(w)).select(
             F.lit(round_no).alias("round"), "policy_id", "candidate_id", "scenario_id", "objective", "feasible",
-            "violation", "score", "failed_checks", "rank")
+            "violation", "score", "failed_checks", "rank", "prices", "slacks")
         trace.write.mode("overwrite").parquet(os.path.join(state_dir, f"trace/round={round_no}"))
         trace = spark.read.parquet(os.path.join(state_dir, f"trace/round={round_no}"))
         winners = {r.policy_id: r.candidate_id for r in trace.filter("rank = 1").select("policy_id", "candidate_id")
@@ -370,11 +380,11 @@ def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids:
 
 
 def search_trace(result: SearchResult) -> DataFrame:
-    """Every evaluated candidate with its objective and checks, plus per-policy counts."""
+    """Every evaluated candidate with its prices, objective and slacks, plus per-policy counts."""
     t = result.trace
     w = Window.partitionBy("policy_id")
     return t.select("round", "policy_id", "candidate_id", "scenario_id", "objective", "feasible", "violation",
-                    "score", "failed_checks", "rank",
+                    "score", "failed_checks", "rank", "prices", "slacks",
                     F.count(F.lit(1)).over(w).alias("evaluations"),
                     F.sum(F.col("feasible").cast("long")).over(w).alias("feasible_evaluations"))
 

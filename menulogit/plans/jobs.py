@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menulogit.functions.columns import bounded_table
 from menulogit.operators import metrics as M
-from menulogit.operators import prepare as P
 from menulogit.operators import search as S
+from menulogit.operators.features import scenario_ids as scenario_ids_of
 from menulogit.operators.model import shared_model
 from menulogit.operators.validation import coefficient_reasons, missing_scenario_products, prepare_counts
 from menulogit.settings import MarketSettings
@@ -61,14 +62,14 @@ def what_if_scenario_run(spark: SparkSession, root: str, out_dir: str, scenario_
         prices = prices.filter(F.col("scenario_id").isin(list(scenario_ids)))
     quarantine_coefficients(inputs.coefficients).filter(F.col("reason").isin("null_resp", "unknown_label")) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    write_partitioned(missing_scenario_products(prices, inputs.menu_items), os.path.join(out_dir, "missing_products"),
-                      "scenario_id")
+    # a complete list has one row without a product, which replaces what an earlier run reported
+    missing = scenario_ids_of(prices).join(missing_scenario_products(prices, inputs.menu_items), "scenario_id", "left")
+    write_partitioned(missing, os.path.join(out_dir, "missing_products"), "scenario_id")
     ev = M.evaluate(model, prices, inputs.scenario_availability)
     summary = M.scenario_summary(model, ev)
     path = os.path.join(out_dir, "summary")
     write_partitioned(summary, path, "scenario_id")
-    stored = spark.read.parquet(path)
-    return stored.select(*SUMMARY_COLUMNS)
+    return spark.read.schema(summary.schema).parquet(path).select(*SUMMARY_COLUMNS)
 
 
 def results_of(ctx: S.Context, chosen: DataFrame) -> DataFrame:
@@ -89,35 +90,24 @@ def results_of(ctx: S.Context, chosen: DataFrame) -> DataFrame:
 
 def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_ids: list[int] | None = None,
                            metric: str = "revenue", max_rounds_per_step: int = 1,
-                           settings: MarketSettings = MarketSettings(), stop_after: int | None = None) -> DataFrame:
+                           settings: MarketSettings = MarketSettings(), stop_after: int | None = None,
+                           order_by: str = "revenue") -> DataFrame:
     """Warm start, bounds and rules, compass search of each requested policy, then
-    the results stored one partition per policy (and the trace under `state`)."""
+    the results stored one partition per policy (and the trace under `state`). Equally
+    good moves are settled by the products' order: default, revenue or elasticity."""
     inputs = Inputs(spark, root)
     model = shared_model(inputs, settings)
     ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
     start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
-    S.product_priority(inputs.product_metrics, inputs.menu_items).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "priority"))
+    order = bounded_table(S.product_priority(inputs.product_metrics, inputs.menu_items, order_by), "product_priority")
     result = S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, metric=metric,
                             max_rounds_per_step=max_rounds_per_step, state_dir=os.path.join(out_dir, "state"),
-                            stop_after=stop_after)
+                            stop_after=stop_after, order=order)
     results_path = os.path.join(out_dir, "results")
     write_results(results_of(ctx, result.incumbent), results_path)
     return read_results(spark, results_path)
 
 
-def run_search(spark: SparkSession, root: str, state_dir: str, policy_ids: list[int] | None = None,
-               stop_after: int | None = None, max_rounds_per_step: int = 2,
-               settings: MarketSettings = MarketSettings()) -> S.SearchResult:
-    """The search alone, with its state under `state_dir` (resumable)."""
-    inputs = Inputs(spark, root)
-    model = shared_model(inputs, settings)
-    ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
-    start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
-    return S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, state_dir=state_dir,
-                          stop_after=stop_after, max_rounds_per_step=max_rounds_per_step)
-
-
 def write_and_read_results(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Store saved results one partition per policy, rewrite the first policy alone
     (which must leave the others untouched), and read everything back."""
@@ -128,8 +118,3 @@ def write_and_read_results(spark: SparkSession, root: str, out_dir: str) -> Data
     if first is not None:
         write_results(runs.filter(F.col("policy_id") == first), out_dir)
     return read_results(spark, out_dir)
-
-
-def clean_model_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, root)
-    return P.clean_items(inputs.menu_items), P.prepared_respondents(inputs.respondents)

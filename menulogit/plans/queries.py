@@ -214,9 +214,9 @@ def product_rollup(spark: SparkSession, root: str) -> DataFrame:
     return D.product_rollup(model, inputs.price_scenarios, inputs.scenario_availability)
 
 
-def demand_by_grain(spark: SparkSession, root: str) -> DataFrame:
+def demand_by_grain(spark: SparkSession, root: str, grain: tuple[str, ...] = ("cluster", "model_category")) -> DataFrame:
     inputs, model = _setup(spark, root)
-    return D.demand_by_grain(model, inputs.price_scenarios, inputs.scenario_availability)
+    return D.demand_by_grain(model, inputs.price_scenarios, inputs.scenario_availability, tuple(grain))
 
 
 def baseline_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -256,6 +256,16 @@ def scenario_totals(spark: SparkSession, root: str) -> DataFrame:
     return M.scenario_totals(M.scenario_summary(model, ev))
 
 
+def efficient_price_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Price lists that no other list beats in revenue, margin or traffic without losing in another."""
+    return RP.efficient_price_lists(scenario_totals(spark, root))
+
+
+def elasticity_scenario_summary(spark: SparkSession, root: str) -> DataFrame:
+    inputs, model = _setup(spark, root)
+    return D.elasticity_scenario_summary(model, inputs.price_scenarios, M.base_price_list(model), inputs.scenario_availability)
+
+
 def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     _, model = _setup(spark, root)
     return M.baseline_metrics(model)
@@ -370,7 +380,9 @@ def product_priority(spark: SparkSession, root: str, order: str = "default") ->
 
 
 def product_priority_custom(spark: SparkSession, root: str) -> DataFrame:
+    """Custom product order. Names that are not on the menu are stored as a report."""
     inputs = Inputs(spark, root)
+    S.unknown_spectrum_names(inputs.price_spectrum, inputs.menu_items).write.parquet(scratch_dir(spark, "unknown-products"))
     return S.product_priority_custom(inputs.price_spectrum, inputs.menu_items)
 
 

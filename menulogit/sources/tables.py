@@ -2,7 +2,7 @@
 
 Every table is read with a declared schema so that a file with a drifted type
 fails fast instead of being silently re-inferred. Parquet is the default format;
-CSV with a header is accepted for the same schemas.
+CSV with a header is accepted for the same schemas, lists written as [1, 2].
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _D, _S, _I, _B = T.LongType(), T.DoubleType(), T.StringType(), T.IntegerType(), T.BooleanType()
@@ -72,7 +73,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     schema = SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", "true").csv(table_path(root, name, "csv"))
+        lists = {f.name: f.dataType for f in schema if isinstance(f.dataType, T.ArrayType)}
+        flat = T.StructType([T.StructField(f.name, _S if f.name in lists else f.dataType) for f in schema])
+        df = spark.read.schema(flat).option("header", "true").option("escape", '"').csv(table_path(root, name, "csv"))
+        return df.withColumns({c: F.from_json(c, kind) for c, kind in lists.items()}) if lists else df
     return reader.parquet(table_path(root, name, fmt))
 
 
