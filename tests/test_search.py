@@ -73,3 +73,10 @@ def test_resume_equals_unbroken(spark, tmp_path):
     b = sorted((r.policy_id, r.product_id, round(r.price, 6)) for r in resumed.incumbent.collect())
     assert a == b
     assert whole.trace.select("round").distinct().count() == resumed.trace.select("round").distinct().count()
+
+    # a candidate's checks can be worked out again from its trace row
+    row = S.search_trace(whole).orderBy("round", "candidate_id").first()
+    broken = [x for x in row.slacks if round(x.slack, 9) < 0]
+    assert row.violation == pytest.approx(-sum(x.slack for x in broken))
+    assert row.failed_checks == len({x.check.replace("_lower", "").replace("_upper", "") for x in broken})
+    assert len(row.prices) == start.select("product_id").distinct().count()
