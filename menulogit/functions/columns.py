@@ -59,7 +59,7 @@ def bounded_table(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFr
     The result carries no lineage, so every later plan that reads it stays small and
     Spark broadcasts it freely; the size check guards the broadcast.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
         raise ValueError(f"{name}: more than {max_rows} rows; it is not a dimension table")
     return df.sparkSession.createDataFrame(rows, df.schema)

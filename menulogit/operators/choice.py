@@ -48,10 +48,12 @@ def scenario_batches(model: ChoiceModel, prices: DataFrame) -> list[DataFrame]:
     return [tagged.filter(F.col("_batch") == b).drop("_batch") for b in range(n_batches)]
 
 
-def _utilities(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None,
-               attrs: tuple[str, ...]) -> DataFrame:
-    feats = sparse_features(prices, model.menu, model.grid, model.stats, availability, model.settings.scale)
-    j = model.terms.join(F.broadcast(feats), ["kind", "source_item_id", "level"])
+def features_of(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None) -> DataFrame:
+    return sparse_features(prices, model.menu, model.grid, model.stats, availability, model.settings.scale)
+
+
+def _utilities(model: ChoiceModel, feats: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
+    j = model.terms.join(F.broadcast(feats), [c for c in feats.columns if c in model.terms.columns])
     return j.groupBy(*ALT_KEYS).agg(
         F.sum(F.col("beta") * F.col("x")).alias("utility"),
         F.sum(F.col("beta_trf") * F.col("x")).alias("utility_traffic"),
@@ -74,7 +76,7 @@ def score(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None
     on exactly one row per scenario and respondent).
     """
     parts = [
-        _score_batch(model, batch, availability, calibrated, attrs, with_visits)
+        score_features(model, features_of(model, batch, availability), calibrated, attrs, with_visits)
         for batch in scenario_batches(model, prices)
     ]
     out = parts[0]
@@ -83,10 +85,12 @@ def score(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None
     return out
 
 
-def _score_batch(model, prices, availability, calibrated, attrs, with_visits) -> DataFrame:
+def score_features(model: ChoiceModel, feats: DataFrame, calibrated: bool = False,
+                   attrs: tuple[str, ...] = ("basket_size",), with_visits: bool = True) -> DataFrame:
     """Shares of one batch in three window passes over the scorer's partitioning:
-    group maxima, then shares and the no-buy share, then the respondent's visit."""
-    u = _utilities(model, prices, availability, attrs)
+    group maxima, then shares and the no-buy share, then the respondent's visit.
+    Features with a model_category apply to that choice set alone."""
+    u = _utilities(model, feats, attrs)
     if calibrated:
         u = u.withColumn("utility", F.col("utility") * (F.col("sum_mcf") / F.col("n_terms")))
     by_cat = Window.partitionBy("scenario_id", "resp_id", "model_category")
@@ -118,7 +122,7 @@ def _score_batch(model, prices, availability, calibrated, attrs, with_visits) ->
 def item_utilities(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None = None,
                    calibrated: bool = False) -> DataFrame:
     """Utility of every alternative for every scenario, respondent and category."""
-    parts = [_utilities(model, b, availability, ()) for b in scenario_batches(model, prices)]
+    parts = [_utilities(model, features_of(model, b, availability), ()) for b in scenario_batches(model, prices)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

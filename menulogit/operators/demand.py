@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from menulogit.operators.choice import redistribute, score
+from menulogit.operators.choice import features_of, redistribute, scenario_batches, score, score_features
 from menulogit.operators.features import product_prices, scenario_item_prices
 from menulogit.operators.model import ChoiceModel
 from menulogit.session import cut_lineage
@@ -91,6 +91,61 @@ def demand(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None
     return Demand(traffic=traffic, units=units, grain=tuple(grain), traffic_grain=tuple(traffic_grain))
 
 
+def demand_of_variations(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None = None) -> Demand:
+    """Threshold-mode demand of many price lists that differ in few products.
+
+    A choice set depends only on the prices that its terms read, so lists that agree on
+    these share the whole set. Each distinct set is scored once per respondent. Its units
+    count for every list that has it, and a respondent visits under a list when any of
+    the list's sets draws them. The results are those of `demand`.
+    """
+    parts = [_shared_sets(model, batch, availability) for batch in scenario_batches(model, prices)]
+    traffic, units = parts[0]
+    for t, u in parts[1:]:
+        traffic, units = traffic.unionByName(t), units.unionByName(u)
+    return Demand(traffic=traffic, units=units, grain=(), traffic_grain=())
+
+
+def _shared_sets(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    term = ["kind", "source_item_id", "level"]
+    sets = cut_lineage(
+        features_of(model, prices, availability).join(F.broadcast(model.reach), term)
+        .groupBy("scenario_id", "model_category").agg(F.sort_array(F.collect_list(F.struct(*term, "x"))).alias("features"))
+        .groupBy("model_category", "features").agg(F.collect_list("scenario_id").alias("lists"))
+        .withColumn("set_id", F.monotonically_increasing_id()))
+    feats = sets.select(F.col("set_id").alias("scenario_id"), "model_category", F.inline("features"))
+    scored = score_features(model, feats).withColumnRenamed("scenario_id", "set_id")
+
+    # A set's visitors are spread over its lists and counted once per list and respondent
+    # where the respondent's rows already are; only sums leave the partition.
+    visits = F.col("is_marker") & F.col("visit")
+    rows = scored.join(F.broadcast(model.components.select("item_id", "component_id")), "item_id", "left") \
+        .filter(F.col("component_id").isNotNull() | visits).withColumn("visited_set", F.when(visits, F.col("set_id")))
+    lists = sets.select(F.col("set_id").alias("visited_set"), "lists")
+    table = cut_lineage(
+        rows.join(F.broadcast(lists), "visited_set", "left")
+        .select("resp_id", F.when(~visits, F.col("set_id")).alias("set_id"), F.col("component_id").alias("item_id"), "prob",
+                F.coalesce("basket_size", F.lit(0.0)).alias("basket"), F.explode_outer("lists").alias("scenario_id"))
+        .groupBy("resp_id", "set_id", "item_id", "scenario_id").agg(F.sum("prob").alias("prob"), F.max("basket").alias("basket"))
+        .groupBy("set_id", "item_id", "scenario_id").agg(
+            F.sum(F.col("prob") * F.col("basket")).alias("credit"), F.sum("basket").alias("basket"),
+            F.count(F.lit(1)).alias("visitors")))
+    members = sets.select("set_id", F.explode("lists").alias("scenario_id"))
+    index = F.col("basket") / F.lit(model.sum_resp_wt) / F.lit(model.settings.base_gc)
+    traffic = members.select("scenario_id").distinct().join(table.filter("set_id is null"), "scenario_id", "left").select(
+        "scenario_id", F.coalesce("visitors", F.lit(0)).alias("visitors"), F.coalesce(index, F.lit(0.0)).alias("traffic_index"))
+    units = (
+        table.filter("set_id is not null").drop("scenario_id").join(members, "set_id")
+        .groupBy("scenario_id", "item_id").agg(F.sum("credit").alias("credit"))
+        .join(traffic, "scenario_id")
+        .join(F.broadcast(model.variants.select("item_id", "mul")), "item_id")
+        .join(F.broadcast(model.calib), "item_id")
+        .select("scenario_id", "item_id",
+                (F.col("calib") * F.col("mul") * F.col("traffic_index") * F.col("credit")).alias("units"))
+    )
+    return traffic, units
+
+
 def traffic_threshold(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None = None) -> DataFrame:
     """Basket-weighted share of respondents who visit, per scenario."""
     return demand(model, prices, availability).traffic.select("scenario_id", "visitors", "traffic_index")

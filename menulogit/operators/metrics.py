@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menulogit.operators.demand import Demand, demand, product_rollup_from
+from menulogit.operators.demand import Demand, demand, demand_of_variations, product_rollup_from
 from menulogit.operators.features import scenario_item_prices
 from menulogit.operators.model import ChoiceModel
+from menulogit.session import cut_lineage
 
 BASE_SCENARIO = "base"
 
@@ -40,6 +41,12 @@ def evaluate(model: ChoiceModel, prices: DataFrame, availability: DataFrame | No
     return Evaluation(prices=prices, demand=d, rollup=product_rollup_from(model, prices, d.units))
 
 
+def evaluate_variations(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None = None) -> Evaluation:
+    """`evaluate` for many lists that differ in few products, with shared choice sets scored once."""
+    d = demand_of_variations(model, prices, availability)
+    return Evaluation(prices=prices, demand=d, rollup=cut_lineage(product_rollup_from(model, prices, d.units)))
+
+
 def base_price_list_from_menu(menu_items: DataFrame, scenario_id: str = BASE_SCENARIO) -> DataFrame:
     """One price list with every product at the base price of its first variant."""
     return (

@@ -49,6 +49,7 @@ class ChoiceModel:
     segments: DataFrame     # segment_code -> segment text (bounded)
     respondents: DataFrame  # prepared_respondents
     terms: DataFrame        # compact term table, partitioned by resp_id
+    reach: DataFrame        # term keys that each choice set reads (menu-sized)
     settings: MarketSettings
     sum_resp_wt: float
 
@@ -166,6 +167,7 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
         respondents=resp,
         segments=segments,
         terms=compact,
+        reach=bounded_table(compact.select("model_category", "kind", "source_item_id", "level").distinct(), "term keys"),
         settings=settings,
         sum_resp_wt=float(sum_resp_wt),
     )

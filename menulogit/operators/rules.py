@@ -32,8 +32,11 @@ def _products(menu_items: DataFrame) -> DataFrame:
 
 
 def with_policies(df: DataFrame, policies: DataFrame, condition=None) -> DataFrame:
-    """Every row of `df` once per policy (policies is a small configuration table)."""
+    """Every row of `df` once per policy (policies is a small configuration table), or
+    with its own policy alone when `df` names one."""
     p = policies if condition is None else policies.filter(condition)
+    if "policy_id" in df.columns:
+        return df.join(F.broadcast(p), "policy_id")
     ids = bounded_values(p, "policy_id", max_values=100_000)
     return explode_values(df, "policy_id", ids).join(F.broadcast(p), "policy_id")
 
@@ -69,6 +72,13 @@ def bounds_check(prices: DataFrame, bounds: DataFrame) -> DataFrame:
         (F.col("upper") - F.col("price")).alias("slack_upper"))
 
 
+def own_bounds_check(prices: DataFrame, bounds: DataFrame) -> DataFrame:
+    """bounds_check of lists that name the one policy (policy_id) each belongs to."""
+    return prices.join(F.broadcast(bounds), ["policy_id", "product_id"]).select(
+        "scenario_id", "policy_id", "product_id",
+        (F.col("price") - F.col("lower")).alias("slack_lower"), (F.col("upper") - F.col("price")).alias("slack_upper"))
+
+
 # ---------------------------------------------------------------- ladder rules
 
 def ladder_terms(rules: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -224,7 +234,8 @@ def guardrail_traffic(traffic: DataFrame, policies: DataFrame) -> DataFrame:
 
 def guardrail_total_units(rollup: DataFrame, base_rollup: DataFrame, policies: DataFrame) -> DataFrame:
     base = base_rollup.select("product_id", F.col("units").alias("base_units"))
-    totals = rollup.join(F.broadcast(base), "product_id", "left").groupBy("scenario_id").agg(
+    own = [c for c in ("policy_id",) if c in rollup.columns]
+    totals = rollup.join(F.broadcast(base), "product_id", "left").groupBy("scenario_id", *own).agg(
         F.sum("units").alias("u"), F.sum("base_units").alias("b"))
     x = with_policies(totals, policies.select("policy_id", "max_units_drop"), F.col("max_units_drop").isNotNull())
     return x.select("scenario_id", "policy_id",
@@ -233,7 +244,7 @@ def guardrail_total_units(rollup: DataFrame, base_rollup: DataFrame, policies: D
 
 def guardrail_product_units(rollup: DataFrame, base_rollup: DataFrame, policies: DataFrame) -> DataFrame:
     base = base_rollup.select("product_id", F.col("units").alias("base_units"))
-    per = rollup.join(F.broadcast(base), "product_id", "left").select("scenario_id", "product_id", "units", "base_units")
+    per = rollup.join(F.broadcast(base), "product_id", "left").drop("price", "revenue", "margin")
     x = with_policies(per, policies.select("policy_id", "max_units_drop_item"),
                       F.col("max_units_drop_item").isNotNull())
     slack = F.when(F.col("base_units") != 0,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from menulogit.functions.columns import bounded_table, bounded_values, explode_values, round9
 from menulogit.operators import rules as R
 from menulogit.operators.features import product_prices, scenario_ids
-from menulogit.operators.metrics import Evaluation, base_price_list, baseline, evaluate, weighted_average_price
+from menulogit.operators.metrics import Evaluation, base_price_list, baseline, evaluate, evaluate_variations, weighted_average_price
 from menulogit.operators.model import ChoiceModel
 from menulogit.session import cut_lineage, ensure_checkpoint_dir
 from menulogit.settings import INFEASIBLE_PENALTY, STEP_SCHEDULES
@@ -53,31 +53,24 @@ def make_context(model: ChoiceModel, policies: DataFrame, rules: DataFrame) -> C
 def check_slacks(ctx: Context, prices: DataFrame, ev: Evaluation) -> DataFrame:
     """(scenario_id, policy_id, check, slack) for every check of every policy. When
     `prices` has a policy_id column, each list is checked against that policy only."""
-    per_policy = "policy_id" in prices.columns
     pol = ctx.policies
-    plain = prices.drop("policy_id") if per_policy else prices
-    pairs = prices.select("scenario_id", "policy_id").distinct() if per_policy else None
-
-    def only_own(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(pairs), ["scenario_id", "policy_id"], "left_semi") if per_policy else df
-
-    bc = R.bounds_check(plain, ctx.bounds)
-    if per_policy:
-        bc = bc.join(pairs, ["scenario_id", "policy_id"], "left_semi")
-    bounds = bc.select("scenario_id", "policy_id", F.lit("bound_lower").alias("check"),
-                       F.col("slack_lower").alias("slack")).unionByName(
-        bc.select("scenario_id", "policy_id", F.lit("bound_upper").alias("check"),
-                  F.col("slack_upper").alias("slack")))
-    ladder = R.ladder_check(plain, ctx.terms).select("scenario_id", F.lit("ladder").alias("check"), "slack")
-    if per_policy:
-        ladder = ladder.join(pairs, "scenario_id")
-    else:
-        ladder = R.with_policies(ladder, pol.select("policy_id"))
-    ladder = ladder.select("scenario_id", "policy_id", "check", "slack")
-    wap = only_own(R.guardrail_wap(weighted_average_price(ctx.model, ev, ctx.base), pol))
-    trf = only_own(R.guardrail_traffic(ev.traffic, pol))
-    tot = only_own(R.guardrail_total_units(ev.rollup, ctx.base.rollup, pol))
-    prod = only_own(R.guardrail_product_units(ev.rollup, ctx.base.rollup, pol))
+    own = prices.select("scenario_id", "policy_id").distinct() if "policy_id" in prices.columns else None
+    plain = prices.drop("policy_id")
+
+    def listed(df: DataFrame) -> DataFrame:
+        return df if own is None else df.join(own, "scenario_id")
+
+    bc = R.bounds_check(plain, ctx.bounds) if own is None else R.own_bounds_check(prices, ctx.bounds)
+    bounds = bc.select("scenario_id", "policy_id", F.inline(F.array(
+        F.struct(F.lit("bound_lower").alias("check"), F.col("slack_lower").alias("slack")),
+        F.struct(F.lit("bound_upper").alias("check"), F.col("slack_upper").alias("slack")))))
+    ladder = R.with_policies(listed(R.ladder_check(plain, ctx.terms)), pol.select("policy_id")).select(
+        "scenario_id", "policy_id", F.lit("ladder").alias("check"), "slack")
+    rollup = listed(ev.rollup)
+    wap = R.guardrail_wap(listed(weighted_average_price(ctx.model, ev, ctx.base)), pol)
+    trf = R.guardrail_traffic(listed(ev.traffic), pol)
+    tot = R.guardrail_total_units(rollup, ctx.base.rollup, pol)
+    prod = R.guardrail_product_units(rollup, ctx.base.rollup, pol)
     return (
         bounds.unionByName(ladder)
         .unionByName(wap.select("scenario_id", "policy_id", F.lit("wap").alias("check"), "slack"))
@@ -88,14 +81,14 @@ def check_slacks(ctx: Context, prices: DataFrame, ev: Evaluation) -> DataFrame:
 
 
 def candidate_scores(ctx: Context, prices: DataFrame, availability: DataFrame | None = None,
-                     metric: str = "revenue") -> DataFrame:
+                     metric: str = "revenue", evaluated_by=evaluate) -> DataFrame:
     """Objective of each price list under each policy (or its own policy when `prices`
     has a policy_id column), with the flat penalty when any check fails. failed_checks
     counts kinds of checks, both price bounds as one; slacks lists every single slack."""
     if metric not in ("revenue", "margin"):
         raise ValueError(metric)
     plain = prices.drop("policy_id") if "policy_id" in prices.columns else prices
-    ev = evaluate(ctx.model, plain, availability)
+    ev = evaluated_by(ctx.model, plain, availability)
     slacks = check_slacks(ctx, prices, ev)
     r9 = round9(F.col("slack"))
     agg = slacks.groupBy("scenario_id", "policy_id").agg(
@@ -226,16 +219,47 @@ def candidate_moves(incumbent: DataFrame, steps: DataFrame, bounds: DataFrame, g
         .select("policy_id", "candidate_id", "product_id",
                 (F.col("price") + F.when(F.col("product_id") == F.col("moved"), F.col("d")).otherwise(0.0))
                 .alias("price"))
-        .join(F.broadcast(bounds.select("policy_id", "product_id", "lower", "upper")),
-              ["policy_id", "product_id"], "left")
-        .select("policy_id", "candidate_id", "product_id",
-                F.least(F.greatest(F.col("price"), F.col("lower")), F.col("upper")).alias("price"))
     )
-    as_lists = lists.select(candidate_key().alias("scenario_id"), "product_id", "price")
-    shaped = R.line_pricing(R.upcharge_alignment(as_lists, groups), groups, line_components)
-    rounded = R.price_rounding(shaped, tick).select("scenario_id", "product_id", F.col("rounded").alias("price"))
-    keys = lists.select("policy_id", "candidate_id", candidate_key().alias("scenario_id")).distinct()
-    return rounded.join(keys, "scenario_id").select("policy_id", "candidate_id", "product_id", "price")
+    return allowed_prices(lists, bounds, groups, tick, line_components)
+
+
+def allowed_prices(lists: DataFrame, bounds: DataFrame, groups: DataFrame, tick: float | None = None,
+                   line_components: DataFrame | None = None) -> DataFrame:
+    """Lists (policy_id, candidate_id, product_id, price) clipped to their policy's bounds,
+    then with upcharge alignment, line pricing and rounding applied in that order."""
+    clipped = lists.join(F.broadcast(bounds.select("policy_id", "product_id", "lower", "upper")),
+                         ["policy_id", "product_id"], "left").select(
+        F.struct("policy_id", "candidate_id").alias("scenario_id"), "product_id",
+        F.least(F.greatest(F.col("price"), F.col("lower")), F.col("upper")).alias("price"))
+    shaped = R.line_pricing(R.upcharge_alignment(clipped, groups), groups, line_components)
+    return R.price_rounding(shaped, tick).select("scenario_id.*", "product_id", F.col("rounded").alias("price"))
+
+
+def combined_moves(cands: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Lists that make several improving moves at once.
+
+    cands: the single moves of candidate_moves; ranked: (policy_id, candidate_id, rank) with
+    the best first. The moves ranked before candidate 0, the unmoved list, are improving.
+    The best n of them are made together, for n = 1, 2, 4 and so on up to all, and each such list
+    also with its changes stretched 2, 4, 8 and 16 times. A product that several moves change
+    takes the price of the best. Ids are negative, counted from the smallest change.
+    """
+    stay = ranked.filter("candidate_id = 0").select("policy_id", (F.col("rank") - 1).alias("improving"))
+    doublings = F.transform(F.sequence(F.lit(0), F.ceil(F.log2("improving")).cast("int")),
+                            lambda k: F.least(F.pow(F.lit(2), k).cast("int"), F.col("improving")))
+    sizes = stay.filter("improving > 0").select("policy_id", F.explode(F.array_distinct(doublings)).alias("n"))
+    old = cands.filter("candidate_id = 0").select("policy_id", "product_id", F.col("price").alias("old"))
+    changed = (
+        cands.join(F.broadcast(ranked.select("policy_id", "candidate_id", "rank")), ["policy_id", "candidate_id"])
+        .join(F.broadcast(old), ["policy_id", "product_id"]).filter(F.col("price") != F.col("old"))
+        .join(F.broadcast(sizes), "policy_id").filter(F.col("rank") <= F.col("n"))
+        .groupBy("policy_id", "n", "product_id").agg(F.min_by("price", "rank").alias("new"))
+    )
+    stretched = F.posexplode(F.array(*[F.lit(float(2 ** k)) for k in range(5)])).alias("k", "stretch")
+    return old.join(F.broadcast(sizes), "policy_id").join(changed, ["policy_id", "n", "product_id"], "left") \
+        .select("*", stretched).select(
+            "policy_id", (-(5 * F.col("n") + F.col("k"))).cast("long").alias("candidate_id"), "product_id",
+            (F.col("old") + F.col("stretch") * (F.coalesce("new", "old") - F.col("old"))).alias("price"))
 
 
 def schedule_table(spark: SparkSession) -> DataFrame:
@@ -251,14 +275,6 @@ def first_steps(policies: DataFrame) -> DataFrame:
     return policies.join(F.broadcast(sched), "rho").select("policy_id", "step")
 
 
-def list_keys(cands: DataFrame) -> DataFrame:
-    """(policy_id, candidate_id, list_key): a key naming each candidate list by its
-    content, so equal lists share one key whatever policy or move produced them."""
-    entry = F.format_string("%d=%.9f", F.col("product_id"), F.col("price"))
-    return cands.groupBy("policy_id", "candidate_id").agg(
-        F.sha2(F.concat_ws(";", F.sort_array(F.collect_list(entry))), 256).alias("list_key"))
-
-
 def candidate_key() -> F.Column:
     return F.format_string("p%d-c%d", F.col("policy_id"), F.col("candidate_id"))
 
@@ -278,34 +294,58 @@ def _state_root(spark: SparkSession, state_dir: str | None) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"price-search-{uuid.uuid4().hex}")
 
 
-def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
+def _last_round(spark: SparkSession, state_dir: str) -> int | None:
+    """The last finished round; a round's status is the last thing it writes."""
     try:
-        done = spark.read.parquet(os.path.join(state_dir, "_rounds"))
+        return spark.read.parquet(os.path.join(state_dir, "status")).agg(F.max("round")).first()[0]
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return sorted(r[0] for r in done.select("round").distinct().collect())
+        return None
+
+
+def _store(df: DataFrame, state_dir: str, name: str, round_no: int) -> DataFrame:
+    path = os.path.join(state_dir, f"{name}/round={round_no}")
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ranked_candidates(ctx: Context, cands: DataFrame, metric: str = "revenue",
+                      availability: DataFrame | None = None) -> DataFrame:
+    """Every candidate of a search round with its prices, slacks and score, ranked within its
+    policy by (feasible, violation, score). The unmoved list (0) wins ties, then the lowest id.
+
+    Scores are compared to the cent and violations to six places, far above the noise of
+    sums taken in another order, so that a search can't go round in circles.
+    """
+    lists = cands.select(candidate_key().alias("scenario_id"), "product_id", "price", "policy_id")
+    scores = candidate_scores(ctx, lists, availability, metric, evaluate_variations)
+    priced = cands.groupBy("policy_id", "candidate_id").agg(
+        F.sort_array(F.collect_list(F.struct("product_id", "price"))).alias("prices"))
+    w = Window.partitionBy("policy_id").orderBy(
+        F.col("feasible").desc(), F.round("violation", 6), F.round("score", 2), F.col("candidate_id") != 0, F.abs("candidate_id"))
+    return priced.withColumn("scenario_id", candidate_key()).join(scores, ["scenario_id", "policy_id"]).select(
+        "policy_id", "candidate_id", "objective", "feasible", "violation", "score", "failed_checks",
+        F.row_number().over(w).alias("rank"), "prices", "slacks")
 
 
 def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids: list[int] | None = None,
-                 metric: str = "revenue", max_rounds_per_step: int = 2, step_unit: float = 0.10,
-                 tick: float | None = None, state_dir: str | None = None, stop_after: int | None = None,
+                 metric: str = "revenue", step_unit: float = 0.10, tick: float | None = None,
+                 state_dir: str | None = None, stop_after: int | None = None,
                  availability: DataFrame | None = None, order: DataFrame | None = None) -> SearchResult:
     """Compass search of every requested policy over its step schedule.
 
-    Each round builds all candidates of all active policies, scores them in one job
-    and keeps per policy the best by (feasible, violation, score, candidate id; the
-    incumbent wins ties). A policy moves to its next step when no candidate improves
-    or after `max_rounds_per_step` rounds. The incumbent and the round's trace are
-    written under `state_dir` every round, so a search stopped after any round
+    A round scores every single move of all active policies in one job, then lists that
+    make several of the improving moves at once, and each policy goes on from the best of
+    all. A policy takes its next step size only when no single move improves its prices, so
+    the result is a list that no move of the last step size improves. Each round's trace,
+    prices and status are written under `state_dir`, so a search stopped after any round
     (`stop_after`) resumes from there with the same result as an unbroken run. Of
     equally good moves the one whose product comes first in order (product_id, rank) wins.
     """
     spark = start.sparkSession
     state_dir = _state_root(spark, state_dir)
-    pol = ctx.policies
-    rho = {r.policy_id: r.rho for r in pol.select("policy_id", "rho").collect()}
+    rho = {r.policy_id: r.rho for r in ctx.policies.select("policy_id", "rho").collect()}
     wanted = sorted(rho) if policy_ids is None else list(policy_ids)
     schedules = {p: STEP_SCHEDULES[rho[p]] for p in wanted if rho.get(p) in STEP_SCHEDULES}
     if not schedules:
@@ -313,77 +353,55 @@ def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids:
 
     groups = bounded_table(groups, "price_groups")
     components = bounded_table(R.line_groups(groups), "line_groups")
-    rounds_done = _saved_rounds(spark, state_dir)
-    if rounds_done:
-        last = rounds_done[-1]
-        incumbent = spark.read.parquet(os.path.join(state_dir, f"incumbent/round={last}"))
-        status = {r.policy_id: (r.stage, r.round_in_stage, r.done)
-                  for r in spark.read.parquet(os.path.join(state_dir, f"status/round={last}")).collect()}
-        round_no = last + 1
+    last = _last_round(spark, state_dir)
+    if last is None:
+        incumbent = bounded_table(start.filter(F.col("policy_id").isin(list(schedules))).select(
+            "policy_id", "product_id", F.col("start_price" if "start_price" in start.columns else "price").alias("price")),
+            "starting prices")
+        stage, tried = {p: 0 for p in schedules}, {p: [] for p in schedules}
     else:
-        incumbent = start.filter(F.col("policy_id").isin(list(schedules))).select(
-            "policy_id", "product_id", F.col("start_price").alias("price") if "start_price" in start.columns
-            else F.col("price"))
-        status = {p: (0, 0, False) for p in schedules}
-        round_no = 0
-
-    executed = 0
-    while not all(s[2] for s in status.values()):
-        if stop_after is not None and executed >= stop_after:
+        incumbent = spark.read.parquet(os.path.join(state_dir, f"prices/round={last}"))
+        status = spark.read.parquet(os.path.join(state_dir, f"status/round={last}")).collect()
+        stage, tried = {r.policy_id: r.stage for r in status}, {r.policy_id: r.tried for r in status}
+    round_no = first_round = 0 if last is None else last + 1
+
+    while stop_after is None or round_no - first_round < stop_after:
+        active = {p: schedules[p][k] for p, k in stage.items() if k < len(schedules[p])}
+        if not active:
             break
-        active = {p: STEP_SCHEDULES[rho[p]][s[0]] for p, s in status.items() if not s[2]}
         steps = spark.createDataFrame([(int(p), int(v)) for p, v in active.items()], "policy_id int, step int")
-        inc_active = incumbent.filter(F.col("policy_id").isin(list(active)))
-        cands = cut_lineage(candidate_moves(inc_active, steps, ctx.bounds, groups, step_unit, tick, components, order))
-        # Identical price lists (a move clipped back to the incumbent, or the same list
-        # reached by several policies) are scored once: a list is keyed by its content.
-        keys = list_keys(cands)
-        lists = cands.join(keys, ["policy_id", "candidate_id"]).select(
-            F.col("list_key").alias("scenario_id"), "product_id", "price", "policy_id").distinct()
-        scores = candidate_scores(ctx, lists, availability, metric)
-        priced = lists.groupBy("scenario_id", "policy_id").agg(
-            F.sort_array(F.collect_list(F.struct("product_id", "price"))).alias("prices"))
-        ranked = scores.join(priced, ["scenario_id", "policy_id"]).join(keys.withColumnRenamed("list_key", "scenario_id"), ["scenario_id", "policy_id"]) \
-            .withColumn("score_r", round9(F.col("score"))).withColumn("violation_r", round9(F.col("violation")))
-        w = Window.partitionBy("policy_id").orderBy(
-            F.col("feasible").desc(), "violation_r", "score_r", "candidate_id")
-        trace = ranked.withColumn("rank", F.row_number().over(w)).select(
-            F.lit(round_no).alias("round"), "policy_id", "candidate_id", "scenario_id", "objective", "feasible",
-            "violation", "score", "failed_checks", "rank", "prices", "slacks")
-        trace.write.mode("overwrite").parquet(os.path.join(state_dir, f"trace/round={round_no}"))
-        trace = spark.read.parquet(os.path.join(state_dir, f"trace/round={round_no}"))
-        winners = {r.policy_id: r.candidate_id for r in trace.filter("rank = 1").select("policy_id", "candidate_id")
-                   .collect()}
-        chosen = spark.createDataFrame([(int(p), int(c)) for p, c in winners.items()],
-                                       "policy_id int, candidate_id long")
-        moved = cands.join(F.broadcast(chosen), ["policy_id", "candidate_id"]).select("policy_id", "product_id", "price")
-        incumbent = incumbent.filter(~F.col("policy_id").isin(list(active))).unionByName(moved)
-        incumbent.write.mode("overwrite").parquet(os.path.join(state_dir, f"incumbent/round={round_no}"))
-        incumbent = spark.read.parquet(os.path.join(state_dir, f"incumbent/round={round_no}"))
-        for p in active:
-            stage, r_in, _ = status[p]
-            improved = winners.get(p, 0) != 0
-            r_in += 1
-            if not improved or r_in >= max_rounds_per_step:
-                stage, r_in = stage + 1, 0
-            status[p] = (stage, r_in, stage >= len(STEP_SCHEDULES[rho[p]]))
-        spark.createDataFrame([(int(p), s[0], s[1], s[2]) for p, s in status.items()],
-                              "policy_id int, stage int, round_in_stage int, done boolean") \
-            .write.mode("overwrite").parquet(os.path.join(state_dir, f"status/round={round_no}"))
-        spark.createDataFrame([(round_no,)], "round int").write.mode("append").parquet(
-            os.path.join(state_dir, "_rounds"))
+        is_active = F.col("policy_id").isin(list(active))
+        cands = cut_lineage(candidate_moves(incumbent.filter(is_active), steps, ctx.bounds, groups, step_unit, tick,
+                                            components, order))
+        ranked = _store(ranked_candidates(ctx, cands, metric, availability), state_dir, "trace/moves=single", round_no)
+        improved = {r.policy_id for r in ranked.filter("rank = 1 and candidate_id <> 0").select("policy_id").collect()}
+        if improved:
+            best = ranked.filter("rank = 1").select("policy_id", "candidate_id")
+            top = cands.join(F.broadcast(best), ["policy_id", "candidate_id"])
+            together = allowed_prices(combined_moves(cands, ranked), ctx.bounds, groups, tick, components)
+            # the best single move stands as candidate 0, which a combination has to beat
+            cands = cut_lineage(top.withColumn("candidate_id", F.lit(0).cast("long")).unionByName(together))
+            ranked = _store(ranked_candidates(ctx, cands, metric, availability), state_dir, "trace/moves=combined", round_no)
+        winners = ranked.filter("rank = 1").select("policy_id", F.inline("prices"))
+        incumbent = _store(incumbent.filter(~is_active).unionByName(winners), state_dir, "prices", round_no)
+        for p, step in active.items():
+            # step sizes that can't improve the present prices need no second try
+            tried[p] = [] if p in improved else [*tried[p], abs(step)]
+            while stage[p] < len(schedules[p]) and abs(schedules[p][stage[p]]) in tried[p]:
+                stage[p] += 1
+        status = [(int(p), k, tried[p]) for p, k in stage.items()]
+        _store(spark.createDataFrame(status, "policy_id int, stage int, tried array<int>"), state_dir, "status", round_no)
         round_no += 1
-        executed += 1
 
-    trace_all = spark.read.parquet(os.path.join(state_dir, "trace")) if _saved_rounds(spark, state_dir) else None
-    return SearchResult(incumbent=incumbent, trace=trace_all, state_dir=state_dir)
+    trace = spark.read.parquet(os.path.join(state_dir, "trace")) if round_no else None
+    return SearchResult(incumbent=incumbent, trace=trace, state_dir=state_dir)
 
 
 def search_trace(result: SearchResult) -> DataFrame:
     """Every evaluated candidate with its prices, objective and slacks, plus per-policy counts."""
     t = result.trace
     w = Window.partitionBy("policy_id")
-    return t.select("round", "policy_id", "candidate_id", "scenario_id", "objective", "feasible", "violation",
+    return t.select("round", "moves", "policy_id", "candidate_id", "objective", "feasible", "violation",
                     "score", "failed_checks", "rank", "prices", "slacks",
                     F.count(F.lit(1)).over(w).alias("evaluations"),
                     F.sum(F.col("feasible").cast("long")).over(w).alias("feasible_evaluations"))

@@ -89,7 +89,7 @@ def results_of(ctx: S.Context, chosen: DataFrame) -> DataFrame:
 
 
 def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_ids: list[int] | None = None,
-                           metric: str = "revenue", max_rounds_per_step: int = 1,
+                           metric: str = "revenue",
                            settings: MarketSettings = MarketSettings(), stop_after: int | None = None,
                            order_by: str = "revenue") -> DataFrame:
     """Warm start, bounds and rules, compass search of each requested policy, then
@@ -101,8 +101,7 @@ def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_
     start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
     order = bounded_table(S.product_priority(inputs.product_metrics, inputs.menu_items, order_by), "product_priority")
     result = S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, metric=metric,
-                            max_rounds_per_step=max_rounds_per_step, state_dir=os.path.join(out_dir, "state"),
-                            stop_after=stop_after, order=order)
+                            state_dir=os.path.join(out_dir, "state"), stop_after=stop_after, order=order)
     results_path = os.path.join(out_dir, "results")
     write_results(results_of(ctx, result.incumbent), results_path)
     return read_results(spark, results_path)

@@ -404,16 +404,12 @@ def candidate_moves(spark: SparkSession, root: str) -> DataFrame:
                              inputs.price_groups)
 
 
-SEARCH_ROUNDS_PER_STEP = 1
-
-
 def _search(spark: SparkSession, root: str, state_dir: str, stop_after: int | None = None) -> S.SearchResult:
-    """Search every policy with a defined schedule from its warm start; one round per
-    step of the schedule. Candidate lists are new lists, so no sold-out rows apply."""
+    """Search every policy with a defined schedule from its warm start. Candidate lists
+    are new lists, so no sold-out rows apply."""
     inputs, ctx = _context(spark, root)
     start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
-    return S.price_search(ctx, inputs.price_groups, start, state_dir=state_dir, stop_after=stop_after,
-                          max_rounds_per_step=SEARCH_ROUNDS_PER_STEP)
+    return S.price_search(ctx, inputs.price_groups, start, state_dir=state_dir, stop_after=stop_after)
 
 
 def price_search(spark: SparkSession, root: str) -> DataFrame:

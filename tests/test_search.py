@@ -1,12 +1,12 @@
 """Search building blocks: priorities, warm starts, candidate moves and resumption."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
+from menulogit.operators import metrics as M
 from menulogit.operators import rules as R
 from menulogit.operators import search as S
+from menulogit.operators.model import shared_model
 from menulogit.plans import queries as Q
 from menulogit.sources.tables import Inputs
 from oracle import data_dir
@@ -56,27 +56,52 @@ def test_candidate_moves_shape(spark, inputs):
     assert cands.filter(F.col("price").isNull()).count() == 0
 
 
-def test_resume_equals_unbroken(spark, tmp_path):
-    root = data_dir("sf0.001")
-    inputs, ctx = Q._context(spark, root)
-    short = [r.policy_id for r in inputs.pricing_policies.filter("rho = 4").orderBy("policy_id").limit(1).collect()]
-    start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
+@pytest.fixture(scope="module")
+def small_search(spark, inputs):
+    """A search over three free products, all others held at their base prices."""
+    model = shared_model(inputs)
+    held = F.sequence(F.lit(3), F.lit(200))
+    policy = inputs.pricing_policies.filter("rho = 4").orderBy("policy_id").limit(1).withColumn("items_to_hold", held)
+    ctx = S.make_context(model, policy, inputs.ladder_rules)
+    start = S.warm_start(policy, inputs.prior_runs.limit(0), inputs.menu_items)
+    return ctx, lambda state, stop_after=None: S.price_search(
+        ctx, inputs.price_groups, start, state_dir=str(state), stop_after=stop_after)
+
+
+def prices_of(result):
+    return sorted((r.policy_id, r.product_id, round(r.price, 6)) for r in result.incumbent.collect())
 
-    def run(state, stop_after=None):
-        return S.price_search(ctx, inputs.price_groups, start, policy_ids=short, max_rounds_per_step=1,
-                              state_dir=str(state), stop_after=stop_after)
 
+def test_search_ends_where_no_move_helps_and_resumes(small_search, tmp_path):
+    ctx, run = small_search
     whole = run(tmp_path / "a")
     run(tmp_path / "b", stop_after=1)
     resumed = run(tmp_path / "b")
-    a = sorted((r.policy_id, r.product_id, round(r.price, 6)) for r in whole.incumbent.collect())
-    b = sorted((r.policy_id, r.product_id, round(r.price, 6)) for r in resumed.incumbent.collect())
-    assert a == b
-    assert whole.trace.select("round").distinct().count() == resumed.trace.select("round").distinct().count()
+    assert prices_of(whole) == prices_of(resumed)
+    assert whole.trace.count() == resumed.trace.count()
+
+    # with the last and smallest step, the unmoved list is the best of its neighbours
+    last = whole.trace.agg(F.max("round")).first()[0]
+    final = whole.trace.filter((F.col("round") == last) & (F.col("moves") == "single"))
+    assert final.count() == 7 and final.filter("rank = 1").first().candidate_id == 0
 
     # a candidate's checks can be worked out again from its trace row
     row = S.search_trace(whole).orderBy("round", "candidate_id").first()
-    broken = [x for x in row.slacks if round(x.slack, 9) < 0]
+    broken = [x for x in row.slacks if x.slack is not None and round(x.slack, 9) < 0]
     assert row.violation == pytest.approx(-sum(x.slack for x in broken))
     assert row.failed_checks == len({x.check.replace("_lower", "").replace("_upper", "") for x in broken})
-    assert len(row.prices) == start.select("product_id").distinct().count()
+
+
+def test_shared_choice_sets_score_like_whole_lists(small_search, spark, inputs):
+    ctx, _ = small_search
+    moves = Q.candidate_moves(spark, data_dir("sf0.001")).filter("policy_id in (3, 4) and candidate_id < 20")
+    lists = moves.select(S.candidate_key().alias("scenario_id"), "policy_id", "product_id", "price")
+    off = lists.filter("product_id = 2").select("scenario_id", F.lit(2).cast("long").alias("item_id"), F.lit(False).alias("availability"))
+    found = []
+    for evaluate in (M.evaluate, M.evaluate_variations):
+        ev = evaluate(ctx.model, lists.drop("policy_id"), off)
+        units = {(r.scenario_id, r.product_id): r.units for r in ev.rollup.collect()}
+        found.append((units, {r.scenario_id: r.traffic_index for r in ev.traffic.collect()}))
+    assert len(found[0][1]) == 40
+    assert found[1][0] == pytest.approx(found[0][0], rel=1e-12)
+    assert found[1][1] == pytest.approx(found[0][1], rel=1e-12)
