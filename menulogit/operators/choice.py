@@ -49,7 +49,8 @@ def scenario_batches(model: ChoiceModel, prices: DataFrame) -> list[DataFrame]:
 
 
 def features_of(model: ChoiceModel, prices: DataFrame, availability: DataFrame | None) -> DataFrame:
-    return sparse_features(prices, model.menu, model.grid, model.stats, availability, model.settings.scale)
+    return sparse_features(prices, model.menu, model.grid, model.stats, availability, model.settings.scale,
+                           model.settings.untested_prices)
 
 
 def _utilities(model: ChoiceModel, feats: DataFrame, attrs: tuple[str, ...]) -> DataFrame:

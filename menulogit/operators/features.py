@@ -46,6 +46,22 @@ def scenario_item_prices(prices: DataFrame, menu_items: DataFrame) -> DataFrame:
     )
 
 
+def tested_prices(menu_items: DataFrame, grid: DataFrame) -> DataFrame:
+    """(product_id, p_lo, p_hi): lowest and highest tested price of each product's first variant."""
+    first = menu_items.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0)) \
+        .groupBy(F.col("item_id_old").alias("product_id")).agg(F.min("item_id").alias("item_id"))
+    return grid.groupBy("item_id").agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi")) \
+        .join(F.broadcast(first), "item_id").select("product_id", "p_lo", "p_hi")
+
+
+def nearest_tested(item_prices: DataFrame, menu_items: DataFrame, grid: DataFrame) -> DataFrame:
+    """item_prices with untested prices moved to the nearest tested one; missing prices stay."""
+    near = F.least(F.greatest("price", "p_lo"), "p_hi")
+    return item_prices.join(F.broadcast(tested_prices(menu_items, grid)), "product_id", "left").select(
+        "scenario_id", "item_id", "product_id",
+        F.when(F.col("missing") | F.col("p_lo").isNull(), F.col("price")).otherwise(near).alias("price"), "missing")
+
+
 def partworth_weights(item_prices: DataFrame, grid: DataFrame) -> DataFrame:
     """Interpolation weight of every tested level k >= 2 at each scenario price."""
     bounds = grid.groupBy("item_id").agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi"))
@@ -177,7 +193,8 @@ def part_worth_multipliers(item_prices: DataFrame, grid: DataFrame,
 
 
 def sparse_features(prices: DataFrame, menu_items: DataFrame, grid: DataFrame, stats: DataFrame,
-                    availability: DataFrame | None = None, scale: str = "linear") -> DataFrame:
+                    availability: DataFrame | None = None, scale: str = "linear",
+                    untested_prices: str = "zero") -> DataFrame:
     """The feature table the scorer broadcasts: (scenario_id, kind, source_item_id, level, x).
 
     Only non-zero multipliers are kept: a base row (x = 1) per scenario, the at most
@@ -189,7 +206,8 @@ def sparse_features(prices: DataFrame, menu_items: DataFrame, grid: DataFrame, s
     base = scenario_ids(prices).select(
         "scenario_id", F.lit(KIND_BASE).alias("kind"), F.lit(0).cast("long").alias("source_item_id"),
         F.lit(0).alias("level"), F.lit(1.0).alias("x"))
-    pw = part_worth_multipliers(item_prices, grid, unavailable).filter(
+    seen = nearest_tested(item_prices, menu_items, grid) if untested_prices == "clamp" else item_prices
+    pw = part_worth_multipliers(seen, grid, unavailable).filter(
         F.col("multiplier").isNotNull() & (F.col("multiplier") != 0)).select(
         "scenario_id", F.lit(KIND_PARTWORTH).alias("kind"), F.col("item_id").alias("source_item_id"),
         F.col("level").cast("int").alias("level"), F.col("multiplier").alias("x"))

@@ -105,7 +105,7 @@ _BASELINES: dict = {}
 def baseline(model: ChoiceModel) -> Evaluation:
     """Modelled demand with every product at its base price, scored once per model
     (the scored tables are checkpointed and small)."""
-    key = id(model.terms)
+    key = id(model.terms), model.settings
     if key not in _BASELINES:
         _BASELINES[key] = (model.terms, evaluate(model, base_price_list(model)))
     return _BASELINES[key][1]

@@ -19,10 +19,11 @@ that include resp_id, so scoring needs no further shuffle of respondent data.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menulogit.operators import prepare as P
@@ -156,23 +157,53 @@ def prepare_model(menu_items: DataFrame, respondents: DataFrame, coefficients: D
         compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
         compact.count()
 
+    return _assembled(menu, resp, segments, compact, float(sum_resp_wt), settings)
+
+
+def _assembled(menu: DataFrame, respondents: DataFrame, segments: DataFrame, terms: DataFrame, sum_resp_wt: float,
+               settings: MarketSettings) -> ChoiceModel:
+    """A model from its term table, its respondents and the lookup tables that follow from the menu."""
+    items = bounded_table(P.clean_items(menu), "items")
+    grid = bounded_table(P.price_grid(menu), "price_grid")
     return ChoiceModel(
         menu=menu,
         items=items,
         variants=bounded_table(P.quantity_variants(menu), "quantity_variants"),
         grid=grid,
-        stats=stats,
+        stats=bounded_table(P.price_scale_stats(grid), "price_scale_stats"),
         components=bounded_table(P.bundle_components(items), "bundle_components"),
         calib=bounded_table(P.market_calibration(menu, sum_resp_wt, settings.calib_gc), "market_calibration"),
-        respondents=resp,
+        respondents=respondents,
         segments=segments,
-        terms=compact,
-        reach=bounded_table(compact.select("model_category", "kind", "source_item_id", "level").distinct(), "term keys"),
+        terms=terms,
+        reach=bounded_table(terms.select("model_category", "kind", "source_item_id", "level").distinct(), "term keys"),
         settings=settings,
-        sum_resp_wt=float(sum_resp_wt),
+        sum_resp_wt=sum_resp_wt,
     )
 
 
+STORED_PARTS = ("menu", "items", "respondents", "segments", "terms", "weight")
+
+
+def store_model(model: ChoiceModel, folder: str) -> None:
+    """Write a prepared model, so that later sessions need not prepare it again."""
+    weight = model.menu.sparkSession.createDataFrame([(model.sum_resp_wt,)], "sum_resp_wt double")
+    for name in STORED_PARTS:
+        part = weight if name == "weight" else getattr(model, name)
+        part.write.mode("overwrite").parquet(os.path.join(folder, name))
+
+
+def stored_model(spark: SparkSession, folder: str, settings: MarketSettings = MarketSettings()) -> ChoiceModel:
+    """The model that store_model wrote to the folder. Terms are brought together by
+    respondent again and kept, so scoring needs no exchange. settings must name the scale
+    that the model was prepared with."""
+    read = lambda name: spark.read.parquet(os.path.join(folder, name))
+    terms = read("terms").repartition("resp_id").persist(StorageLevel.MEMORY_AND_DISK)
+    terms.count()
+    return _assembled(bounded_table(read("menu"), "menu_items"), read("respondents"), bounded_table(read("segments"), "segments"),
+                      terms, read("weight").first()[0], settings)
+
+
 def segment_codes(respondents: DataFrame, max_segments: int = 100_000) -> DataFrame:
     """(segment, segment_code): a small dictionary of the exact segment texts."""
     distinct = bounded_table(respondents.select("segment").distinct(), "segments", max_segments)
@@ -214,11 +245,11 @@ _SHARED: dict = {}
 MODEL_TABLES = ("menu_items", "respondents", "coefficients", "traffic_overrides")
 
 
-def _stored_state(inputs: Inputs) -> tuple:
-    """Size and time of change of the model's tables, which differ once a table is rewritten."""
+def stored_state(inputs: Inputs, tables: tuple[str, ...] = MODEL_TABLES) -> tuple:
+    """Size and time of change of the tables, which differ once a table is rewritten."""
     jvm, conf = inputs.spark._jvm, inputs.spark._jsc.hadoopConfiguration()
     state = []
-    for name in MODEL_TABLES:
+    for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(table_path(inputs.root, name, inputs.fmt))
         fs = path.getFileSystem(conf)
         state.append((fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
@@ -229,7 +260,7 @@ def shared_model(inputs: Inputs, settings: MarketSettings = MarketSettings()) ->
     """The prepared model of one folder of tables, built once per session and settings
     and reused by every job of the session until a table changes (its term table is persisted)."""
     key = (inputs.spark.sparkContext.applicationId, inputs.root, inputs.fmt, settings)
-    state = _stored_state(inputs)
+    state = stored_state(inputs)
     known, model = _SHARED.get(key, (None, None))
     if known != state:
         if model is not None:

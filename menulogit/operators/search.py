@@ -40,12 +40,16 @@ class Context:
     base_revenue: float
 
 
-def make_context(model: ChoiceModel, policies: DataFrame, rules: DataFrame) -> Context:
+def make_context(model: ChoiceModel, policies: DataFrame, rules: DataFrame, waive_broken: bool = False) -> Context:
     """Policies, bounds, parsed rules and the modelled base, each materialised once
-    (all are configuration- or menu-sized)."""
+    (all are configuration- or menu-sized). waive_broken leaves out ladder rules that base
+    prices already break."""
     policies = bounded_table(policies, "pricing_policies")
     base = baseline(model)
     base_revenue = base.rollup.agg(F.sum("revenue")).first()[0] or 0.0
+    if waive_broken:
+        broken = R.ladder_base_audit(rules, model.menu, base_price_list(model))
+        rules = rules.join(broken.select("rule_id"), "rule_id", "left_anti")
     return Context(model, policies, bounded_table(R.price_bounds(policies, model.menu), "price_bounds"),
                    bounded_table(R.ladder_terms(rules, model.menu), "ladder_terms"), base, float(base_revenue))
 

@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menulogit.functions.columns import bounded_table
+from menulogit.functions.columns import bounded_table, round9
 from menulogit.operators import metrics as M
+from menulogit.operators import rules as R
 from menulogit.operators import search as S
 from menulogit.operators.features import scenario_ids as scenario_ids_of
-from menulogit.operators.model import shared_model
+from menulogit.operators.model import shared_model, store_model, stored_model
+from menulogit.operators.proposals import proposed_lists
 from menulogit.operators.validation import coefficient_reasons, missing_scenario_products, prepare_counts
+from menulogit.session import cut_lineage
 from menulogit.settings import MarketSettings
 from menulogit.sources.results import read_results, write_partitioned, write_results
 from menulogit.sources.tables import Inputs
@@ -39,14 +42,11 @@ def quarantine_coefficients(coefficients: DataFrame) -> DataFrame:
 
 def prepare_choice_model(spark: SparkSession, root: str, out_dir: str,
                          settings: MarketSettings = MarketSettings()) -> DataFrame:
-    """Prepare the model once and store it: compact terms (partitioned files by
-    respondent hash), clean items, prepared respondents and the quarantined
-    coefficient rows. Returns rows kept and dropped per table and reason."""
+    """Prepare the model once and store it for stored_model to read, with the quarantined
+    coefficient rows beside it. Returns rows kept and dropped per table and reason."""
     inputs = Inputs(spark, root)
     model = shared_model(inputs, settings)
-    model.terms.write.mode("overwrite").parquet(os.path.join(out_dir, "terms"))
-    model.items.write.mode("overwrite").parquet(os.path.join(out_dir, "items"))
-    model.respondents.write.mode("overwrite").parquet(os.path.join(out_dir, "respondents"))
+    store_model(model, out_dir)
     quarantine_coefficients(inputs.coefficients).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return prepare_counts(inputs)
 
@@ -88,25 +88,73 @@ def results_of(ctx: S.Context, chosen: DataFrame) -> DataFrame:
     )
 
 
+def search_from_tables(inputs: Inputs, state_dir: str, policy_ids: list[int] | None = None, metric: str = "revenue",
+                       settings: MarketSettings = MarketSettings(), stop_after: int | None = None,
+                       order_by: str = "revenue") -> tuple[S.Context, S.SearchResult]:
+    """Warm start, bounds and rules, then the compass search of each requested policy. Equally
+    good moves are settled by the products' order: default, revenue or elasticity. Candidate
+    lists are new lists, so no sold-out rows apply."""
+    ctx = S.make_context(shared_model(inputs, settings), inputs.pricing_policies, inputs.ladder_rules)
+    start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
+    order = bounded_table(S.product_priority(inputs.product_metrics, inputs.menu_items, order_by), "product_priority")
+    return ctx, S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, metric=metric, state_dir=state_dir,
+                               stop_after=stop_after, order=order)
+
+
 def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_ids: list[int] | None = None,
                            metric: str = "revenue",
                            settings: MarketSettings = MarketSettings(), stop_after: int | None = None,
-                           order_by: str = "revenue") -> DataFrame:
-    """Warm start, bounds and rules, compass search of each requested policy, then
-    the results stored one partition per policy (and the trace under `state`). Equally
-    good moves are settled by the products' order: default, revenue or elasticity."""
-    inputs = Inputs(spark, root)
-    model = shared_model(inputs, settings)
-    ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
-    start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
-    order = bounded_table(S.product_priority(inputs.product_metrics, inputs.menu_items, order_by), "product_priority")
-    result = S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, metric=metric,
-                            state_dir=os.path.join(out_dir, "state"), stop_after=stop_after, order=order)
+                           order_by: str = "revenue", state_dir: str | None = None) -> DataFrame:
+    """Search the requested policies and store the results, one partition per policy. The
+    search's state goes to state_dir, or to `state` in the output folder."""
+    ctx, result = search_from_tables(Inputs(spark, root), state_dir or os.path.join(out_dir, "state"), policy_ids, metric,
+                                     settings, stop_after, order_by)
     results_path = os.path.join(out_dir, "results")
     write_results(results_of(ctx, result.incumbent), results_path)
     return read_results(spark, results_path)
 
 
+def price_change_rollout(spark: SparkSession, root: str, out_dir: str,
+                         settings: MarketSettings = MarketSettings()) -> DataFrame:
+    """Approve proposed price changes: each policy's feasible proposal with the highest revenue
+    becomes its full price list, stored one partition per policy.
+
+    Ladder rules that base prices already break are waived. Beside the lists, the output folder
+    holds the prepared model, the waived rules, the failed checks of each rejected proposal
+    and the proposed products that the menu lacks.
+    """
+    inputs = Inputs(spark, root)
+    part = lambda name: os.path.join(out_dir, name)
+    store_model(shared_model(inputs, settings), part("model"))
+    model = stored_model(spark, part("model"), settings)
+    proposals, menu = inputs.price_proposals, model.menu
+    R.ladder_base_audit(inputs.ladder_rules, menu, M.base_price_list(model)).write.mode("overwrite").parquet(part("waived_rules"))
+    proposals.join(F.broadcast(model.variants), "product_id", "left_anti").distinct() \
+        .write.mode("overwrite").parquet(part("unknown_products"))
+
+    ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules, waive_broken=True)
+    lists = cut_lineage(proposed_lists(proposals, model))
+    ev = M.evaluate_variations(model, lists)
+    scores = cut_lineage(S.candidate_scores(ctx, lists, evaluated_by=lambda *_: ev))
+    scores.filter(~F.col("feasible")).select(F.col("scenario_id").alias("proposal_id"), "policy_id", F.inline("slacks")) \
+        .filter(round9(F.col("slack")) < 0).write.mode("overwrite").parquet(part("failed_checks"))
+
+    best = scores.filter("feasible").groupBy("policy_id").agg(
+        F.min_by("scenario_id", F.struct(F.round("objective", 2), "scenario_id")).alias("scenario_id"))
+    money = ev.rollup.select("scenario_id", "product_id", "units", "revenue")
+    base = M.base_price_list(model).select("product_id", F.col("price").alias("old_price"))
+    chosen = (
+        best.join(lists, "scenario_id").join(F.broadcast(base), "product_id").join(money, ["scenario_id", "product_id"], "left")
+        .select("policy_id", "product_id", F.col("scenario_id").alias("proposal_id"), "old_price", F.col("price").alias("new_price"),
+                F.coalesce("units", F.lit(0.0)).alias("units"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    )
+    # a policy without a feasible proposal has one row without a product, which replaces its earlier list
+    published = inputs.pricing_policies.select("policy_id").join(chosen, "policy_id", "left")
+    write_partitioned(published, part("price_lists"), "policy_id")
+    model.terms.unpersist()
+    return spark.read.schema(chosen.schema).parquet(part("price_lists")).filter("product_id is not null").select(*chosen.columns)
+
+
 def write_and_read_results(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Store saved results one partition per policy, rewrite the first policy alone
     (which must leave the others untouched), and read everything back."""

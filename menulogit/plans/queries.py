@@ -18,6 +18,7 @@ from menulogit.operators import demand as D
 from menulogit.operators import features as FT
 from menulogit.operators import metrics as M
 from menulogit.operators import prepare as P
+from menulogit.operators import proposals as PR
 from menulogit.operators import reports as RP
 from menulogit.operators import rules as R
 from menulogit.operators import search as S
@@ -25,7 +26,7 @@ from menulogit.operators import validation as V
 from menulogit.plans import jobs as J
 from menulogit.session import ensure_checkpoint_dir
 from menulogit.streaming import scenario_stream as ST
-from menulogit.operators.model import ChoiceModel, shared_model
+from menulogit.operators.model import ChoiceModel, shared_model, stored_state
 from menulogit.settings import MarketSettings
 from menulogit.sources.tables import Inputs
 
@@ -404,30 +405,38 @@ def candidate_moves(spark: SparkSession, root: str) -> DataFrame:
                              inputs.price_groups)
 
 
-def _search(spark: SparkSession, root: str, state_dir: str, stop_after: int | None = None) -> S.SearchResult:
-    """Search every policy with a defined schedule from its warm start. Candidate lists
-    are new lists, so no sold-out rows apply."""
-    inputs, ctx = _context(spark, root)
-    start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
-    return S.price_search(ctx, inputs.price_groups, start, state_dir=state_dir, stop_after=stop_after)
+SEARCH_TABLES = ("pricing_policies", "ladder_rules", "price_groups", "prior_runs", "product_metrics")
+_SEARCH_STATES: dict = {}
+
+
+def search_state(spark: SparkSession, root: str) -> str:
+    """Where the session keeps its search over these tables. Jobs that need the search go on
+    from its last round, or read its result; changed tables start a new one."""
+    inputs = Inputs(spark, root)
+    key = spark.sparkContext.applicationId, root, stored_state(inputs), stored_state(inputs, SEARCH_TABLES)
+    if key not in _SEARCH_STATES:
+        _SEARCH_STATES[key] = scratch_dir(spark, "price-search")
+    return _SEARCH_STATES[key]
+
+
+def _search(spark: SparkSession, root: str, stop_after: int | None = None) -> S.SearchResult:
+    return J.search_from_tables(Inputs(spark, root), search_state(spark, root), stop_after=stop_after)[1]
 
 
 def price_search(spark: SparkSession, root: str) -> DataFrame:
     """Search every policy that names a defined step schedule; returns the final
     prices per policy and product."""
-    result = _search(spark, root, scratch_dir(spark, "price-search"))
-    return result.incumbent.select("policy_id", "product_id", "price")
+    return _search(spark, root).incumbent.select("policy_id", "product_id", "price")
 
 
 def search_trace(spark: SparkSession, root: str) -> DataFrame:
-    return S.search_trace(_search(spark, root, scratch_dir(spark, "price-search")))
+    return S.search_trace(_search(spark, root))
 
 
 def resume_price_search(spark: SparkSession, root: str) -> DataFrame:
-    """Run one round, stop, then resume from the saved state to the end."""
-    state = scratch_dir(spark, "price-search")
-    _search(spark, root, state, stop_after=1)
-    return _search(spark, root, state).incumbent.select("policy_id", "product_id", "price")
+    """Run one more round, stop, then resume from the saved state to the end."""
+    _search(spark, root, stop_after=1)
+    return _search(spark, root).incumbent.select("policy_id", "product_id", "price")
 
 
 def exhaustive_small_menu_search(spark: SparkSession, root: str, policy_id: int | None = None,
@@ -443,6 +452,27 @@ def exhaustive_small_menu_search(spark: SparkSession, root: str, policy_id: int
     return S.exhaustive_small_menu_search(ctx, int(policy_id), product_ids, inputs.scenario_availability)
 
 
+# ---------------------------------------------------------------- proposals and offers
+
+def incremental_candidate_scores(spark: SparkSession, root: str) -> DataFrame:
+    inputs, ctx = _context(spark, root)
+    return PR.incremental_candidate_scores(ctx, inputs.price_proposals)
+
+
+def calibration_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return PR.calibration_refresh(_setup(spark, root)[1])
+
+
+def multibuy_offer_scoring(spark: SparkSession, root: str) -> DataFrame:
+    inputs, model = _setup(spark, root)
+    return PR.multibuy_offer_scoring(model, inputs.multibuy_offers)
+
+
+def untested_price_impact(spark: SparkSession, root: str, out_of_range: str = "compare") -> DataFrame:
+    inputs, model = _setup(spark, root)
+    return PR.untested_price_impact(model, inputs.price_scenarios, inputs.scenario_availability, out_of_range)
+
+
 # ---------------------------------------------------------------- reports
 
 def segment_scenario_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -504,7 +534,11 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_optimization_run(spark: SparkSession, root: str) -> DataFrame:
-    return J.price_optimization_run(spark, root, scratch_dir(spark, "price-optimization"))
+    return J.price_optimization_run(spark, root, scratch_dir(spark, "price-optimization"), state_dir=search_state(spark, root))
+
+
+def price_change_rollout(spark: SparkSession, root: str) -> DataFrame:
+    return J.price_change_rollout(spark, root, scratch_dir(spark, "price-rollout"))
 
 
 def streaming_scenario_scoring(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,8 @@ class MarketSettings:
     sum_resp_wt: total respondent weight that traffic is divided by; None means
     the sum of basket sizes over distinct respondents of the panel.
     scale: how cross-price effects read a price: linear, norm or log-log.
+    untested_prices: what part-worths see of a price outside the tested range: zero (nothing,
+    every weight is 0) or clamp (the nearest tested price).
     max_feature_rows: upper bound on rows of one broadcast feature table; more
     scenarios than fit are scored in several batches.
     """
@@ -40,8 +42,11 @@ class MarketSettings:
     sum_resp_wt: float | None = None
     excluded_categories: tuple[int, ...] = field(default=DEFAULT_EXCLUDED_CATEGORIES)
     scale: str = "linear"
+    untested_prices: str = "zero"
     max_feature_rows: int = 400_000
 
     def __post_init__(self):
         if self.scale not in ("linear", "norm", "log-log"):
             raise ValueError(f"unknown scale {self.scale!r}")
+        if self.untested_prices not in ("zero", "clamp"):
+            raise ValueError(f"unknown treatment of untested prices {self.untested_prices!r}")

@@ -44,6 +44,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "price_scenarios": _schema(("scenario_id", _S), ("product_id", _L), ("price", _D)),
     "scenario_availability": _schema(("scenario_id", _S), ("item_id", _L), ("availability", _B)),
+    "price_proposals": _schema(("proposal_id", _S), ("product_id", _L), ("price", _D)),
+    "multibuy_offers": _schema(("offer_id", _S), ("item_id", _L), ("price", _D)),
     "pricing_policies": _schema(
         ("policy_id", _I), ("min_price", _D), ("max_price", _D), ("max_units_drop_item", _D),
         ("max_units_drop", _D), ("max_gc_drop", _D), ("max_wap_hike", _D),
