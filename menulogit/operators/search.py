@@ -411,6 +411,38 @@ def search_trace(result: SearchResult) -> DataFrame:
                     F.sum(F.col("feasible").cast("long")).over(w).alias("feasible_evaluations"))
 
 
+def priority_price_plan(ctx: Context, order: DataFrame, metric: str = "revenue") -> DataFrame:
+    """Prices set one product at a time in the given order (product_id, rank), for every policy.
+
+    From base prices on, a product takes the tested price whose whole list scores best, given
+    the prices already set, or stays if none is better by a cent. All policies take a turn in
+    one job. turn is the product's place in the order and score that of the list after it.
+    """
+    model = ctx.model
+    tested = model.grid.join(F.broadcast(model.variants.filter("mul = 1")), "item_id") \
+        .groupBy("product_id").agg(F.sort_array(F.collect_set("price")).alias("tested"))
+    turns = order.join(tested, "product_id", "left").orderBy("rank").collect()
+    current = cut_lineage(R.with_policies(base_price_list(model).select("product_id", "price"), ctx.policies.select("policy_id")))
+    done = None
+    for turn, product in enumerate(turns, 1):
+        own = F.col("product_id") == product.product_id
+        prices = F.array(F.col("price"), *[F.lit(p) for p in product.tested or []])
+        options = current.filter(own).select("policy_id", F.posexplode(prices).alias("option", "new"))
+        lists = cut_lineage(current.join(F.broadcast(options), "policy_id").select(
+            F.format_string("p%d-o%d", "policy_id", "option").alias("scenario_id"), "policy_id", "option", "new", "product_id",
+            F.when(own, F.col("new")).otherwise(F.col("price")).alias("price")))
+        scores = candidate_scores(ctx, lists.select("scenario_id", "policy_id", "product_id", "price"), None, metric, evaluate_variations)
+        best = cut_lineage(
+            scores.join(lists.select("scenario_id", "option", "new").distinct(), "scenario_id").groupBy("policy_id")
+            .agg(F.min_by(F.struct("new", "score"), F.struct(F.round("score", 2), F.col("option") > 0, "new")).alias("best"))
+            .select("policy_id", F.lit(product.product_id).alias("product_id"), F.lit(turn).alias("turn"), "best.*"))
+        current = cut_lineage(current.join(F.broadcast(best.select("policy_id", "new")), "policy_id").select(
+            "policy_id", "product_id", F.when(own, F.col("new")).otherwise(F.col("price")).alias("price")))
+        row = best.select("policy_id", "product_id", "turn", F.col("new").alias("price"), "score")
+        done = row if done is None else done.unionByName(row)
+    return done
+
+
 def exhaustive_small_menu_search(ctx: Context, policy_id: int, product_ids: list[int],
                                  availability: DataFrame | None = None, metric: str = "revenue") -> DataFrame:
     """Best feasible list over every combination of tested levels (after rounding) of

@@ -439,6 +439,13 @@ def resume_price_search(spark: SparkSession, root: str) -> DataFrame:
     return _search(spark, root).incumbent.select("policy_id", "product_id", "price")
 
 
+def priority_price_plan(spark: SparkSession, root: str, order: str = "elasticity", metric: str = "revenue") -> DataFrame:
+    """Ladder rules that base prices already break are waived."""
+    inputs, model = _setup(spark, root)
+    ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules, waive_broken=True)
+    return S.priority_price_plan(ctx, S.product_priority(inputs.product_metrics, inputs.menu_items, order), metric)
+
+
 def exhaustive_small_menu_search(spark: SparkSession, root: str, policy_id: int | None = None,
                                  product_ids: list[int] | None = None) -> DataFrame:
     """Enumerate the tested levels of a few products under one policy. By default the

@@ -105,3 +105,25 @@ def test_shared_choice_sets_score_like_whole_lists(small_search, spark, inputs):
     assert len(found[0][1]) == 40
     assert found[1][0] == pytest.approx(found[0][0], rel=1e-12)
     assert found[1][1] == pytest.approx(found[0][1], rel=1e-12)
+
+
+def test_priority_plan_takes_the_best_tested_price_each_turn(spark, inputs):
+    model = shared_model(inputs)
+    ctx = S.make_context(model, inputs.pricing_policies.filter("policy_id in (1, 3)"), inputs.ladder_rules, waive_broken=True)
+    order = spark.createDataFrame([(5, 1), (2, 2)], "product_id long, rank int")
+    plan = {(r.policy_id, r.turn): r for r in S.priority_price_plan(ctx, order).collect()}
+    assert {(k, r.product_id) for k, r in plan.items()} == {((1, 1), 5), ((1, 2), 2), ((3, 1), 5), ((3, 2), 2)}
+
+    base = {r.product_id: r.price for r in M.base_price_list(model).collect()}
+    tested = {p: [r.price for r in model.grid.filter(F.col("item_id") == p).collect()] for p in (5, 2)}
+    for policy in (1, 3):
+        assert plan[policy, 2].score <= plan[policy, 1].score + 0.01
+        prices = dict(base)
+        for turn, product in ((1, 5), (2, 2)):
+            tries = [prices[product], *sorted(tested[product])]
+            rows = [(str(k), p, x if p == product else v) for k, x in enumerate(tries) for p, v in prices.items()]
+            lists = spark.createDataFrame(rows, "scenario_id string, product_id long, price double")
+            scores = {int(r.scenario_id): r.score for r in S.candidate_scores(ctx, lists).filter(F.col("policy_id") == policy).collect()}
+            best = min(scores, key=lambda k: (round(scores[k], 2), k))
+            assert (plan[policy, turn].price, plan[policy, turn].score) == (tries[best], pytest.approx(scores[best], rel=1e-10))
+            prices[product] = tries[best]
