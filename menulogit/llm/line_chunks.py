@@ -1,13 +1,14 @@
-"""Remove runs of lines that already occur elsewhere in the corpus.
+"""Remove passages that already occur elsewhere in the corpus.
 
-A text's lines are hashed, and a rolling hash over each line and the one before decides
-where a chunk ends. Boundaries so depend on the lines near them only: a passage is cut in the same
-places in every document, wherever it stands. Chunks of two or more lines with words are
-compared across all documents. The first copy stays, by doc_id and line; the others go.
+The shortest passages are two lines with words, one after the other, and single lines that are
+long. A passage is compared by its own lines alone, so it is found whatever stands around it. A
+longer run of lines that two documents share consists of such pairs, and so goes as a whole.
+The first copy stays, by doc_id and line; the others go. Of lines that repeat back to back one
+copy stays. Lines without words go only where they stand between the lines of a passage.
 
-Copies are found by grouping on the chunk's bytes, not its hash alone. Equal chunks are
-combined before the shuffle, so a passage in very many documents is no single task's work. If
-two different chunks share a hash, both are left in place.
+Passages are compared by 128 bits of BLAKE2b, for which no two different texts are known to
+agree. Equal ones are combined before the shuffle, so a passage in very many documents is no
+single task's work.
 
 A null text stays null. Rows with equal doc_id and text count as one document and are
 treated alike. An empty table gives an empty result. The other columns pass through; one
@@ -16,71 +17,68 @@ named like a result column is replaced.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEAN_LINES = 2
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# A line is long from so many words on, or so many bytes, as some scripts do not part words.
+LONG_WORDS = 10
+LONG_BYTES = 100
 
+_IN_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 
-def chunk_bounds(lines: list[bytes], mean_lines: int = MEAN_LINES) -> list[int]:
-    """Line numbers at which chunks start, two or more apart, and the number of lines."""
-    h = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
-    rolled = h.copy()
-    rolled[1:] += h[:-1] * _SPREAD
-    rolled = (rolled ^ (rolled >> np.uint64(32))) * _SPREAD >> np.uint64(32)
-    bounds = [0]
-    for end in (np.flatnonzero(rolled % np.uint64(mean_lines) == 0) + 1).tolist():
-        if end - bounds[-1] > 1 and end < len(lines):
-            bounds.append(end)
-    return [*bounds, len(lines)]
 
+def shortest_passages(lines: list[bytes]) -> list[tuple[int, int]]:
+    """(first line, number of lines) of each two lines with words in a row and each long line."""
+    worded = [k for k, x in enumerate(lines) if _IN_WORD.search(x)]
+    long = [(k, 1) for k in worded if len(lines[k]) >= LONG_BYTES or len(lines[k].split()) >= LONG_WORDS]
+    return long + [(a, z - a + 1) for a, z in zip(worded, worded[1:], strict=False)]
 
-def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """(place (doc_id, body, first_line), n_lines, hash, chunk) of each chunk of several lines."""
+
+def line_passages(docs: DataFrame) -> DataFrame:
+    """(place (doc_id, body, first_line), n_lines, high, low) of each shortest passage; high and low are its digest."""
     kind = pa.struct([("doc_id", pa.int64()), ("body", pa.int64()), ("first_line", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
-            for doc_id, body, text in zip(*(b.column(c).to_pylist() for c in ("doc_id", "body", "text")), strict=True):
+            found, digests = [], bytearray()
+            for k, text in enumerate(b.column("text").to_pylist()):
                 lines = text.split(b"\n")
-                bounds = chunk_bounds(lines, mean_lines)
-                for a, z in zip(bounds, bounds[1:], strict=False):
-                    if z - a > 1 and sum(not x.isspace() and x != b"" for x in lines[a:z]) > 1:
-                        chunk = b"\n".join(lines[a:z])
-                        out.append(({"doc_id": doc_id, "body": body, "first_line": a}, z - a, xxhash.xxh64_intdigest(chunk) - (1 << 63), chunk))
-            cols = list(zip(*out, strict=True)) or [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(cols, (kind, pa.int32(), pa.int64(), pa.binary()), strict=True)],
-                                  ["place", "n_lines", "hash", "chunk"])
+                for a, n in shortest_passages(lines):
+                    found.append((k, a, n))
+                    digests += blake2b(b"\n".join(lines[a:a + n]), digest_size=16).digest()
+            row, first, n_lines = np.array(found, np.int32).reshape(-1, 3).T
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            place = pa.StructArray.from_arrays([b.column("doc_id").take(pa.array(row)), b.column("body").take(pa.array(row)), pa.array(first)], fields=list(kind))
+            yield pa.record_batch([place, pa.array(n_lines), pa.array(high), pa.array(low)], ["place", "n_lines", "high", "low"])
 
     rows = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("body"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "place struct<doc_id:long,body:long,first_line:int>, n_lines int, hash long, chunk binary")
+    return rows.mapInArrow(run, "place struct<doc_id:long,body:long,first_line:int>, n_lines int, high long, low long")
 
 
-def repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """(doc_id, body, spans): the runs of lines (first_line, n_lines) that repeat an earlier chunk."""
-    chunks = line_chunks(docs, mean_lines)
-    same_bytes = chunks.groupBy("hash", "chunk").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    repeated = same_bytes.groupBy("hash").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("texts")) \
-        .where("texts = 1 and first <> last").select("hash", "first")
-    later = chunks.select("hash", "place", "n_lines").join(repeated, "hash").where("place <> first")
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, body, spans): the runs of lines (first_line, n_lines) that repeat an earlier passage."""
+    passages = line_passages(docs)
+    repeated = passages.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
+        .where("first <> last").select("high", "low", "first")
+    later = passages.join(repeated, ["high", "low"]).where("place <> first")
     return later.groupBy("place.doc_id", "place.body").agg(F.collect_set(F.struct("place.first_line", "n_lines")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """docs with repeated chunks cut from text, and the columns n_lines and n_removed."""
-    spans = repeated_chunks(docs, mean_lines).select(F.struct("doc_id", "body").alias("key"), "spans")
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """docs with repeated passages cut from text, and the columns n_lines and n_removed."""
+    spans = repeated_passages(docs).select(F.struct("doc_id", "body").alias("key"), "spans")
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*kept).alias("doc"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("body")).alias("key"))
     cut = rows.join(spans, "key", "left").select("doc", "spans", F.split("doc.text", "\n", -1).alias("lines"))
-    gone = lambda i: F.exists("spans", lambda s: (i >= s["first_line"]) & (i < s["first_line"] + s["n_lines"]))
-    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(F.array_join(F.filter("lines", lambda x, i: ~gone(i)), "\n"))
-    removed = F.coalesce(F.aggregate("spans", F.lit(0), lambda a, s: a + s["n_lines"]), F.lit(0))
-    return cut.select(*[text.alias(c) if c == "text" else F.col(f"doc.{c}") for c in kept],
-                      F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), removed.alias("n_removed"))
+    gone = F.flatten(F.transform("spans", lambda s: F.sequence(s["first_line"], s["first_line"] + s["n_lines"] - 1)))
+    left = cut.select("doc", "lines", F.when(F.col("spans").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)).alias("left"))
+    text = F.when(F.col("left").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n"))
+    n_lines = F.coalesce(F.size("lines"), F.lit(0))
+    return left.select(*[text.alias(c) if c == "text" else F.col(f"doc.{c}") for c in kept], n_lines.alias("n_lines"),
+                       F.when(F.col("left").isNull(), 0).otherwise(n_lines - F.size("left")).alias("n_removed"))

@@ -31,7 +31,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the multi-line passages that an earlier document has."""
+    """Every document without the passages that an earlier document has."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     return line_chunks.without_repeats(docs)
 

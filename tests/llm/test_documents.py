@@ -211,3 +211,21 @@ def test_repeated_passages_are_cut(spark):
         left = out[k]["text"].split("\n")
         assert out[k]["n_removed"] >= 30 and left[:own] == texts[k][:own]
         assert [x for x in texts[k] if x in set(left)] == [x for x in left if x]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
+def test_short_passages_are_cut_in_any_surroundings(spark, n):
+    lines = lambda seed, n: [prose(1000 * seed + k, 12) for k in range(n)]
+    shared = lines(70, n)
+    around = [(lines(80 + k, k % 4), lines(100 + k, k % 3)) for k in range(12)]
+    docs = spark.createDataFrame([(k, "\n".join([*a, *shared, *z])) for k, (a, z) in enumerate(around)], "doc_id long, text string")
+    out = {r["doc_id"]: r for r in line_chunks.without_repeats(docs).collect()}
+    assert out[0]["text"] == "\n".join(shared) and out[0]["n_removed"] == 0
+    for k, (a, z) in enumerate(around[1:], 1):
+        assert (out[k]["text"], out[k]["n_removed"], out[k]["n_lines"]) == ("\n".join([*a, *z]), n, len(a) + n + len(z))
+
+
+def test_short_lines_are_cut_only_in_a_row(spark):
+    texts = ["one two\n\nthree\n}\n}", "one two\nfour\n}\n}", "five\none two\n\nthree\nsix"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in line_chunks.without_repeats(docs).orderBy("doc_id").collect()] == [*texts[:2], "five\nsix"]
