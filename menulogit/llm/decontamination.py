@@ -5,6 +5,7 @@ looked up in an index of the items' fingerprints: a fingerprint within MAX_BITS
 item's differs from it by at most one bit in some byte, and the index lists every item
 under each of its bytes and all bytes one bit away. Items found there are verified by the
 weighted similarity of their word shingles: the smaller counts over the larger counts.
+A text shorter than an item is compared with it as a whole.
 
 A window can only reach the wanted similarity if enough of its shingles occur in some
 item. A bit table of the items' shingles, of bounded size, rules out the other windows first.
@@ -122,6 +123,8 @@ class ItemIndex:
         self.of_size = {n: min(n, shingle) for n in self.sizes}
         shared = 2 * similarity / (1 + similarity)  # of the shingles of two texts of one length
         self.needed = {n: int(np.ceil(shared * (n - s + 1) - 1e-9)) for n, s in self.of_size.items()}
+        # of a whole text that is shorter than the item
+        self.needed_short = {n: int(np.ceil(similarity * (n - s + 1) - 1e-9)) for n, s in self.of_size.items()}
         count = sum(len(w) for _, w in self.items)
         self.shift = np.uint64(64 - min(28, max(16, (64 * count).bit_length())))
         self.known = {s: np.zeros(1 << (64 - int(self.shift)), bool) for s in set(self.of_size.values())}
@@ -165,12 +168,14 @@ class ItemIndex:
                 hits = np.cumsum(self.is_known(shingle_hashes(words.hashes, s), s))
                 seen[1:len(hits) + 1] = hits
                 seen[len(hits) + 1:] = hits[-1] if len(hits) else 0
-                out[at:end] |= np.diff(seen[bounds]) >= min(self.needed[n] for n in self.sizes if self.of_size[n] == s)
+                sizes = [n for n in self.sizes if self.of_size[n] == s]
+                least, least_short = (min(needed[n] for n in sizes) for needed in (self.needed, self.needed_short))
+                out[at:end] |= np.diff(seen[bounds]) >= np.where(np.diff(bounds) < sizes[-1], least_short, least)
             at = end
         return out
 
     def candidates(self, fps: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(window, item) for all items as long as the window and within MAX_BITS of it."""
+        """(window, item) for all items of the size given for the window and within MAX_BITS of it."""
         at = np.arange(8, dtype=np.uint64)
         bytes_ = (fps[:, None] >> (at * np.uint64(8))) & np.uint64(255)
         keys = self.key(sizes.astype(np.uint64)[:, None], at, bytes_).ravel()
@@ -183,7 +188,7 @@ class ItemIndex:
         return zip((pairs // len(self.items)).tolist(), (pairs % len(self.items)).tolist(), strict=True)
 
     def windows(self, hashes: np.ndarray, shingle: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(first word, fingerprint, words) of all item-sized windows with enough known shingles."""
+        """(first word, fingerprint, item size) of all windows with enough known shingles: item-sized ones, and the whole text for longer items."""
         sizes = [n for n in self.sizes if self.of_size[n] == shingle]
         for piece in range(0, len(hashes), PIECE):
             part = hashes[piece:piece + PIECE + sizes[-1]]
@@ -191,7 +196,11 @@ class ItemIndex:
             found, sums = [], None
             for size in sizes:
                 n = size - shingle + 1
-                if seen[-1] >= self.needed[size] and len(part) >= n:
+                if len(hashes) < n:
+                    if piece == 0 and seen[-1] >= self.needed_short[size]:
+                        sums = bit_sums(part) if sums is None else sums
+                        found.append((np.zeros(1, np.int64), window_fingerprints(sums, np.zeros(1, np.int64), len(part)), np.full(1, size)))
+                elif seen[-1] >= self.needed[size] and len(part) >= n:
                     starts = np.flatnonzero(seen[n:] - seen[:-n] >= self.needed[size])
                     if len(starts):
                         sums = bit_sums(part) if sums is None else sums

@@ -182,6 +182,16 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.clean_documents(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_items_are_found_in_shorter_texts(spark):
+    item = prose(23, 40).split()
+    texts = [item[2:], item[:-7], item[:-8], item[3:-3], item[:20] + item[21:]]
+    docs = spark.createDataFrame([(k, " ".join(t), None, None, None) for k, t in enumerate(texts)], SCHEMA)
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, prose(24, 90))], "item_id long, text string")
+    got = {r["doc_id"]: r["similarity"] for r in decontamination.contaminated(docs, bench).collect()}
+    assert got == {0: pytest.approx(34 / 36), 1: pytest.approx(29 / 36), 3: pytest.approx(30 / 36)}
+    assert sorted(r["doc_id"] for r in decontamination.clean_documents(docs, bench).collect()) == [2, 4]
+
+
 def test_blocks_of_items_give_the_same(spark, monkeypatch):
     bench = spark.createDataFrame([(k, prose(k, 30)) for k in range(6)], "item_id long, text string")
     docs = spark.createDataFrame([(k, prose(k, 30), None, None, None) for k in range(8)], SCHEMA)
