@@ -1,6 +1,6 @@
 """Recognise documents that are, as a whole, the text of a known licence.
 
-A text is reduced to a canonical form: lower case, without copyright lines and
+A text is reduced to a canonical form: lower case, without copyright lines, list numbers and
 lines that only name the licence, with one spelling for words that have several, and with
 single blanks for punctuation and white space. The SHA-256 digest of that form is looked up among the digests of the known licences.
 
@@ -12,6 +12,8 @@ nothing matches. Extra columns are not read.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,22 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "authoris": "authoriz", "organis": "organiz", "recognis": "recogniz",
     "favour": "favor", "behaviour": "behavior", "judgement": "judgment", "fulfil ": "fulfill ", "whilst": "while",
     "copyright holder": "copyright owner", "per cent": "percent", "merchantibility": "merchantability", "https": "http",
+    "the regents and": "the copyright owners and", "the regents or": "the copyright owner or",
+}
+
+# What differs between copies of one licence, in lower case without punctuation, each with the form kept here.
+VARIANTS = {
+    r" neither the names? of .{1,120}? nor the names of (?:its|their|other|any) contributors ": " neither the name of the copyright owner nor the names of its contributors ",
+    r" (?:51 franklin|59 temple|675 mass)(?: [\p{L}\p{N}]+){1,9}? usa ": " ",  # addresses of the Free Software Foundation
+    r" http fsf org ": " ",
 }
 
-# Licence texts without their copyright lines.
+# Ends the terms where a licence goes on with advice on its use, which copies often leave out.
+END = "END OF TERMS AND CONDITIONS"
+
+# Licence texts; longer ones lie in the folder licenses, in files named after the licence.
 LICENSES = {
+    **{f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name)},
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -60,18 +74,22 @@ Permission is granted to anyone to use this software for any purpose, including
 def canonical(text: Column) -> Column:
     """The form in which two copies of one licence are equal."""
     out = F.lower(text)
+    out = F.regexp_replace(out, r"(?m)^[^\p{L}\n©]*(?:copyright|©|\(c\))[^\n]*(?:\d{4}|yyyy|©|\(c\))[^\n]*$", " ")
+    out = F.regexp_replace(out, r"(?m)^[^\p{L}\n]*(?:all rights reserved|end of terms and conditions)[^\p{L}\n]*$", " ")
     out = F.regexp_replace(out, r"(?m)^[^\p{L}\n]*(?:the )?[\p{L}\d./ -]{0,40}\blicen[cs]e(?: \([^\n)]*\))?[^\p{L}\n]*$", " ")
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\n©]*(?:copyright|©|\(c\))[^\n]*(?:\d{4}|©|\(c\))[^\n]*$", " ")
+    out = F.regexp_replace(out, r"(?m)^[ \t]*\(?(?:\d{1,2}(?:\.\d{1,2})*|[a-z])[.)][ \t]+", " ")
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, kept in SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(kept))
+    for variant, kept in VARIANTS.items():
+        out = F.regexp_replace(out, variant, kept)
     return F.trim(out)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, text) of the licences that this module lists."""
-    return spark.range(1, numPartitions=1).select(
-        F.explode(F.create_map(*[F.lit(x) for pair in LICENSES.items() for x in pair])).alias("license_id", "text"))
+    """(license_id, text) of the licences that this module lists, also without what follows their terms."""
+    rows = [(name, t) for name, text in LICENSES.items() for t in dict.fromkeys([text, text.partition(END)[0]])]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*[F.struct(F.lit(n).alias("license_id"), F.lit(t).alias("text")) for n, t in rows])))
 
 
 def license_of(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -209,6 +209,21 @@ def test_known_licenses(spark, docs):
     assert {k: v for k, v in got.items() if v} == {100: "MIT", 101: "MIT"}
 
 
+def test_long_licenses_and_their_variants(spark):
+    every = license_texts.LICENSES
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(every)
+    bsd = every["BSD-3-Clause"].replace("the University", "Example Ltd.").replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT OWNER OR")
+    rows = [*every.items(),
+            ("BSD-2-Clause", "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n" + every["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* ")),
+            ("BSD-3-Clause", bsd), ("Apache-2.0", every["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person")),
+            ("Apache-2.0", every["Apache-2.0"].partition("APPENDIX")[0]),
+            ("GPL-2.0", every["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+            (None, every["GPL-2.0"] + "\nAnd one more condition."), (None, every["BSD-3-Clause"].replace("without specific", "with"))]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license_id"] for r in license_texts.license_of(docs, license_texts.known_licenses(spark)).collect()}
+    assert [got[k] for k in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_repeated_passages_are_cut(spark):
     lines = lambda seed, n: [prose(1000 * seed + k, 9) for k in range(n)]
     shared = lines(1, 40)
