@@ -99,16 +99,12 @@ def scenario_totals(summary: DataFrame) -> DataFrame:
         F.sum("units").alias("units"), F.max("traffic").alias("traffic"))
 
 
-_BASELINES: dict = {}
-
-
 def baseline(model: ChoiceModel) -> Evaluation:
     """Modelled demand with every product at its base price, scored once per model
     (the scored tables are checkpointed and small)."""
-    key = id(model.terms), model.settings
-    if key not in _BASELINES:
-        _BASELINES[key] = (model.terms, evaluate(model, base_price_list(model)))
-    return _BASELINES[key][1]
+    if "baseline" not in model.kept:
+        model.kept["baseline"] = evaluate(model, base_price_list(model))
+    return model.kept["baseline"]
 
 
 def baseline_metrics(model: ChoiceModel, base: Evaluation | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ that include resp_id, so scoring needs no further shuffle of respondent data.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,6 +53,8 @@ class ChoiceModel:
     reach: DataFrame        # term keys that each choice set reads (menu-sized)
     settings: MarketSettings
     sum_resp_wt: float
+    # results that are worked out once per model; they go when the model does
+    kept: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
 
 def _interp_expr(price_col: str):

@@ -1,28 +1,18 @@
-"""Price search: objectives, priorities, warm starts, candidate moves and compass search.
-
-A search round is one table: every candidate price list of every policy is built,
-checked and scored together in one Spark job (candidates are rows, so a round is
-as wide as the cluster). The driver only counts rounds and keeps a small
-incumbent table, which is checkpointed to the session's checkpoint folder each
-round so that lineage stays short and a stopped search can resume.
-"""
+"""What price searches rest on: objectives and checks of whole tables of price lists, product
+priorities, warm starts and candidate moves. `compass` holds the searches themselves."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from menulogit.functions.columns import bounded_table, bounded_values, explode_values, round9
+from menulogit.functions.columns import bounded_table, round9
 from menulogit.operators import rules as R
 from menulogit.operators.features import product_prices, scenario_ids
-from menulogit.operators.metrics import Evaluation, base_price_list, baseline, evaluate, evaluate_variations, weighted_average_price
+from menulogit.operators.metrics import Evaluation, base_price_list, baseline, evaluate, weighted_average_price
 from menulogit.operators.model import ChoiceModel
-from menulogit.session import cut_lineage, ensure_checkpoint_dir
 from menulogit.settings import INFEASIBLE_PENALTY, STEP_SCHEDULES
 
 
@@ -239,33 +229,6 @@ def allowed_prices(lists: DataFrame, bounds: DataFrame, groups: DataFrame, tick:
     return R.price_rounding(shaped, tick).select("scenario_id.*", "product_id", F.col("rounded").alias("price"))
 
 
-def combined_moves(cands: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Lists that make several improving moves at once.
-
-    cands: the single moves of candidate_moves; ranked: (policy_id, candidate_id, rank) with
-    the best first. The moves ranked before candidate 0, the unmoved list, are improving.
-    The best n of them are made together, for n = 1, 2, 4 and so on up to all, and each such list
-    also with its changes stretched 2, 4, 8 and 16 times. A product that several moves change
-    takes the price of the best. Ids are negative, counted from the smallest change.
-    """
-    stay = ranked.filter("candidate_id = 0").select("policy_id", (F.col("rank") - 1).alias("improving"))
-    doublings = F.transform(F.sequence(F.lit(0), F.ceil(F.log2("improving")).cast("int")),
-                            lambda k: F.least(F.pow(F.lit(2), k).cast("int"), F.col("improving")))
-    sizes = stay.filter("improving > 0").select("policy_id", F.explode(F.array_distinct(doublings)).alias("n"))
-    old = cands.filter("candidate_id = 0").select("policy_id", "product_id", F.col("price").alias("old"))
-    changed = (
-        cands.join(F.broadcast(ranked.select("policy_id", "candidate_id", "rank")), ["policy_id", "candidate_id"])
-        .join(F.broadcast(old), ["policy_id", "product_id"]).filter(F.col("price") != F.col("old"))
-        .join(F.broadcast(sizes), "policy_id").filter(F.col("rank") <= F.col("n"))
-        .groupBy("policy_id", "n", "product_id").agg(F.min_by("price", "rank").alias("new"))
-    )
-    stretched = F.posexplode(F.array(*[F.lit(float(2 ** k)) for k in range(5)])).alias("k", "stretch")
-    return old.join(F.broadcast(sizes), "policy_id").join(changed, ["policy_id", "n", "product_id"], "left") \
-        .select("*", stretched).select(
-            "policy_id", (-(5 * F.col("n") + F.col("k"))).cast("long").alias("candidate_id"), "product_id",
-            (F.col("old") + F.col("stretch") * (F.coalesce("new", "old") - F.col("old"))).alias("price"))
-
-
 def schedule_table(spark: SparkSession) -> DataFrame:
     """(rho, stage, step) of every defined step schedule."""
     rows = [(int(r), i, int(v)) for r, steps in STEP_SCHEDULES.items() for i, v in enumerate(steps)]
@@ -277,201 +240,3 @@ def first_steps(policies: DataFrame) -> DataFrame:
     undefined schedule are left out."""
     sched = schedule_table(policies.sparkSession).filter(F.col("stage") == 0)
     return policies.join(F.broadcast(sched), "rho").select("policy_id", "step")
-
-
-def candidate_key() -> F.Column:
-    return F.format_string("p%d-c%d", F.col("policy_id"), F.col("candidate_id"))
-
-
-# ---------------------------------------------------------------- compass search
-
-@dataclass
-class SearchResult:
-    incumbent: DataFrame  # policy_id, product_id, price
-    trace: DataFrame      # one row per evaluated candidate
-    state_dir: str
-
-
-def _state_root(spark: SparkSession, state_dir: str | None) -> str:
-    if state_dir is not None:
-        return state_dir
-    return os.path.join(ensure_checkpoint_dir(spark), f"price-search-{uuid.uuid4().hex}")
-
-
-def _last_round(spark: SparkSession, state_dir: str) -> int | None:
-    """The last finished round; a round's status is the last thing it writes."""
-    try:
-        return spark.read.parquet(os.path.join(state_dir, "status")).agg(F.max("round")).first()[0]
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _store(df: DataFrame, state_dir: str, name: str, round_no: int) -> DataFrame:
-    path = os.path.join(state_dir, f"{name}/round={round_no}")
-    df.coalesce(1).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def ranked_candidates(ctx: Context, cands: DataFrame, metric: str = "revenue",
-                      availability: DataFrame | None = None) -> DataFrame:
-    """Every candidate of a search round with its prices, slacks and score, ranked within its
-    policy by (feasible, violation, score). The unmoved list (0) wins ties, then the lowest id.
-
-    Scores are compared to the cent and violations to six places, far above the noise of
-    sums taken in another order, so that a search can't go round in circles.
-    """
-    lists = cands.select(candidate_key().alias("scenario_id"), "product_id", "price", "policy_id")
-    scores = candidate_scores(ctx, lists, availability, metric, evaluate_variations)
-    priced = cands.groupBy("policy_id", "candidate_id").agg(
-        F.sort_array(F.collect_list(F.struct("product_id", "price"))).alias("prices"))
-    w = Window.partitionBy("policy_id").orderBy(
-        F.col("feasible").desc(), F.round("violation", 6), F.round("score", 2), F.col("candidate_id") != 0, F.abs("candidate_id"))
-    return priced.withColumn("scenario_id", candidate_key()).join(scores, ["scenario_id", "policy_id"]).select(
-        "policy_id", "candidate_id", "objective", "feasible", "violation", "score", "failed_checks",
-        F.row_number().over(w).alias("rank"), "prices", "slacks")
-
-
-def price_search(ctx: Context, groups: DataFrame, start: DataFrame, policy_ids: list[int] | None = None,
-                 metric: str = "revenue", step_unit: float = 0.10, tick: float | None = None,
-                 state_dir: str | None = None, stop_after: int | None = None,
-                 availability: DataFrame | None = None, order: DataFrame | None = None) -> SearchResult:
-    """Compass search of every requested policy over its step schedule.
-
-    A round scores every single move of all active policies in one job, then lists that
-    make several of the improving moves at once, and each policy goes on from the best of
-    all. A policy takes its next step size only when no single move improves its prices, so
-    the result is a list that no move of the last step size improves. Each round's trace,
-    prices and status are written under `state_dir`, so a search stopped after any round
-    (`stop_after`) resumes from there with the same result as an unbroken run. Of
-    equally good moves the one whose product comes first in order (product_id, rank) wins.
-    """
-    spark = start.sparkSession
-    state_dir = _state_root(spark, state_dir)
-    rho = {r.policy_id: r.rho for r in ctx.policies.select("policy_id", "rho").collect()}
-    wanted = sorted(rho) if policy_ids is None else list(policy_ids)
-    schedules = {p: STEP_SCHEDULES[rho[p]] for p in wanted if rho.get(p) in STEP_SCHEDULES}
-    if not schedules:
-        raise ValueError("no requested policy has a defined step schedule")
-
-    groups = bounded_table(groups, "price_groups")
-    components = bounded_table(R.line_groups(groups), "line_groups")
-    last = _last_round(spark, state_dir)
-    if last is None:
-        incumbent = bounded_table(start.filter(F.col("policy_id").isin(list(schedules))).select(
-            "policy_id", "product_id", F.col("start_price" if "start_price" in start.columns else "price").alias("price")),
-            "starting prices")
-        stage, tried = {p: 0 for p in schedules}, {p: [] for p in schedules}
-    else:
-        incumbent = spark.read.parquet(os.path.join(state_dir, f"prices/round={last}"))
-        status = spark.read.parquet(os.path.join(state_dir, f"status/round={last}")).collect()
-        stage, tried = {r.policy_id: r.stage for r in status}, {r.policy_id: r.tried for r in status}
-    round_no = first_round = 0 if last is None else last + 1
-
-    while stop_after is None or round_no - first_round < stop_after:
-        active = {p: schedules[p][k] for p, k in stage.items() if k < len(schedules[p])}
-        if not active:
-            break
-        steps = spark.createDataFrame([(int(p), int(v)) for p, v in active.items()], "policy_id int, step int")
-        is_active = F.col("policy_id").isin(list(active))
-        cands = cut_lineage(candidate_moves(incumbent.filter(is_active), steps, ctx.bounds, groups, step_unit, tick,
-                                            components, order))
-        ranked = _store(ranked_candidates(ctx, cands, metric, availability), state_dir, "trace/moves=single", round_no)
-        improved = {r.policy_id for r in ranked.filter("rank = 1 and candidate_id <> 0").select("policy_id").collect()}
-        if improved:
-            best = ranked.filter("rank = 1").select("policy_id", "candidate_id")
-            top = cands.join(F.broadcast(best), ["policy_id", "candidate_id"])
-            together = allowed_prices(combined_moves(cands, ranked), ctx.bounds, groups, tick, components)
-            # the best single move stands as candidate 0, which a combination has to beat
-            cands = cut_lineage(top.withColumn("candidate_id", F.lit(0).cast("long")).unionByName(together))
-            ranked = _store(ranked_candidates(ctx, cands, metric, availability), state_dir, "trace/moves=combined", round_no)
-        winners = ranked.filter("rank = 1").select("policy_id", F.inline("prices"))
-        incumbent = _store(incumbent.filter(~is_active).unionByName(winners), state_dir, "prices", round_no)
-        for p, step in active.items():
-            # step sizes that can't improve the present prices need no second try
-            tried[p] = [] if p in improved else [*tried[p], abs(step)]
-            while stage[p] < len(schedules[p]) and abs(schedules[p][stage[p]]) in tried[p]:
-                stage[p] += 1
-        status = [(int(p), k, tried[p]) for p, k in stage.items()]
-        _store(spark.createDataFrame(status, "policy_id int, stage int, tried array<int>"), state_dir, "status", round_no)
-        round_no += 1
-
-    trace = spark.read.parquet(os.path.join(state_dir, "trace")) if round_no else None
-    return SearchResult(incumbent=incumbent, trace=trace, state_dir=state_dir)
-
-
-def search_trace(result: SearchResult) -> DataFrame:
-    """Every evaluated candidate with its prices, objective and slacks, plus per-policy counts."""
-    t = result.trace
-    w = Window.partitionBy("policy_id")
-    return t.select("round", "moves", "policy_id", "candidate_id", "objective", "feasible", "violation",
-                    "score", "failed_checks", "rank", "prices", "slacks",
-                    F.count(F.lit(1)).over(w).alias("evaluations"),
-                    F.sum(F.col("feasible").cast("long")).over(w).alias("feasible_evaluations"))
-
-
-def priority_price_plan(ctx: Context, order: DataFrame, metric: str = "revenue") -> DataFrame:
-    """Prices set one product at a time in the given order (product_id, rank), for every policy.
-
-    From base prices on, a product takes the tested price whose whole list scores best, given
-    the prices already set, or stays if none is better by a cent. All policies take a turn in
-    one job. turn is the product's place in the order and score that of the list after it.
-    """
-    model = ctx.model
-    tested = model.grid.join(F.broadcast(model.variants.filter("mul = 1")), "item_id") \
-        .groupBy("product_id").agg(F.sort_array(F.collect_set("price")).alias("tested"))
-    turns = order.join(tested, "product_id", "left").orderBy("rank").collect()
-    current = cut_lineage(R.with_policies(base_price_list(model).select("product_id", "price"), ctx.policies.select("policy_id")))
-    done = None
-    for turn, product in enumerate(turns, 1):
-        own = F.col("product_id") == product.product_id
-        prices = F.array(F.col("price"), *[F.lit(p) for p in product.tested or []])
-        options = current.filter(own).select("policy_id", F.posexplode(prices).alias("option", "new"))
-        lists = cut_lineage(current.join(F.broadcast(options), "policy_id").select(
-            F.format_string("p%d-o%d", "policy_id", "option").alias("scenario_id"), "policy_id", "option", "new", "product_id",
-            F.when(own, F.col("new")).otherwise(F.col("price")).alias("price")))
-        scores = candidate_scores(ctx, lists.select("scenario_id", "policy_id", "product_id", "price"), None, metric, evaluate_variations)
-        best = cut_lineage(
-            scores.join(lists.select("scenario_id", "option", "new").distinct(), "scenario_id").groupBy("policy_id")
-            .agg(F.min_by(F.struct("new", "score"), F.struct(F.round("score", 2), F.col("option") > 0, "new")).alias("best"))
-            .select("policy_id", F.lit(product.product_id).alias("product_id"), F.lit(turn).alias("turn"), "best.*"))
-        current = cut_lineage(current.join(F.broadcast(best.select("policy_id", "new")), "policy_id").select(
-            "policy_id", "product_id", F.when(own, F.col("new")).otherwise(F.col("price")).alias("price")))
-        row = best.select("policy_id", "product_id", "turn", F.col("new").alias("price"), "score")
-        done = row if done is None else done.unionByName(row)
-    return done
-
-
-def exhaustive_small_menu_search(ctx: Context, policy_id: int, product_ids: list[int],
-                                 availability: DataFrame | None = None, metric: str = "revenue") -> DataFrame:
-    """Best feasible list over every combination of tested levels (after rounding) of
-    at most four chosen products, all others at base price. Ties go to the lowest
-    prices in the order the products are listed. No feasible list gives no rows."""
-    if not 0 < len(product_ids) <= 4:
-        raise ValueError("choose 1 to 4 products")
-    model = ctx.model
-    spark = model.menu.sparkSession
-    rounded = R.price_rounding(
-        model.grid.join(F.broadcast(model.variants.filter(F.col("mul") == 1)), "item_id")
-        .filter(F.col("product_id").isin(product_ids))
-        .select(F.lit("").alias("scenario_id"), "product_id", "price")
-    ).select("product_id", F.col("rounded").alias("price")).distinct()
-    combos = spark.range(1).select(F.lit("").alias("scenario_id"))
-    for pid in product_ids:
-        values = bounded_values(rounded.filter(F.col("product_id") == pid), "price", max_values=64)
-        combos = explode_values(combos, f"x{pid}", values)
-    key = F.concat_ws("|", *[F.format_string("%.2f", F.col(f"x{p}")) for p in product_ids])
-    combos = combos.withColumn("scenario_id", key)
-    chosen = combos.select("scenario_id", F.explode(F.array(*[
-        F.struct(F.lit(p).cast("long").alias("product_id"), F.col(f"x{p}").alias("price"))
-        for p in product_ids])).alias("c")).select("scenario_id", "c.*")
-    others = base_price_list(model, "").filter(~F.col("product_id").isin(product_ids)).select("product_id", "price")
-    ids = bounded_values(combos, "scenario_id", max_values=100_000)
-    rest = explode_values(others, "scenario_id", ids, max_values=100_000).select("scenario_id", "product_id", "price")
-    lists = chosen.unionByName(rest).withColumn("policy_id", F.lit(policy_id))
-    scores = candidate_scores(ctx, lists, availability, metric).filter("feasible")
-    order = [F.col("score")] + [F.col(f"x{p}") for p in product_ids]
-    best = scores.join(combos, "scenario_id").orderBy(*order).limit(1).select("scenario_id", "score")
-    return lists.join(best, "scenario_id").select(
-        F.lit(policy_id).cast("int").alias("policy_id"), "product_id", "price", "score")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulogit.functions.columns import bounded_table, round9
+from menulogit.operators import compass as K
 from menulogit.operators import metrics as M
 from menulogit.operators import rules as R
 from menulogit.operators import search as S
@@ -90,14 +91,15 @@ def results_of(ctx: S.Context, chosen: DataFrame) -> DataFrame:
 
 def search_from_tables(inputs: Inputs, state_dir: str, policy_ids: list[int] | None = None, metric: str = "revenue",
                        settings: MarketSettings = MarketSettings(), stop_after: int | None = None,
-                       order_by: str = "revenue") -> tuple[S.Context, S.SearchResult]:
+                       order_by: str = "revenue") -> tuple[S.Context, K.SearchResult]:
     """Warm start, bounds and rules, then the compass search of each requested policy. Equally
     good moves are settled by the products' order: default, revenue or elasticity. Candidate
-    lists are new lists, so no sold-out rows apply."""
-    ctx = S.make_context(shared_model(inputs, settings), inputs.pricing_policies, inputs.ladder_rules)
+    lists are new lists, so no sold-out rows apply. Ladder rules that base prices already
+    break are waived, as no list near base prices could keep them."""
+    ctx = S.make_context(shared_model(inputs, settings), inputs.pricing_policies, inputs.ladder_rules, waive_broken=True)
     start = S.warm_start(inputs.pricing_policies, inputs.prior_runs, inputs.menu_items)
     order = bounded_table(S.product_priority(inputs.product_metrics, inputs.menu_items, order_by), "product_priority")
-    return ctx, S.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, metric=metric, state_dir=state_dir,
+    return ctx, K.price_search(ctx, inputs.price_groups, start, policy_ids=policy_ids, metric=metric, state_dir=state_dir,
                                stop_after=stop_after, order=order)
 
 
@@ -114,6 +116,18 @@ def price_optimization_run(spark: SparkSession, root: str, out_dir: str, policy_
     return read_results(spark, results_path)
 
 
+def policy_chain_run(spark: SparkSession, root: str, out_dir: str, metric: str = "revenue",
+                     settings: MarketSettings = MarketSettings()) -> DataFrame:
+    """Search all policies in the order of their dependencies. Results are stored one partition per policy, which
+    replaces an earlier one, and the trace of all scored lists with their failed checks beside them."""
+    inputs = Inputs(spark, root)
+    ctx = S.make_context(shared_model(inputs, settings), inputs.pricing_policies, inputs.ladder_rules, waive_broken=True)
+    results = K.policy_chain_search(ctx, metric, os.path.join(out_dir, "search"))
+    path = os.path.join(out_dir, "results")
+    write_partitioned(results, path, "policy_id")
+    return spark.read.schema(results.schema).parquet(path).select(*results.columns)
+
+
 def price_change_rollout(spark: SparkSession, root: str, out_dir: str,
                          settings: MarketSettings = MarketSettings()) -> DataFrame:
     """Approve proposed price changes: each policy's feasible proposal with the highest revenue

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulogit.operators import choice as C
+from menulogit.operators import compass as K
 from menulogit.operators import demand as D
 from menulogit.operators import features as FT
+from menulogit.operators import margins as MG
 from menulogit.operators import metrics as M
 from menulogit.operators import prepare as P
 from menulogit.operators import proposals as PR
@@ -370,7 +372,9 @@ def policy_feasibility_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_scenarios_per_policy(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return S.top_scenarios_per_policy(_scores(spark, root), k)
+    """Ladder rules that base prices already break are waived."""
+    inputs, ctx = _waived_context(spark, root)
+    return S.top_scenarios_per_policy(S.candidate_scores(ctx, inputs.price_scenarios, inputs.scenario_availability), k)
 
 
 # ---------------------------------------------------------------- search
@@ -419,44 +423,62 @@ def search_state(spark: SparkSession, root: str) -> str:
     return _SEARCH_STATES[key]
 
 
-def _search(spark: SparkSession, root: str, stop_after: int | None = None) -> S.SearchResult:
-    return J.search_from_tables(Inputs(spark, root), search_state(spark, root), stop_after=stop_after)[1]
+def _search(spark: SparkSession, root: str, state_dir: str | None = None,
+            stop_after: int | None = None) -> tuple[S.Context, K.SearchResult]:
+    return J.search_from_tables(Inputs(spark, root), state_dir or search_state(spark, root), stop_after=stop_after)
 
 
 def price_search(spark: SparkSession, root: str) -> DataFrame:
     """Search every policy that names a defined step schedule; returns the final
     prices per policy and product."""
-    return _search(spark, root).incumbent.select("policy_id", "product_id", "price")
+    return _search(spark, root)[1].incumbent
 
 
 def search_trace(spark: SparkSession, root: str) -> DataFrame:
-    return S.search_trace(_search(spark, root))
+    return K.search_trace(*_search(spark, root))
 
 
-def resume_price_search(spark: SparkSession, root: str) -> DataFrame:
-    """Run one more round, stop, then resume from the saved state to the end."""
-    _search(spark, root, stop_after=1)
-    return _search(spark, root).incumbent.select("policy_id", "product_id", "price")
+def resume_price_search(spark: SparkSession, root: str, rounds: int = 3) -> DataFrame:
+    """Start a search of its own, stop it after some rounds, then resume from what is stored to the end."""
+    state_dir = scratch_dir(spark, "stopped-search")
+    _search(spark, root, state_dir, stop_after=rounds)
+    return _search(spark, root, state_dir)[1].incumbent
 
 
-def priority_price_plan(spark: SparkSession, root: str, order: str = "elasticity", metric: str = "revenue") -> DataFrame:
+def _waived_context(spark: SparkSession, root: str) -> tuple[Inputs, S.Context]:
     """Ladder rules that base prices already break are waived."""
     inputs, model = _setup(spark, root)
-    ctx = S.make_context(model, inputs.pricing_policies, inputs.ladder_rules, waive_broken=True)
-    return S.priority_price_plan(ctx, S.product_priority(inputs.product_metrics, inputs.menu_items, order), metric)
+    return inputs, S.make_context(model, inputs.pricing_policies, inputs.ladder_rules, waive_broken=True)
 
 
-def exhaustive_small_menu_search(spark: SparkSession, root: str, policy_id: int | None = None,
-                                 product_ids: list[int] | None = None) -> DataFrame:
-    """Enumerate the tested levels of a few products under one policy. By default the
-    first policy and the two products with the highest modelled base revenue."""
-    inputs, ctx = _context(spark, root)
-    if policy_id is None:
-        policy_id = inputs.pricing_policies.agg(F.min("policy_id")).first()[0]
-    if product_ids is None:
-        top = ctx.base.rollup.orderBy(F.col("revenue").desc(), "product_id").limit(2).collect()
-        product_ids = [int(r.product_id) for r in top]
-    return S.exhaustive_small_menu_search(ctx, int(policy_id), product_ids, inputs.scenario_availability)
+def priority_price_plan(spark: SparkSession, root: str, order: str = "elasticity", metric: str = "revenue") -> DataFrame:
+    inputs, ctx = _waived_context(spark, root)
+    return K.priority_price_plan(ctx, S.product_priority(inputs.product_metrics, inputs.menu_items, order), metric)
+
+
+def exhaustive_small_menu_search(spark: SparkSession, root: str, policy_id: int = 1,
+                                 product_ids: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Best feasible list among all combinations of the tested prices of a few products."""
+    return K.exhaustive_small_menu_search(_waived_context(spark, root)[1], policy_id, list(product_ids))
+
+
+def search_enumeration_gap(spark: SparkSession, root: str, product_ids: tuple[int, ...] = (1, 2, 3),
+                           metric: str = "revenue") -> DataFrame:
+    """How far the search of a few products stops from their best combination of tested prices."""
+    return K.search_enumeration_gap(_waived_context(spark, root)[1], list(product_ids), metric)
+
+
+def policy_chain_search(spark: SparkSession, root: str, metric: str = "revenue") -> DataFrame:
+    """Search every policy from the best result of those it depends on; results and trace are stored."""
+    return J.policy_chain_run(spark, root, scratch_dir(spark, "policy-chain"), metric)
+
+
+def modelled_price_elasticities(spark: SparkSession, root: str) -> DataFrame:
+    return MG.modelled_price_elasticities(_setup(spark, root)[1])
+
+
+def menu_pruning_plan(spark: SparkSession, root: str) -> DataFrame:
+    return MG.menu_pruning_plan(_setup(spark, root)[1])
 
 
 # ---------------------------------------------------------------- proposals and offers

@@ -1,12 +1,15 @@
-"""Search building blocks: priorities, warm starts, candidate moves and resumption."""
+"""Searches and what they rest on: priorities, warm starts, moves, scores of many lists, resumption."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from menulogit.operators import compass as K
 from menulogit.operators import metrics as M
 from menulogit.operators import rules as R
 from menulogit.operators import search as S
 from menulogit.operators.model import shared_model
+from menulogit.operators.price_lab import PriceLab
 from menulogit.plans import queries as Q
 from menulogit.sources.tables import Inputs
 from oracle import data_dir
@@ -64,8 +67,12 @@ def small_search(spark, inputs):
     policy = inputs.pricing_policies.filter("rho = 4").orderBy("policy_id").limit(1).withColumn("items_to_hold", held)
     ctx = S.make_context(model, policy, inputs.ladder_rules)
     start = S.warm_start(policy, inputs.prior_runs.limit(0), inputs.menu_items)
-    return ctx, lambda state, stop_after=None: S.price_search(
-        ctx, inputs.price_groups, start, state_dir=str(state), stop_after=stop_after)
+
+    def run(state, stop_after=None):
+        ctx.model.kept.pop("scored lists", None)  # as in another session
+        return K.price_search(ctx, inputs.price_groups, start, state_dir=str(state), stop_after=stop_after)
+
+    return ctx, run
 
 
 def prices_of(result):
@@ -86,7 +93,7 @@ def test_search_ends_where_no_move_helps_and_resumes(small_search, tmp_path):
     assert final.count() == 7 and final.filter("rank = 1").first().candidate_id == 0
 
     # a candidate's checks can be worked out again from its trace row
-    row = S.search_trace(whole).orderBy("round", "candidate_id").first()
+    row = K.search_trace(ctx, whole).orderBy("round", "candidate_id").first()
     broken = [x for x in row.slacks if x.slack is not None and round(x.slack, 9) < 0]
     assert row.violation == pytest.approx(-sum(x.slack for x in broken))
     assert row.failed_checks == len({x.check.replace("_lower", "").replace("_upper", "") for x in broken})
@@ -95,7 +102,7 @@ def test_search_ends_where_no_move_helps_and_resumes(small_search, tmp_path):
 def test_shared_choice_sets_score_like_whole_lists(small_search, spark, inputs):
     ctx, _ = small_search
     moves = Q.candidate_moves(spark, data_dir("sf0.001")).filter("policy_id in (3, 4) and candidate_id < 20")
-    lists = moves.select(S.candidate_key().alias("scenario_id"), "policy_id", "product_id", "price")
+    lists = moves.select(F.concat_ws("-", "policy_id", "candidate_id").alias("scenario_id"), "policy_id", "product_id", "price")
     off = lists.filter("product_id = 2").select("scenario_id", F.lit(2).cast("long").alias("item_id"), F.lit(False).alias("availability"))
     found = []
     for evaluate in (M.evaluate, M.evaluate_variations):
@@ -111,7 +118,7 @@ def test_priority_plan_takes_the_best_tested_price_each_turn(spark, inputs):
     model = shared_model(inputs)
     ctx = S.make_context(model, inputs.pricing_policies.filter("policy_id in (1, 3)"), inputs.ladder_rules, waive_broken=True)
     order = spark.createDataFrame([(5, 1), (2, 2)], "product_id long, rank int")
-    plan = {(r.policy_id, r.turn): r for r in S.priority_price_plan(ctx, order).collect()}
+    plan = {(r.policy_id, r.turn): r for r in K.priority_price_plan(ctx, order).collect()}
     assert {(k, r.product_id) for k, r in plan.items()} == {((1, 1), 5), ((1, 2), 2), ((3, 1), 5), ((3, 2), 2)}
 
     base = {r.product_id: r.price for r in M.base_price_list(model).collect()}
@@ -127,3 +134,84 @@ def test_priority_plan_takes_the_best_tested_price_each_turn(spark, inputs):
             best = min(scores, key=lambda k: (round(scores[k], 2), k))
             assert (plan[policy, turn].price, plan[policy, turn].score) == (tries[best], pytest.approx(scores[best], rel=1e-10))
             prices[product] = tries[best]
+
+
+def as_table(spark, lab, lists):
+    rows = [(str(k), int(p), float(x)) for k, prices in enumerate(lists) for p, x in zip(lab.panel.products, prices, strict=True)]
+    return spark.createDataFrame(rows, "scenario_id string, product_id long, price double")
+
+
+@pytest.mark.parametrize("metric", ["revenue", "margin"])
+def test_lab_scores_like_tables(spark, inputs, metric):
+    ctx = S.make_context(shared_model(inputs), inputs.pricing_policies, inputs.ladder_rules)
+    lab = PriceLab(ctx, metric)
+    base = lab.panel.base
+    lists = np.vstack([base, base + 0.3, base + np.random.default_rng(1).normal(size=(4, len(base)))])
+    want = {(int(r.scenario_id), r.policy_id): r for r in S.candidate_scores(ctx, as_table(spark, lab, lists), None, metric).collect()}
+    for k, policy in enumerate(lab.policies):
+        got = lab.score(np.full(len(lists), k), lists)
+        for n in range(len(lists)):
+            w = want[n, policy]
+            assert got.score[n] == pytest.approx(w.score, rel=1e-10) and got.objective[n] == pytest.approx(w.objective, rel=1e-10)
+            assert got.violation[n] == pytest.approx(w.violation, abs=1e-8)
+            assert (got.feasible[n], got.failed_checks[n]) == (w.feasible, w.failed_checks)
+            slacks = sorted((c, x) for c, x in zip(lab.checks, got.slacks[n], strict=True) if not np.isnan(x))
+            assert [x for _, x in slacks] == pytest.approx([x.slack for x in w.slacks if x.slack is not None], abs=1e-8)
+
+
+def test_no_list_is_scored_twice(small_search, tmp_path):
+    ctx, run = small_search
+    asked = []
+    panel = PriceLab(ctx).panel
+    score = type(panel).totals
+    try:
+        type(panel).totals = lambda self, prices: asked.extend(p.tobytes() for p in prices) or score(self, prices)
+        run(tmp_path / "a", stop_after=2)
+        run(tmp_path / "a")
+    finally:
+        type(panel).totals = score
+    assert asked and len(asked) == len(set(asked))
+
+
+def test_gap_to_the_best_combination(spark, inputs):
+    ctx = S.make_context(shared_model(inputs), inputs.pricing_policies.filter("policy_id in (2, 3, 6)"), inputs.ladder_rules, waive_broken=True)
+    rows = {(r.policy_id, r.product_id): r for r in K.search_enumeration_gap(ctx, [2, 5]).collect()}
+    assert len(rows) == 6
+    lab = PriceLab(ctx)
+    lists = np.repeat(lab.panel.base[None], len(lab.panel.tested[1]) * len(lab.panel.tested[4]), axis=0)
+    lists[:, [1, 4]] = [(a, b) for a in lab.panel.tested[1] for b in lab.panel.tested[4]]
+    scores = S.candidate_scores(ctx, as_table(spark, lab, lists)).filter("feasible").groupBy("policy_id").agg(F.min("score").alias("best"))
+    best = {r.policy_id: r.best for r in scores.collect()}
+    at_base = {r.policy_id: r for r in S.candidate_scores(ctx, as_table(spark, lab, lab.panel.base[None])).collect()}
+    for (policy, _), r in rows.items():
+        assert r.best_score == (pytest.approx(best[policy], rel=1e-10) if policy in best else None)
+        assert (r.search_score is None) == (policy == 6)  # its step schedule is not defined
+        if r.search_score is not None and at_base[policy].feasible:
+            assert r.search_score <= at_base[policy].score + 0.01
+        if r.gap is not None:
+            assert r.gap == pytest.approx(r.search_score - r.best_score)
+
+
+def test_policies_run_after_those_they_depend_on():
+    assert K.run_order({1: [3], 2: [], 3: [99], 4: [1, 2]}) == [[2, 3], [1], [4]]
+    assert K.run_order({1: [2], 2: [1], 3: [], 4: [2]}) == [[3], [1], [2], [4]]
+
+
+def test_chained_searches_end_where_no_tested_price_helps(spark, inputs, tmp_path):
+    policies = inputs.pricing_policies.filter("policy_id in (3, 1)")
+    ctx = S.make_context(shared_model(inputs), policies, inputs.ladder_rules, waive_broken=True)
+    found = K.policy_chain_search(ctx, state_dir=str(tmp_path / "chain")).toPandas()
+    lab = PriceLab(ctx)
+    assert {(p, s) for p, s in zip(found.policy_id, found.source_policy.fillna(0), strict=True)} == {(3, 0), (1, 3)}
+    for k, policy in enumerate(lab.policies):
+        own = found[found.policy_id == policy].sort_values("product_id")
+        score = own.score.iloc[0]
+        assert score <= min(own.start_score.iloc[0], own.base_score.iloc[0])
+        again = S.candidate_scores(ctx, as_table(spark, lab, own.price.to_numpy()[None])).filter(F.col("policy_id") == policy).first()
+        assert again.score == pytest.approx(score, rel=1e-10)
+        moves = []
+        for p, tested in enumerate(lab.panel.tested):
+            for x in tested:
+                moves.append(own.price.to_numpy().copy())
+                moves[-1][p] = x
+        assert lab.score(np.full(len(moves), k), np.array(moves)).score.min() > score - 0.01
