@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menulogit.llm import (chat_trees, decontamination, license_texts, line_chunks, quality_rules, shard_table,
+from menulogit.llm import (chat_trees, decontamination, hard_negatives, license_texts, line_chunks, manifest, minhash_dedup, quality_rules, shard_table,
                            simhash_dedup, source_mixing, token_counts, toxicity)
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -90,3 +90,32 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.train(*toxicity.training_rows(docs, labels.where(~held_out)))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size of every document's set of shingles and the group of similar documents it belongs to."""
+    found = minhash_dedup.near_duplicates(table(spark, sf_dir, "documents"))
+    return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Proof of every document, and whether a copy with some texts in lower case still leads to the root."""
+    docs = table(spark, sf_dir, "documents")
+    fields = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = docs.select("doc_id", "lang", fields(F.col("text")).alias("digest"), F.when(changed, fields(lower)).alias("changed_digest"))
+    proofs = manifest.manifest(rows, "lang", "doc_id", ("changed_digest",))
+    folded = manifest.folded_root(F.coalesce("changed_digest", "digest"), F.col("steps"))
+    return proofs.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector counts as mislabelled, one label on."""
+    v = table(spark, sf_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).try_cast("int"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = v.select("vec_id", label.cast("int").alias("label"), F.when(finite, whole).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
