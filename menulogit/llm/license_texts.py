@@ -1,7 +1,7 @@
 """Recognise documents that are, as a whole, the text of a known licence.
 
-A text is reduced to a canonical form: lower case, without copyright lines, list numbers and
-lines that only name the licence, with one spelling for words that have several, and with
+A text is reduced to a canonical form: lower case, without copyright lines, list numbers and a
+title above the terms that only names a licence, with one spelling for words that have several, and with
 single blanks for punctuation and white space. The SHA-256 digest of that form is looked up among the digests of the known licences.
 
 The known digests are broadcast behind a check of their number. A null text has no digest and
@@ -12,6 +12,7 @@ nothing matches. Extra columns are not read.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,12 +72,27 @@ Permission is granted to anyone to use this software for any purpose, including
 }
 
 
+# A copyright line: the sign or a year follows the word, and no word on the line speaks of use or terms.
+NOTICE = (r"(?m)^[^\p{L}\n©]*(?:copyright[ \t]*(?:©|\(c\)|[<\[]?(?:\d{4}|yyyy|19yy|year))|©|\(c\))"
+          r"(?![^\n]*\b(?:licen[cs]\w*|permi\w+|grant\w*|revoke\w*|terms|use|uses|used|may|must|shall|only|not|without)\b)[^\n]*$")
+
+# Names that stand as a title above the terms of the licences known here.
+NAMES = (
+    "mit", "expat", "mit/expat", "isc", "bsd", "new bsd", "modified bsd", "revised bsd", "simplified bsd", "freebsd", "bsd 2-clause", "bsd 3-clause",
+    "2-clause bsd", "3-clause bsd", 'bsd 2-clause "simplified"', 'bsd 3-clause "new" or "revised"', "bsd zero clause", "zero-clause bsd",
+    "zero clause bsd", "0bsd", "zlib", "zlib/libpng", "apache", "gnu general public", "gnu lesser general public", "gnu library general public",
+    "gnu free documentation", "mozilla public", "artistic",
+)
+TITLE = (r"(?m)\A[^\p{L}\d]*(?:the )?(?:" + "|".join(re.escape(n) for n in NAMES) + r") licen[cs]e"
+         r"(?: \((?:the )?[\p{L}\d-]{1,12}(?: licen[cs]e)?\))?[^\p{L}\d\n]*$")
+
+
 def canonical(text: Column) -> Column:
     """The form in which two copies of one licence are equal."""
     out = F.lower(text)
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\n©]*(?:copyright|©|\(c\))[^\n]*(?:\d{4}|yyyy|©|\(c\))[^\n]*$", " ")
+    out = F.regexp_replace(out, NOTICE, " ")
     out = F.regexp_replace(out, r"(?m)^[^\p{L}\n]*(?:all rights reserved|end of terms and conditions)[^\p{L}\n]*$", " ")
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\n]*(?:the )?[\p{L}\d./ -]{0,40}\blicen[cs]e(?: \([^\n)]*\))?[^\p{L}\n]*$", " ")
+    out = F.regexp_replace(out, TITLE, " ")
     out = F.regexp_replace(out, r"(?m)^[ \t]*\(?(?:\d{1,2}(?:\.\d{1,2})*|[a-z])[.)][ \t]+", " ")
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, kept in SPELLINGS.items():

@@ -203,10 +203,15 @@ def test_known_licenses(spark, docs):
     mit = license_texts.LICENSES["MIT"]
     texts = ["MIT License\n\nCopyright (c) 2020 A. Person\n\n" + mit, mit.upper().replace("SUBLICENSE", "sub-licence").replace(",", " ;"),
              mit + " And one more condition.", mit.replace("free of charge", "for a fee")]
+    # made-up conditions around the terms: such a text is another licence
+    texts += [mit + "\n\n" + line for line in (
+        "Commercial use needs a paid license", "Not valid without a separate license.", "Copyright owners may revoke this grant after 2025",
+        "Copyright (c) 2020 A. Person, not for commercial use", "MIT License")]
+    texts += ["Non-commercial license\n\n" + mit, "The MIT License (MIT)\n" + mit, "Copyright 2021 B. Person\n\n(The MIT License)\n\n" + mit]
     more = spark.createDataFrame([(100 + k, t, None, None, None) for k, t in enumerate(texts)], SCHEMA)
     known = license_texts.known_licenses(spark)
     got = {r["doc_id"]: r["license_id"] for r in license_texts.license_of(docs.union(more), known).collect()}
-    assert {k: v for k, v in got.items() if v} == {100: "MIT", 101: "MIT"}
+    assert {k: v for k, v in got.items() if v} == {100: "MIT", 101: "MIT", 110: "MIT", 111: "MIT"}
 
 
 def test_long_licenses_and_their_variants(spark):
@@ -250,7 +255,9 @@ def test_short_passages_are_cut_in_any_surroundings(spark, n):
         assert (out[k]["text"], out[k]["n_removed"], out[k]["n_lines"]) == ("\n".join([*a, *z]), n, len(a) + n + len(z))
 
 
-def test_short_lines_are_cut_only_in_a_row(spark):
-    texts = ["one two\n\nthree\n}\n}", "one two\nfour\n}\n}", "five\none two\n\nthree\nsix"]
+def test_short_runs_of_lines_stay(spark):
+    """Made-up files and answers: few words repeat by nature; with ten or more in a row they are a passage."""
+    texts = ["import os\nimport sys\nx = 1", "import os\nimport sys\ny = 2", "Yes.\nNo.\nA", "B\nYes.\nNo.",
+             "one two three\n\nfour five six\n}\nseven eight nine ten\nC", "D\none two three\n\nfour five six\n}\nseven eight nine ten\nE"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert [r["text"] for r in line_chunks.without_repeats(docs).orderBy("doc_id").collect()] == [*texts[:2], "five\nsix"]
+    assert [r["text"] for r in line_chunks.without_repeats(docs).orderBy("doc_id").collect()] == [*texts[:5], "D\nE"]
