@@ -40,9 +40,10 @@ SIMILARITY = 0.85
 BANDS, ROWS = 26, 5
 SIGNATURE = BANDS * ROWS
 BATCHES = (32, 64, 96, SIGNATURE)
-MISS = 1e-6
+MISS = 1e-4
 QUERIES, OTHERS = 1024, 2048  # documents of a block that are compared with each other
 CHUNK = 2048
+MOST_BROADCAST = 2_000_000  # rows of two numbers that go to all tasks; more are joined by a shuffle
 
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 63, SIGNATURE, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -73,6 +74,11 @@ def needed_agreement(similarity: float = SIMILARITY, miss: float = MISS) -> list
     return [next(m for m in range(n + 1) if chance(m, n) >= miss) for n in BATCHES]
 
 
+def few(df: DataFrame) -> DataFrame:
+    """df, to be broadcast if it is small. df is stored, so counting is cheap."""
+    return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
+
+
 def likely_pairs(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
     """Positions of the pairs (row k of a, row k of b) of signatures that no batch rules out."""
     left, equal, start = np.arange(len(a)), np.zeros(len(a), int), 0
@@ -127,7 +133,8 @@ def full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
                                    pa.array(sets, pa.binary())], ["d1", "d2", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    wanted = texts.join(nodes.select("first_id").distinct(), texts["doc_id"].eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    ids = few(cut_lineage(nodes.select("first_id").distinct()))
+    wanted = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("first_id")), "left_semi").select("text")
     found = wanted.mapInArrow(run, "d1 long, d2 long, hashes binary")
     return found.join(nodes, ["d1", "d2"]).select("node", "hashes").dropDuplicates(["node"])
 
@@ -157,20 +164,22 @@ def likely(pairs: DataFrame, nodes: DataFrame, needed: list[int]) -> DataFrame:
             if batch.num_rows:
                 yield batch.select(["a", "b"]).take(pa.array(likely_pairs(_signatures(batch["x"]), _signatures(batch["y"]), needed)))
 
-    x, y = (nodes.select(F.col("node").alias(end), F.col("signature").alias(name)) for end, name in (("a", "x"), ("b", "y")))
-    return cut_lineage(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+    pairs = cut_lineage(pairs)
+    x, y = (nodes.select(F.col("node").alias(end), F.col("signature").alias(name)).join(few(pairs), end) for end, name in (("a", "x"), ("b", "y")))
+    return cut_lineage(x.join(y, ["a", "b"]).select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
-def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame, needed: list[int]) -> DataFrame:
+def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: float, needed: list[int]) -> DataFrame:
     """Likely pairs (a, b) of nodes that share a bucket but no group (node, root) yet."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for asks, others in zip(batch["asks"].to_pylist(), batch["others"].to_pylist(), strict=True):
-                q, o = ({k: np.array([r[k] for r in side], np.int64) for k in ("node", "root")} for side in (asks, others))
+                q, o = ({k: np.array([r[k] for r in side], np.int64) for k in ("node", "root", "n")} for side in (asks, others))
                 qs, os = (np.frombuffer(b"".join(r["signature"] for r in side), "<u2").reshape(-1, SIGNATURE) for side in (asks, others))
                 for k in range(len(asks)):  # one document against all others of the block
-                    apart = np.flatnonzero(o["root"] != q["root"][k])
+                    near = np.minimum(o["n"], q["n"][k]) >= similarity * np.maximum(o["n"], q["n"][k]) - 1e-6  # else too few can be shared
+                    apart = np.flatnonzero((o["root"] != q["root"][k]) & near)
                     hit = apart[likely_pairs(np.broadcast_to(qs[k], (len(apart), SIGNATURE)), os[apart], needed)]
                     a.append(np.minimum(o["node"][hit], q["node"][k]))
                     b.append(np.maximum(o["node"][hit], q["node"][k]))
@@ -180,18 +189,17 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     placed = cut_lineage(placed.join(mixed, "bucket"))
     largest = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top"))
+        F.sum("n").alias("total"), F.max(F.struct("n", "root")).alias("top"))
     parts = lambda n, size: F.ceil(n / F.lit(size)).cast("int")
-    sized = largest.select("bucket", F.col("top.root").alias("main"), parts(F.col("n") - F.col("top.n"), QUERIES).alias("q"),
-                           parts(F.col("n"), OTHERS).alias("o"))
-    rows = placed.join(sized, "bucket").join(nodes.select("node", "signature"), "node")
+    member = "struct<node:bigint,root:bigint,n:bigint,signature:binary>"
+    sized = largest.select("bucket", F.col("top.root").alias("main"), parts(F.col("total") - F.col("top.n"), QUERIES).alias("q"),
+                           parts(F.col("total"), OTHERS).alias("o"))
+    rows = placed.join(sized, "bucket").join(nodes.select("node", "n", "signature"), "node")
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     all_parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    one = F.struct("node", "root", "signature")
-    asks = rows.where("root <> main").select("bucket", part("q").alias("qk"), all_parts("o").alias("ok"), one.alias("ask"), F.lit(None).cast(
-        "struct<node:bigint,root:bigint,signature:binary>").alias("other"))
-    others = rows.select("bucket", all_parts("q").alias("qk"), part("o").alias("ok"), F.lit(None).cast(
-        "struct<node:bigint,root:bigint,signature:binary>").alias("ask"), one.alias("other"))
+    one = F.struct("node", "root", "n", "signature")
+    asks = rows.where("root <> main").select("bucket", part("q").alias("qk"), all_parts("o").alias("ok"), one.alias("ask"), F.lit(None).cast(member).alias("other"))
+    others = rows.select("bucket", all_parts("q").alias("qk"), part("o").alias("ok"), F.lit(None).cast(member).alias("ask"), one.alias("other"))
     blocks = asks.unionByName(others).groupBy("bucket", "qk", "ok").agg(F.collect_list("ask").alias("asks"), F.collect_list("other").alias("others"))
     return blocks.select("asks", "others").mapInArrow(run, "a long, b long").distinct()
 
@@ -206,7 +214,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     needed = needed_agreement(similarity)
     marked = cut_lineage(marked_documents(docs, shingle))
     nodes = cut_lineage(
-        marked.where("d1 is not null").groupBy("d1", "d2").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
+        marked.where("d1 is not null").groupBy("d1", "d2").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
+                                                               F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()))
     band = [F.xxhash64(F.lit(k), F.substring("signature", 1 + 2 * ROWS * k, 2 * ROWS)) for k in range(BANDS)]
     every = nodes.select("node", F.explode(F.array(*band)).alias("bucket"))
@@ -215,7 +224,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
 
     links = verified(likely(neighbours(postings), nodes, needed), docs, nodes, similarity, shingle)
     groups = cut_lineage(connected_components(links))
-    rest = cut_lineage(pairs_across_groups(postings, groups, nodes, needed))
+    rest = cut_lineage(pairs_across_groups(postings, groups, nodes, similarity, needed))
     more = verified(rest, docs, nodes, similarity, shingle)
     groups = cut_lineage(connected_components(links.union(more))) if not more.isEmpty() else groups
 
