@@ -11,7 +11,8 @@ pair is dropped. What survives is compared on the full sets.
 Equal sets are merged first. Then each document is compared with one neighbour in its buckets, which
 joins most groups, however large. Only buckets that still hold several groups go on: there every
 document outside the largest group is compared with all others of other groups, in blocks of bounded size.
-So no link between different groups is left out, and a large group costs no pair of its members.
+Its most similar partner is verified first, again and again until this joins no more groups, and
+only then all partners that are left. So no link between different groups is left out, and a large group costs no pair of its members.
 
 A similar pair shares no bucket with a chance of 4 in 10 million at a similarity of 0.85.
 
@@ -169,8 +170,10 @@ def likely(pairs: DataFrame, nodes: DataFrame, needed: list[int]) -> DataFrame:
     return cut_lineage(x.join(y, ["a", "b"]).select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
-def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: float, needed: list[int]) -> DataFrame:
-    """Likely pairs (a, b) of nodes that share a bucket but no group (node, root) yet."""
+def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: float, needed: list[int],
+                        best_only: bool) -> DataFrame:
+    """Likely pairs (a, b) of nodes that share a bucket but no group (node, root) yet; with best_only, for each node outside
+    its bucket's largest group the one whose signature agrees most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -181,6 +184,8 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
                     near = np.minimum(o["n"], q["n"][k]) >= similarity * np.maximum(o["n"], q["n"][k]) - 1e-6  # else too few can be shared
                     apart = np.flatnonzero((o["root"] != q["root"][k]) & near)
                     hit = apart[likely_pairs(np.broadcast_to(qs[k], (len(apart), SIGNATURE)), os[apart], needed)]
+                    if best_only and len(hit):
+                        hit = hit[[(os[hit] == qs[k]).sum(axis=1).argmax()]]
                     a.append(np.minimum(o["node"][hit], q["node"][k]))
                     b.append(np.maximum(o["node"][hit], q["node"][k]))
             yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
@@ -224,9 +229,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
 
     links = verified(likely(neighbours(postings), nodes, needed), docs, nodes, similarity, shingle)
     groups = cut_lineage(connected_components(links))
-    rest = cut_lineage(pairs_across_groups(postings, groups, nodes, similarity, needed))
-    more = verified(rest, docs, nodes, similarity, shingle)
-    groups = cut_lineage(connected_components(links.union(more))) if not more.isEmpty() else groups
+    best_only = True
+    while True:
+        new = verified(cut_lineage(pairs_across_groups(postings, groups, nodes, similarity, needed, best_only)), docs, nodes, similarity, shingle)
+        found = not new.isEmpty()
+        if found:
+            links = cut_lineage(links.union(new))
+            groups = cut_lineage(connected_components(links))
+        if not best_only:
+            break
+        best_only = found
 
     named = nodes.join(groups, "node", "left").select("d1", "d2", "first_id", F.coalesce("root", "node").alias("root"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
