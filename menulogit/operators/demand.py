@@ -239,9 +239,8 @@ def traffic_elasticity(model: ChoiceModel, prices: DataFrame, base_prices: DataF
         ((F.lit(fixed) + F.sum(F.col("w") * F.col("x"))) / F.lit(float(max(n_items, 1)))).alias("traffic"))
 
 
-def elasticity_scenario_summary(model: ChoiceModel, prices: DataFrame, base_prices: DataFrame,
-                                availability: DataFrame | None = None) -> DataFrame:
-    """Units, money and traffic per scenario and product in elasticity mode.
+def elasticity_items(model: ChoiceModel, prices: DataFrame, base_prices: DataFrame, availability: DataFrame | None = None) -> DataFrame:
+    """(scenario_id, item_id, product_id, price, fp_cost, units, ...) of every priced item in elasticity mode.
 
     A respondent's visits follow the price index of their base basket. An item's units are
     these visits times its share of the respondent's base-price share total, times basket
@@ -269,11 +268,17 @@ def elasticity_scenario_summary(model: ChoiceModel, prices: DataFrame, base_pric
     )
     weight = model.items.select("item_id", "weight_item")
     units = F.coalesce(F.col("credit"), F.lit(0.0)) * F.col("calib") * F.col("mul") * F.col("weight_item")
-    items = (
+    return (
         per_item.join(F.broadcast(model.variants), "item_id").join(F.broadcast(model.calib.select("item_id", "calib")), "item_id")
         .join(F.broadcast(weight), "item_id").join(F.broadcast(menu), "item_id").join(item_prices, ["scenario_id", "item_id"], "left")
         .withColumn("units", units)
     )
+
+
+def elasticity_scenario_summary(model: ChoiceModel, prices: DataFrame, base_prices: DataFrame,
+                                availability: DataFrame | None = None) -> DataFrame:
+    """Units, money and traffic per scenario and product in elasticity mode."""
+    items = elasticity_items(model, prices, base_prices, availability)
     first = model.menu.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0)).groupBy(F.col("item_id_old").alias("product_id")).agg(
         F.min_by("item_name", "item_id").alias("item_name"), F.min_by("category", "item_id").alias("category"))
     margin = F.sum(F.col("units") * (F.col("price") - F.col("fp_cost"))) / 1000

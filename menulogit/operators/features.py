@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulogit.functions.columns import bounded_values, explode_values
-from menulogit.operators.prepare import PRICE_COLUMNS, UNUSED_LEVEL
+from menulogit.operators.prepare import price_columns, used_price
 
 # Codes of the term keys the scorer joins on.
 KIND_BASE, KIND_PARTWORTH, KIND_CROSS = 0, 1, 2
-MAX_LEVELS = 7
 
 
 def product_prices(prices: DataFrame) -> DataFrame:
@@ -104,14 +103,14 @@ def log_price_interpolation(item_prices: DataFrame, grid: DataFrame) -> DataFram
 
 def item_levels(menu_items: DataFrame) -> DataFrame:
     """Count of kept levels and highest tested price of every menu item."""
-    kept = [F.when(F.col(c).isNotNull() & (F.col(c) != UNUSED_LEVEL), F.col(c)) for c in PRICE_COLUMNS]
-    n = sum((k.isNotNull()).cast("int") for k in kept)
-    return menu_items.select("item_id", n.alias("n"), F.greatest(*kept).alias("p_n"))
+    kept = F.filter(F.array(*[used_price(c) for c in price_columns(menu_items).values()]), lambda p: p.isNotNull())
+    return menu_items.select("item_id", F.size(kept).alias("n"), F.array_max(kept).alias("p_n"))
 
 
 def item_availability(availability: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Items sold out in a scenario: the part-worth level they are forced to (the first
     unused level) and the price cross effects see (the highest tested price)."""
+    most = len(price_columns(menu_items))
     out = (
         availability.groupBy("scenario_id", "item_id")
         .agg(F.bool_or(F.col("availability") == F.lit(False)).alias("any_off"))
@@ -120,9 +119,9 @@ def item_availability(availability: DataFrame, menu_items: DataFrame) -> DataFra
     )
     return out.select(
         "scenario_id", "item_id",
-        F.when(F.col("n") < MAX_LEVELS, F.col("n") + 1).cast("int").alias("forced_level"),
+        F.when(F.col("n") < most, F.col("n") + 1).cast("int").alias("forced_level"),
         F.col("p_n").alias("cross_price"),
-        F.coalesce(F.col("n") >= MAX_LEVELS, F.lit(True)).alias("no_unused_level"),
+        F.coalesce(F.col("n") >= most, F.lit(True)).alias("no_unused_level"),
     )
 
 

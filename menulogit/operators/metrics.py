@@ -93,6 +93,15 @@ def scenario_summary(model: ChoiceModel, ev: Evaluation) -> DataFrame:
     )
 
 
+def summary_with_levels(model: ChoiceModel, prices: DataFrame) -> DataFrame:
+    """scenario_summary with all items available, and n_levels, the number of tested prices of each product's first variant."""
+    first = model.variants.filter("mul = 1").select("item_id", "product_id")
+    levels = first.join(model.grid.groupBy("item_id").agg(F.count("*").cast("int").alias("n_levels")), "item_id", "left")
+    return scenario_summary(model, evaluate(model, prices)).join(
+        F.broadcast(levels.select("product_id", F.coalesce("n_levels", F.lit(0)).alias("n_levels"))), "product_id").select(
+        "scenario_id", "product_id", "n_levels", "price", "revenue_k", "margin_k", "units", "traffic")
+
+
 def scenario_totals(summary: DataFrame) -> DataFrame:
     return summary.groupBy("scenario_id").agg(
         F.sum("revenue_k").alias("revenue_k"), F.sum("margin_k").alias("margin_k"),

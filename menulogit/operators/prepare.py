@@ -7,15 +7,29 @@ respondent- and coefficient-sized results are never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulogit.functions.columns import bounded_values, explode_values
 from menulogit.settings import DEFAULT_CALIB_GC, NONE_ITEM_ID
 
-PRICE_COLUMNS = [f"p_{k}" for k in range(1, 8)]
 UNUSED_LEVEL = 999.0
 
+
+def price_columns(menu_items: DataFrame) -> dict[int, str]:
+    """Columns of tested prices by level: p_1, p_2 and so on, however many the menu has."""
+    found = {int(c[2:]): c for c in menu_items.columns if re.fullmatch(r"p_[0-9]+", c)}
+    return dict(sorted(found.items()))
+
+
+def used_price(column: str) -> Column:
+    """A tested price, null where the level is not used."""
+    c = F.col(column)
+    return F.when((c != UNUSED_LEVEL) & ~F.isnan(c), c)
+
+
 CLEAN_COEFFICIENT_COLUMNS = [
     "resp_id", "item_id", "model_category", "term_kind", "level", "estimate_value",
     "cross_effect_item_id", "pw_item_id", "wt", "model_calib_factor",
@@ -63,13 +77,13 @@ def market_calibration(menu_items: DataFrame, sum_resp_wt: float,
 def price_grid(menu_items: DataFrame) -> DataFrame:
     """One row per kept tested price level with the neighbouring levels and gaps."""
     levels = F.array(*[
-        F.struct(F.lit(k).alias("level"), F.col(f"p_{k}").alias("price")) for k in range(1, 8)
+        F.struct(F.lit(k).alias("level"), used_price(c).alias("price")) for k, c in price_columns(menu_items).items()
     ])
     long = (
         menu_items.filter(F.col("item_id") != 0)
         .select("item_id", F.explode(levels).alias("lv"))
         .select("item_id", F.col("lv.level").cast("int").alias("level"), F.col("lv.price").alias("price"))
-        .filter(F.col("price").isNotNull() & (F.col("price") != UNUSED_LEVEL) & ~F.isnan("price"))
+        .filter(F.col("price").isNotNull())
     )
     w = Window.partitionBy("item_id").orderBy("level")
     return (
@@ -150,7 +164,7 @@ def segment_filter(respondents: DataFrame, coefficients: DataFrame, segment: str
 
 # ---------------------------------------------------------------- coefficients
 
-PARTWORTH_LABELS = [f"partworth-{k}" for k in range(2, 11)]
+PARTWORTH_LABEL = r"^partworth-([2-9]|[1-9][0-9]{1,3})$"
 
 
 def labelled_coefficients(coefficients: DataFrame) -> DataFrame:
@@ -169,7 +183,7 @@ def labelled_coefficients(coefficients: DataFrame) -> DataFrame:
         F.coalesce("wt", F.lit(1.0)).alias("wt"),
         "model_calib_factor", lab.alias("label"))
     label = F.col("label")
-    is_pw = label.isin(PARTWORTH_LABELS)
+    is_pw = label.rlike(PARTWORTH_LABEL)
     kind = (
         F.when(label == "asc", F.lit("asc"))
         .when(is_pw, F.lit("partworth"))
@@ -177,7 +191,7 @@ def labelled_coefficients(coefficients: DataFrame) -> DataFrame:
         .when(label == "av", F.lit("av"))
         .when(label == "pos", F.lit("pos"))
     )
-    level = F.when(is_pw, F.substring(label, 11, 2).cast("int"))
+    level = F.when(is_pw, F.regexp_extract(label, PARTWORTH_LABEL, 1).try_cast("int"))
     return c.select("resp_id", "item_id", "model_category", kind.alias("term_kind"), level.alias("level"),
                     "estimate_value", "cross_effect_item_id", "pw_item_id", "wt", "model_calib_factor", "label")
 
@@ -248,13 +262,6 @@ def none_option_terms(coefficients: DataFrame, clean: DataFrame | None = None,
     return supplied.select(*CLEAN_COEFFICIENT_COLUMNS).unionByName(zero, allowMissingColumns=True)
 
 
-def model_terms(coefficients: DataFrame) -> DataFrame:
-    """All scored terms: clean item terms plus the none option's terms."""
-    clean = clean_coefficients(coefficients)
-    items = clean.filter(F.col("item_id") != NONE_ITEM_ID)
-    return items.unionByName(none_option_terms(coefficients, clean))
-
-
 # ---------------------------------------------------------------- traffic overrides
 
 def clean_traffic_overrides(overrides: DataFrame) -> DataFrame:
@@ -322,14 +329,3 @@ def cross_effect_pairs(coefficients: DataFrame, menu_items: DataFrame, max_id: i
         .join(F.broadcast(cross_names), "cross_item_id")
         .select("item_id", "item_name", "cross_item_id", "cross_item_name")
     )
-
-
-def n_levels(menu_items: DataFrame) -> F.Column:
-    """Count of kept tested levels among p_1..p_7 of a menu row."""
-    return sum((F.col(c).isNotNull() & (F.col(c) != UNUSED_LEVEL)).cast("int") for c in PRICE_COLUMNS)
-
-
-def highest_level_price(menu_items: DataFrame) -> F.Column:
-    kept = [F.when(F.col(c) != UNUSED_LEVEL, F.col(c)) for c in PRICE_COLUMNS]
-    return F.greatest(*kept)
-

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from menulogit.functions.columns import bounded_values, explode_values, round2_even, round9, search_rounding
 from menulogit.operators.features import product_prices, scenario_ids
+from menulogit.operators.prepare import price_columns, used_price
 from menulogit.settings import LADDER_MIN_UNIT
 
 _TERM = r"\d+([*/]\d+)?"
@@ -21,10 +22,10 @@ RULE_PATTERN = rf"^{_SIDE}(<=|>=|<|>){_SIDE}$"
 
 def _products(menu_items: DataFrame) -> DataFrame:
     """Products with base price and tested range of their first variant."""
-    levels = [F.when(F.col(f"p_{k}") != 999, F.col(f"p_{k}")) for k in range(1, 8)]
+    levels = F.array(*[used_price(c) for c in price_columns(menu_items).values()])
     v = menu_items.filter(F.col("item_id_old").isNotNull() & (F.col("item_id") != 0)).select(
         F.col("item_id_old").alias("product_id"), "item_id", "price_base",
-        F.least(*levels).alias("p_1"), F.greatest(*levels).alias("p_n"))
+        F.array_min(levels).alias("p_1"), F.array_max(levels).alias("p_n"))
     return v.groupBy("product_id").agg(
         F.min_by("price_base", "item_id").alias("base"),
         F.min_by("p_1", "item_id").alias("p_1"),

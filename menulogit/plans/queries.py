@@ -21,6 +21,7 @@ from menulogit.operators import margins as MG
 from menulogit.operators import metrics as M
 from menulogit.operators import prepare as P
 from menulogit.operators import proposals as PR
+from menulogit.operators import repair as RE
 from menulogit.operators import reports as RP
 from menulogit.operators import rules as R
 from menulogit.operators import search as S
@@ -326,6 +327,19 @@ def price_rounding(spark: SparkSession, root: str) -> DataFrame:
     return R.price_rounding(Inputs(spark, root).price_scenarios)
 
 
+def attainable_price_ranges(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return RE.attainable_ranges(inputs.pricing_policies, inputs.menu_items, inputs.ladder_rules)
+
+
+def price_list_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest allowed list of every price list and policy; what had to be waived is stored as a report."""
+    inputs = Inputs(spark, root)
+    book = RE.rulebook(inputs.pricing_policies, inputs.menu_items, inputs.ladder_rules, inputs.price_groups)
+    RE.repair_report(spark, book).write.parquet(scratch_dir(spark, "waived-rules"))
+    return RE.price_list_repair(inputs.price_scenarios, book)
+
+
 def _context(spark: SparkSession, root: str) -> tuple[Inputs, S.Context]:
     inputs, model = _setup(spark, root)
     return inputs, S.make_context(model, inputs.pricing_policies, inputs.ladder_rules)
@@ -488,6 +502,11 @@ def incremental_candidate_scores(spark: SparkSession, root: str) -> DataFrame:
     return PR.incremental_candidate_scores(ctx, inputs.price_proposals)
 
 
+def elasticity_proposal_scores(spark: SparkSession, root: str) -> DataFrame:
+    inputs, ctx = _waived_context(spark, root)
+    return PR.elasticity_proposal_scores(ctx, inputs.price_proposals)
+
+
 def calibration_refresh(spark: SparkSession, root: str) -> DataFrame:
     return PR.calibration_refresh(_setup(spark, root)[1])
 

@@ -8,6 +8,7 @@ CSV with a header is accepted for the same schemas, lists written as [1, 2].
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,12 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema. A menu may have any number of price columns p_1, p_2, ..."""
     schema = SCHEMAS[name]
+    if name == "menu_items":
+        header = spark.read.option("header", "true").format(fmt).load(table_path(root, name, fmt)).columns
+        more = [c for c in header if re.fullmatch(r"p_[0-9]+", c) and c not in schema.fieldNames()]
+        schema = T.StructType([*schema, *[T.StructField(c, _D, True) for c in more]])
     reader = spark.read.schema(schema)
     if fmt == "csv":
         lists = {f.name: f.dataType for f in schema if isinstance(f.dataType, T.ArrayType)}

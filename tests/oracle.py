@@ -8,6 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
+from menulogit.sources.tables import SCHEMAS
+
 TABLES = [
     "menu_items", "respondents", "coefficients", "traffic_overrides", "price_scenarios",
     "scenario_availability", "pricing_policies", "ladder_rules", "price_groups", "product_metrics",
@@ -62,3 +64,9 @@ def assert_same(spark_df, expected: pd.DataFrame, keys=None, rel=1e-6, abs_=1e-6
                     assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (c, a, b)
             else:
                 assert x == y or (x in (0, False) and y in (0, False)) or (x in (1, True) and y in (1, True)), (c, a, b)
+
+
+def table(spark, name, rows):
+    """An input table of rows given as dictionaries; columns left out are null."""
+    names = SCHEMAS[name].fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS[name])

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from menulogit.operators import demand as D
 from menulogit.operators import features as FT
 from menulogit.operators import metrics as M
 from menulogit.operators import prepare as P
@@ -133,3 +134,26 @@ def test_rollout_publishes_the_best_feasible_proposal(spark, inputs, model, tmp_
     failed = spark.read.parquet(f"{out}/failed_checks").select("proposal_id", "policy_id").distinct().count()
     assert failed + S.candidate_scores(ctx, PR.proposed_lists(inputs.price_proposals, model)).filter("feasible").count() == \
         inputs.price_proposals.select("proposal_id").distinct().count() * ctx.policies.count()
+
+
+def test_elasticity_mode_measures_against_base(spark):
+    """A proposal that changes nothing stands exactly at every limit; one that raises a price moves as the summary says."""
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    model = shared_model(inputs)
+    ctx = S.make_context(model, inputs.pricing_policies.filter("policy_id in (3, 8)"), inputs.ladder_rules, waive_broken=True)
+    base = {r.product_id: r.price for r in M.base_price_list(model).collect()}
+    proposals = spark.createDataFrame([("same", 2, None), ("up", 2, base[2] * 1.05)], "proposal_id string, product_id long, price double")
+    rows = {(r.proposal_id, r.policy_id): r for r in PR.elasticity_proposal_scores(ctx, proposals).collect()}
+    same, off = rows["same", 3], rows["same", 8]
+    assert (same.wap_slack, same.traffic_slack, same.units_slack) == (pytest.approx(0.08), pytest.approx(0.02), pytest.approx(0.05))
+    assert (off.wap_slack, off.traffic_slack, off.units_slack) == (None, None, None)
+
+    lists = [(s, p, x * (1.05 if (s, p) == ("up", 2) else 1)) for s in ("same", "up") for p, x in base.items()]
+    summary = D.elasticity_scenario_summary(model, spark.createDataFrame(lists, "scenario_id string, product_id long, price double"), M.base_price_list(model))
+    totals = {r.scenario_id: r for r in summary.groupBy("scenario_id").agg(
+        F.sum("revenue_k").alias("revenue"), F.sum("units").alias("units"), F.max("traffic").alias("traffic")).collect()}
+    up, before, after = rows["up", 3], totals["same"], totals["up"]
+    assert up.objective == pytest.approx(-1000 * after.revenue)
+    assert up.traffic_slack == pytest.approx(after.traffic / before.traffic - 1 + 0.02)
+    assert up.units_slack == pytest.approx(after.units / before.units - 1 + 0.05)
+    assert up.score == pytest.approx(up.objective if up.feasible else up.objective + 10_000 * before.revenue)

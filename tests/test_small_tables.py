@@ -13,13 +13,7 @@ from menulogit.operators import reports as RP
 from menulogit.operators.model import shared_model
 from menulogit.plans import jobs as J
 from menulogit.sources.tables import SCHEMAS, Inputs, read_table
-from oracle import data_dir
-
-
-def table(spark, name, rows):
-    """Rows given as dictionaries; columns left out are null."""
-    names = SCHEMAS[name].fieldNames()
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS[name])
+from oracle import data_dir, table
 
 
 @pytest.fixture(scope="module")
