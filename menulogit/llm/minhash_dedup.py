@@ -120,7 +120,7 @@ def neighbours(postings: DataFrame) -> DataFrame:
             same = bucket[1:] == bucket[:-1]
             yield pa.record_batch([pa.array(node[:-1][same]), pa.array(node[1:][same])], ["a", "b"])
 
-    ordered = postings.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
+    ordered = postings.select("bucket", "node").repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
     return ordered.mapInArrow(run, "a long, b long").where("a < b").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
 
@@ -177,20 +177,22 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for asks, others in zip(batch["asks"].to_pylist(), batch["others"].to_pylist(), strict=True):
+            for band, asks, others in zip(*(batch[c].to_pylist() for c in ("band", "asks", "others")), strict=True):
                 q, o = ({k: np.array([r[k] for r in side], np.int64) for k in ("node", "root", "n")} for side in (asks, others))
                 qs, os = (np.frombuffer(b"".join(r["signature"] for r in side), "<u2").reshape(-1, SIGNATURE) for side in (asks, others))
                 for k in range(len(asks)):  # one document against all others of the block
                     near = np.minimum(o["n"], q["n"][k]) >= similarity * np.maximum(o["n"], q["n"][k]) - 1e-6  # else too few can be shared
                     apart = np.flatnonzero((o["root"] != q["root"][k]) & near)
                     hit = apart[likely_pairs(np.broadcast_to(qs[k], (len(apart), SIGNATURE)), os[apart], needed)]
+                    shared = (os[hit] == qs[k]).reshape(-1, BANDS, ROWS).all(axis=2)
+                    hit = hit[shared.argmax(axis=1) == band]  # a pair counts in the first bucket that it shares
                     if best_only and len(hit):
                         hit = hit[[(os[hit] == qs[k]).sum(axis=1).argmax()]]
                     a.append(np.minimum(o["node"][hit], q["node"][k]))
                     b.append(np.maximum(o["node"][hit], q["node"][k]))
             yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    placed = postings.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    placed = postings.join(groups, "node", "left").select("band", "bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     placed = cut_lineage(placed.join(mixed, "bucket"))
     largest = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
@@ -203,10 +205,10 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     all_parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = F.struct("node", "root", "n", "signature")
-    asks = rows.where("root <> main").select("bucket", part("q").alias("qk"), all_parts("o").alias("ok"), one.alias("ask"), F.lit(None).cast(member).alias("other"))
-    others = rows.select("bucket", all_parts("q").alias("qk"), part("o").alias("ok"), F.lit(None).cast(member).alias("ask"), one.alias("other"))
-    blocks = asks.unionByName(others).groupBy("bucket", "qk", "ok").agg(F.collect_list("ask").alias("asks"), F.collect_list("other").alias("others"))
-    return blocks.select("asks", "others").mapInArrow(run, "a long, b long").distinct()
+    asks = rows.where("root <> main").select("band", "bucket", part("q").alias("qk"), all_parts("o").alias("ok"), one.alias("ask"), F.lit(None).cast(member).alias("other"))
+    others = rows.select("band", "bucket", all_parts("q").alias("qk"), part("o").alias("ok"), F.lit(None).cast(member).alias("ask"), one.alias("other"))
+    blocks = asks.unionByName(others).groupBy("band", "bucket", "qk", "ok").agg(F.collect_list("ask").alias("asks"), F.collect_list("other").alias("others"))
+    return blocks.select("band", "asks", "others").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -223,9 +225,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
                                                                F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()))
     band = [F.xxhash64(F.lit(k), F.substring("signature", 1 + 2 * ROWS * k, 2 * ROWS)) for k in range(BANDS)]
-    every = nodes.select("node", F.explode(F.array(*band)).alias("bucket"))
+    every = nodes.select("node", F.posexplode(F.array(*band)).alias("band", "bucket"))
     shared = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    postings = cut_lineage(every.join(shared, "bucket").select("bucket", "node"))
+    postings = cut_lineage(every.join(shared, "bucket").select("band", "bucket", "node"))
 
     links = verified(likely(neighbours(postings), nodes, needed), docs, nodes, similarity, shingle)
     groups = cut_lineage(connected_components(links))
