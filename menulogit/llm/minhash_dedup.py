@@ -45,6 +45,7 @@ MISS = 1e-4
 QUERIES, OTHERS = 1024, 2048  # documents of a block that are compared with each other
 CHUNK = 2048
 MOST_BROADCAST = 2_000_000  # rows of two numbers that go to all tasks; more are joined by a shuffle
+MOST_SET_BYTES = 32 << 20  # likewise for full sets
 
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 63, SIGNATURE, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -154,6 +155,8 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: fl
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = cut_lineage(full_sets(docs, nodes.join(ends, "node", "left_semi"), shingle))
+    if (sets.agg(F.sum(F.length("hashes"))).first()[0] or 0) <= MOST_SET_BYTES:
+        sets = F.broadcast(sets)  # then no pair carries its sets through a shuffle
     x, y = (sets.select(F.col("node").alias(end), F.col("hashes").alias(name)) for end, name in (("a", "x"), ("b", "y")))
     return cut_lineage(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
