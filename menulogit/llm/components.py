@@ -14,7 +14,7 @@ def _least_neighbour(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "u")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(node, root) for every node of links (a, b), both longs; root is the component's least node.
 
     Alternates two steps until nothing changes: each node hands its larger neighbours to
@@ -22,17 +22,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Minima are combined before the shuffle and hubs are split by the join, so a node with
     very many links is no single task's work. Links to oneself stand for single nodes. Each
     round is written to the checkpoint folder, so a lost executor costs no earlier round.
+    With rows_per_task, rounds over few links use few tasks, which leave fewer small files.
     """
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     now = state(edges)
+    packed = lambda df: df.coalesce(1 + now[0] // rows_per_task) if rows_per_task else df
     while now[0]:
+        edges = packed(edges)
         both = edges.union(edges.select("v", "u"))
-        larger = _least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = packed(_least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         smaller = _least_neighbour(larger)
         handed = smaller.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        edges = cut_lineage(handed)
+        edges = cut_lineage(packed(handed))
         before, now = now, state(edges)
         if now == before:
             break

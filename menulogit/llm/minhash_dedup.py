@@ -46,6 +46,7 @@ QUERIES, OTHERS = 1024, 2048  # documents of a block that are compared with each
 CHUNK = 2048
 MOST_BROADCAST = 2_000_000  # rows of two numbers that go to all tasks; more are joined by a shuffle
 MOST_SET_BYTES = 32 << 20  # likewise for full sets
+LINKS_PER_TASK = 1 << 16
 
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 63, SIGNATURE, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -233,14 +234,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     postings = cut_lineage(every.join(shared, "bucket").select("band", "bucket", "node"))
 
     links = verified(likely(neighbours(postings), nodes, needed), docs, nodes, similarity, shingle)
-    groups = cut_lineage(connected_components(links))
+    groups = cut_lineage(connected_components(links, LINKS_PER_TASK))
     best_only = True
     while True:
         new = verified(cut_lineage(pairs_across_groups(postings, groups, nodes, similarity, needed, best_only)), docs, nodes, similarity, shingle)
         found = not new.isEmpty()
         if found:
-            links = cut_lineage(links.union(new))
-            groups = cut_lineage(connected_components(links))
+            known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))  # links within groups are done with
+            groups = cut_lineage(connected_components(known.union(new), LINKS_PER_TASK))
         if not best_only:
             break
         best_only = found
