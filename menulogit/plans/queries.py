@@ -25,6 +25,7 @@ from menulogit.operators import repair as RE
 from menulogit.operators import reports as RP
 from menulogit.operators import rules as R
 from menulogit.operators import search as S
+from menulogit.operators import survey as SV
 from menulogit.operators import validation as V
 from menulogit.plans import jobs as J
 from menulogit.session import ensure_checkpoint_dir
@@ -533,6 +534,15 @@ def approx_price_sensitivity_quantiles(spark: SparkSession, root: str) -> DataFr
     return RP.approx_price_sensitivity_quantiles(inputs.coefficients, inputs.menu_items)
 
 
+def scenario_standard_errors(spark: SparkSession, root: str) -> DataFrame:
+    inputs, model = _setup(spark, root)
+    return SV.scenario_standard_errors(model, inputs.price_scenarios, inputs.scenario_availability)
+
+
+def price_sensitivity_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return SV.price_sensitivity_segments(Inputs(spark, root).coefficients, k)
+
+
 def price_response_curves(spark: SparkSession, root: str) -> DataFrame:
     _, model = _setup(spark, root)
     return RP.price_response_curves(model)
