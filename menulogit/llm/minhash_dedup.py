@@ -44,9 +44,9 @@ BATCHES = (32, 64, 96, SIGNATURE)
 MISS = 1e-4
 QUERIES, OTHERS = 1024, 2048  # documents of a block that are compared with each other
 CHUNK = 2048
-MOST_BROADCAST = 2_000_000  # rows of two numbers that go to all tasks; more are joined by a shuffle
-MOST_SET_BYTES = 32 << 20  # likewise for full sets
+MOST_BROADCAST = 32 << 20  # bytes of a table that goes to all tasks; larger ones are joined by a shuffle
 LINKS_PER_TASK = 1 << 16
+NODE_BYTES = 2 * SIGNATURE + 16
 
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 63, SIGNATURE, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -77,9 +77,15 @@ def needed_agreement(similarity: float = SIMILARITY, miss: float = MISS) -> list
     return [next(m for m in range(n + 1) if chance(m, n) >= miss) for n in BATCHES]
 
 
-def few(df: DataFrame) -> DataFrame:
-    """df, to be broadcast if it is small. df is stored, so counting is cheap."""
-    return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
+def few(df: DataFrame, width: int = 16) -> DataFrame:
+    """df, to be broadcast if it is small. df is stored, so counting is cheap; width is a row's size in bytes."""
+    return F.broadcast(df) if df.count() * width <= MOST_BROADCAST else df
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """df, stored, in as few tasks as its rows need, so that shuffles of small tables leave few files."""
+    df = cut_lineage(df)
+    return df.coalesce(1 + df.count() // LINKS_PER_TASK)
 
 
 def likely_pairs(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
@@ -127,7 +133,7 @@ def neighbours(postings: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
-    """(node, hashes) of the given nodes (node, first_id, d1, d2), read from the texts again."""
+    """(node, hashes) of the given stored nodes (node, first_id, d1, d2), read from the texts again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = [shingle_hashes(t.as_py() or b"", shingle).tobytes() for t in b.column("text")]
@@ -136,14 +142,15 @@ def full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
                                    pa.array(sets, pa.binary())], ["d1", "d2", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    ids = few(cut_lineage(nodes.select("first_id").distinct()))
+    ids, nodes = few(nodes.select("first_id")), few(nodes, 32)
     wanted = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("first_id")), "left_semi").select("text")
-    found = wanted.mapInArrow(run, "d1 long, d2 long, hashes binary")
-    return found.join(nodes, ["d1", "d2"]).select("node", "hashes").dropDuplicates(["node"])
+    found = cut_lineage(wanted.mapInArrow(run, "d1 long, d2 long, hashes binary").join(nodes, ["d1", "d2"]).select("node", "hashes"))
+    # only repeated rows give a set twice; without them the sets need no shuffle
+    return found if found.count() == nodes.count() else cut_lineage(found.dropDuplicates(["node"]))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: float, shingle: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """Those of the stored pairs (a, b) whose full sets are similar enough."""
     percent = round(100 * similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,24 +161,25 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: fl
                 keep.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = cut_lineage(full_sets(docs, nodes.join(ends, "node", "left_semi"), shingle))
-    if (sets.agg(F.sum(F.length("hashes"))).first()[0] or 0) <= MOST_SET_BYTES:
+    ends = packed(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    wanted = packed(nodes.select("node", "first_id", "d1", "d2").join(few(ends, 8), "node", "left_semi"))
+    sets = full_sets(docs, wanted, shingle)
+    if (sets.agg(F.sum(F.length("hashes"))).first()[0] or 0) <= MOST_BROADCAST:
         sets = F.broadcast(sets)  # then no pair carries its sets through a shuffle
     x, y = (sets.select(F.col("node").alias(end), F.col("hashes").alias(name)) for end, name in (("a", "x"), ("b", "y")))
-    return cut_lineage(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+    return packed(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
 def likely(pairs: DataFrame, nodes: DataFrame, needed: list[int]) -> DataFrame:
-    """The pairs (a, b) that their signatures don't rule out."""
+    """Those of the stored pairs (a, b) that their signatures don't rule out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield batch.select(["a", "b"]).take(pa.array(likely_pairs(_signatures(batch["x"]), _signatures(batch["y"]), needed)))
 
-    pairs = cut_lineage(pairs)
-    x, y = (nodes.select(F.col("node").alias(end), F.col("signature").alias(name)).join(few(pairs), end) for end, name in (("a", "x"), ("b", "y")))
-    return cut_lineage(x.join(y, ["a", "b"]).select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+    signed = few(nodes.select("node", "signature"), NODE_BYTES)
+    x, y = (signed.select(F.col("node").alias(end), F.col("signature").alias(name)) for end, name in (("a", "x"), ("b", "y")))
+    return packed(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
 def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: float, needed: list[int],
@@ -181,12 +189,15 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for band, asks, others in zip(*(batch[c].to_pylist() for c in ("band", "asks", "others")), strict=True):
+            for band, main, asks, others in zip(*(batch[c].to_pylist() for c in ("band", "main", "asks", "others")), strict=True):
                 q, o = ({k: np.array([r[k] for r in side], np.int64) for k in ("node", "root", "n")} for side in (asks, others))
                 qs, os = (np.frombuffer(b"".join(r["signature"] for r in side), "<u2").reshape(-1, SIGNATURE) for side in (asks, others))
                 for k in range(len(asks)):  # one document against all others of the block
-                    near = np.minimum(o["n"], q["n"][k]) >= similarity * np.maximum(o["n"], q["n"][k]) - 1e-6  # else too few can be shared
-                    apart = np.flatnonzero((o["root"] != q["root"][k]) & near)
+                    apart = o["root"] != q["root"][k]
+                    apart &= np.minimum(o["n"], q["n"][k]) >= similarity * np.maximum(o["n"], q["n"][k]) - 1e-6  # else too few can be shared
+                    if not best_only:
+                        apart &= (o["root"] == main) | (o["node"] > q["node"][k])  # the smaller of two that ask has the pair
+                    apart = np.flatnonzero(apart)
                     hit = apart[likely_pairs(np.broadcast_to(qs[k], (len(apart), SIGNATURE)), os[apart], needed)]
                     shared = (os[hit] == qs[k]).reshape(-1, BANDS, ROWS).all(axis=2)
                     hit = hit[shared.argmax(axis=1) == band]  # a pair counts in the first bucket that it shares
@@ -196,23 +207,23 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
                     b.append(np.maximum(o["node"][hit], q["node"][k]))
             yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    placed = postings.join(groups, "node", "left").select("band", "bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    placed = cut_lineage(placed.join(mixed, "bucket"))
-    largest = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.sum("n").alias("total"), F.max(F.struct("n", "root")).alias("top"))
+    placed = postings.join(few(groups), "node", "left").select("band", "bucket", "node", F.coalesce("root", "node").alias("root"))
     parts = lambda n, size: F.ceil(n / F.lit(size)).cast("int")
-    member = "struct<node:bigint,root:bigint,n:bigint,signature:binary>"
-    sized = largest.select("bucket", F.col("top.root").alias("main"), parts(F.col("total") - F.col("top.n"), QUERIES).alias("q"),
-                           parts(F.col("total"), OTHERS).alias("o"))
-    rows = placed.join(sized, "bucket").join(nodes.select("node", "n", "signature"), "node")
+    mixed = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.count("*").alias("roots"), F.sum("n").alias("total"), F.max(F.struct("n", "root")).alias("top")).where("roots > 1")
+    mixed = packed(mixed.select("bucket", F.col("top.root").alias("main"), parts(F.col("total") - F.col("top.n"), QUERIES).alias("q"),
+                                parts(F.col("total"), OTHERS).alias("o")))
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    all_parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    spot = lambda q, o, asks: F.struct(q.alias("qk"), o.alias("ok"), F.lit(asks).alias("asks"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    spots = F.concat(F.when(F.col("root") != F.col("main"), F.transform(every("o"), lambda k: spot(part("q"), k, True))).otherwise(F.array()),
+                     F.transform(every("q"), lambda k: spot(k, part("o"), False)))
+    rows = placed.join(few(mixed, 24), "bucket").join(few(nodes.select("node", "n", "signature"), NODE_BYTES), "node")
     one = F.struct("node", "root", "n", "signature")
-    asks = rows.where("root <> main").select("band", "bucket", part("q").alias("qk"), all_parts("o").alias("ok"), one.alias("ask"), F.lit(None).cast(member).alias("other"))
-    others = rows.select("band", "bucket", all_parts("q").alias("qk"), part("o").alias("ok"), F.lit(None).cast(member).alias("ask"), one.alias("other"))
-    blocks = asks.unionByName(others).groupBy("band", "bucket", "qk", "ok").agg(F.collect_list("ask").alias("asks"), F.collect_list("other").alias("others"))
-    return blocks.select("band", "asks", "others").mapInArrow(run, "a long, b long").distinct()
+    blocks = rows.select("band", "bucket", "main", one.alias("one"), F.explode(spots).alias("at")) \
+        .groupBy("band", "bucket", "main", "at.qk", "at.ok") \
+        .agg(F.collect_list(F.when(F.col("at.asks"), F.col("one"))).alias("asks"), F.collect_list(F.when(~F.col("at.asks"), F.col("one"))).alias("others"))
+    return packed(blocks.select("band", "main", "asks", "others").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -224,20 +235,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         raise ValueError("the bands find pairs with a similarity of 0.8 or more")
     needed = needed_agreement(similarity)
     marked = cut_lineage(marked_documents(docs, shingle))
-    nodes = cut_lineage(
+    nodes = packed(
         marked.where("d1 is not null").groupBy("d1", "d2").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
                                                                F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()))
     band = [F.xxhash64(F.lit(k), F.substring("signature", 1 + 2 * ROWS * k, 2 * ROWS)) for k in range(BANDS)]
     every = nodes.select("node", F.posexplode(F.array(*band)).alias("band", "bucket"))
-    shared = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    postings = cut_lineage(every.join(shared, "bucket").select("band", "bucket", "node"))
+    shared = packed(every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
+    postings = packed(every.join(few(shared, 8), "bucket").select("band", "bucket", "node"))
 
-    links = verified(likely(neighbours(postings), nodes, needed), docs, nodes, similarity, shingle)
-    groups = cut_lineage(connected_components(links, LINKS_PER_TASK))
+    links = verified(likely(packed(neighbours(postings)), nodes, needed), docs, nodes, similarity, shingle)
+    groups = connected_components(links, LINKS_PER_TASK)
     best_only = True
     while True:
-        new = verified(cut_lineage(pairs_across_groups(postings, groups, nodes, similarity, needed, best_only)), docs, nodes, similarity, shingle)
+        new = verified(pairs_across_groups(postings, groups, nodes, similarity, needed, best_only), docs, nodes, similarity, shingle)
         found = not new.isEmpty()
         if found:
             known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))  # links within groups are done with
@@ -246,8 +257,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
             break
         best_only = found
 
-    named = nodes.join(groups, "node", "left").select("d1", "d2", "first_id", F.coalesce("root", "node").alias("root"))
-    names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_set = named.join(names, "root").select("d1", "d2", "component_id")
-    return marked.join(of_set, ["d1", "d2"], "left").select(
+    named = nodes.join(few(groups), "node", "left").select("d1", "d2", "first_id", F.coalesce("root", "node").alias("root"))
+    names = packed(named.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    of_set = packed(named.join(few(names), "root").select("d1", "d2", "component_id"))
+    return marked.join(few(of_set, 24), ["d1", "d2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("d1").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
