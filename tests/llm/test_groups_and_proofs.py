@@ -66,6 +66,24 @@ def test_groups_that_share_buckets_are_compared_in_blocks(spark, tmp_path, monke
     test_similar_documents(spark, tmp_path)
 
 
+def test_links_left_are_all_links_of_different_texts(spark, monkeypatch):
+    """Without any groups yet, the last step alone finds every link, also over several blocks."""
+    monkeypatch.setattr(minhash_dedup, "QUERIES", 4)
+    monkeypatch.setattr(minhash_dedup, "OTHERS", 6)
+    words = [f"w{k}" for k in range(120)]
+    texts = [" ".join([*words[:k], f"x{k}", *words[k + 1:j], f"y{j}", *words[j + 1:]]) for k in range(0, 40, 8) for j in range(50, 120, 23)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = minhash_dedup.cut_lineage(minhash_dedup.marked_documents(docs))
+    nodes = marked.withColumnsRenamed({"doc_id": "node", "n_shingles": "n"}).withColumn("first_id", F.col("node"))
+    postings = minhash_dedup.cut_lineage(minhash_dedup.postings_of(nodes))
+    groups = spark.createDataFrame([], "node long, root long")
+    found = minhash_dedup.links_left(postings, groups, docs, nodes, 0.85, minhash_dedup.needed_agreement(), 5).collect()
+    sets = [shingles(t) for t in texts]
+    assert sorted((r.a, r.b) for r in found) == [
+        (a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert 0 < len(found) < len(texts) * (len(texts) - 1) // 2
+
+
 def test_documents_without_ids_and_empty_tables(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, None), (8, "q")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
