@@ -19,6 +19,7 @@ that include resp_id, so scoring needs no further shuffle of respondent data.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -184,26 +185,48 @@ def _assembled(menu: DataFrame, respondents: DataFrame, segments: DataFrame, ter
     )
 
 
-STORED_PARTS = ("menu", "items", "respondents", "segments", "terms", "weight")
+STORED_PARTS = ("menu", "items", "respondents", "segments")
+
+
+def _terms_table(spark: SparkSession, folder: str, buckets: int) -> tuple[str, str]:
+    """Catalog name and full path of the terms stored in a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "terms"))
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"choice_terms_{buckets}_{hashlib.sha256(whole.encode()).hexdigest()[:16]}", whole
 
 
 def store_model(model: ChoiceModel, folder: str) -> None:
-    """Write a prepared model, so that later sessions need not prepare it again."""
-    weight = model.menu.sparkSession.createDataFrame([(model.sum_resp_wt,)], "sum_resp_wt double")
+    """Write a prepared model, so that later sessions need not prepare it again.
+
+    Terms are stored in buckets by respondent, as an external table of the catalog, so that
+    loading them needs no shuffle.
+    """
+    spark = model.menu.sparkSession
     for name in STORED_PARTS:
-        part = weight if name == "weight" else getattr(model, name)
-        part.write.mode("overwrite").parquet(os.path.join(folder, name))
+        getattr(model, name).write.mode("overwrite").parquet(os.path.join(folder, name))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, path = _terms_table(spark, folder, buckets)
+    model.terms.repartition(buckets, "resp_id").write.mode("overwrite").bucketBy(buckets, "resp_id") \
+        .option("path", path).saveAsTable(table)
+    spark.createDataFrame([(model.sum_resp_wt, buckets)], "sum_resp_wt double, buckets int") \
+        .write.mode("overwrite").parquet(os.path.join(folder, "weight"))
 
 
 def stored_model(spark: SparkSession, folder: str, settings: MarketSettings = MarketSettings()) -> ChoiceModel:
-    """The model that store_model wrote to the folder. Terms are brought together by
-    respondent again and kept, so scoring needs no exchange. settings must name the scale
-    that the model was prepared with."""
+    """The model that store_model wrote to the folder, in this or another session. Neither loading nor
+    scoring exchanges terms. settings must name the scale that the model was prepared with."""
     read = lambda name: spark.read.parquet(os.path.join(folder, name))
-    terms = read("terms").repartition("resp_id").persist(StorageLevel.MEMORY_AND_DISK)
+    weight = read("weight").first()
+    table, path = _terms_table(spark, folder, weight.buckets)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read("terms").schema)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (resp_id) INTO {weight.buckets} BUCKETS LOCATION '{place}'")
+    spark.catalog.refreshTable(table)
+    terms = spark.table(table).persist(StorageLevel.MEMORY_AND_DISK)
     terms.count()
     return _assembled(bounded_table(read("menu"), "menu_items"), read("respondents"), bounded_table(read("segments"), "segments"),
-                      terms, read("weight").first()[0], settings)
+                      terms, weight.sum_resp_wt, settings)
 
 
 def segment_codes(respondents: DataFrame, max_segments: int = 100_000) -> DataFrame:

@@ -46,6 +46,28 @@ def test_stream_equals_batch(spark, tmp_path):
     assert rows(again) == rows(batch)
 
 
+def test_stream_completes_a_scenario_after_a_restart(spark, tmp_path):
+    """Half of each list arrives, the stream ends, and a new one gets the other half. Old files are gone by then."""
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    model = shared_model(inputs)
+    wanted = [r[0] for r in inputs.price_scenarios.select("scenario_id").distinct().orderBy("scenario_id").limit(3).collect()]
+    lists = inputs.price_scenarios.filter(F.col("scenario_id").isin(wanted))
+    out = str(tmp_path / "out")
+    for half in (0, 1):
+        rows = lists.filter(F.col("product_id") % 2 == half)
+        if half:
+            rows = rows.filter(F.col("scenario_id") != wanted[0])  # one list gets no second half
+        source = tmp_path / "prices"
+        if half:
+            source.rename(tmp_path / "read before")
+        rows.coalesce(1).write.parquet(str(source))
+        got = score_price_stream(spark, model, str(source), out, inputs.scenario_availability)
+    complete = lists.filter((F.col("scenario_id") != wanted[0]) | (F.col("product_id") % 2 == 0))
+    batch = M.scenario_summary(model, M.evaluate(model, complete, inputs.scenario_availability))
+    values = lambda df: sorted((r.scenario_id, r.product_id, round(r.price, 6), round(r.units, 6)) for r in df.collect())
+    assert values(got) == values(batch) != []
+
+
 def test_prepare_counts_add_up(spark, tmp_path):
     root = data_dir("odd")
     counts = {(r.table_name, r.reason): r.rows for r in

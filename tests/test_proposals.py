@@ -119,6 +119,19 @@ def test_stored_model_scores_like_the_prepared_one(spark, model, tmp_path):
     assert units(stored_model(spark, str(tmp_path))) == pytest.approx(units(model), rel=1e-12)
 
 
+def test_stored_terms_need_no_shuffle_in_a_new_session(spark, model, tmp_path):
+    folder = str(tmp_path / "it's a model")
+    store_model(model, folder)
+    for table in spark.catalog.listTables():  # a new session has an empty catalog; the files stay
+        if table.name.startswith("choice_terms_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    terms = stored_model(spark, folder).terms
+    per_respondent = terms.groupBy("resp_id", "item_id").agg(F.sum("beta"))
+    per_respondent.collect()
+    assert "Exchange" not in per_respondent._jdf.queryExecution().executedPlan().toString()
+    assert terms.exceptAll(model.terms).isEmpty() and terms.count() == model.terms.count()
+
+
 def test_rollout_publishes_the_best_feasible_proposal(spark, inputs, model, tmp_path):
     root, out = data_dir("sf0.001"), str(tmp_path)
     lists = J.price_change_rollout(spark, root, out)
