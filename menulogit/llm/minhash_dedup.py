@@ -46,9 +46,8 @@ MISS = 1e-4
 QUERIES, OTHERS = 1024, 2048  # documents of a block that are compared with each other
 SET_UNIT = 512  # hashes of a full set that take as much of a block as one more document
 CHUNK = 2048
-MOST_BROADCAST = 32 << 20  # bytes of a table that goes to all tasks; larger ones are joined by a shuffle
+MOST_BROADCAST = 32 << 20  # bytes of a table of numbers that goes to all tasks; larger ones, signatures and sets are joined by a shuffle
 LINKS_PER_TASK = 1 << 16
-NODE_BYTES = 2 * SIGNATURE + 16
 
 _random = np.random.default_rng(20_24)
 _FACTORS = _random.integers(0, 1 << 63, SIGNATURE, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -178,8 +177,6 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: fl
 
     ends = packed(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     sets = full_sets(docs, ends, nodes, shingle)
-    if (sets.agg(F.sum(F.length("hashes"))).first()[0] or 0) <= MOST_BROADCAST:
-        sets = F.broadcast(sets)  # then no pair carries its sets through a shuffle
     x, y = (sets.select(F.col("node").alias(end), F.col("hashes").alias(name)) for end, name in (("a", "x"), ("b", "y")))
     return packed(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
@@ -191,8 +188,7 @@ def likely(pairs: DataFrame, nodes: DataFrame, needed: list[int]) -> DataFrame:
             if batch.num_rows:
                 yield batch.select(["a", "b"]).take(pa.array(likely_pairs(_signatures(batch["x"]), _signatures(batch["y"]), needed)))
 
-    signed = few(nodes.select("node", "signature"), NODE_BYTES)
-    x, y = (signed.select(F.col("node").alias(end), F.col("signature").alias(name)) for end, name in (("a", "x"), ("b", "y")))
+    x, y = (nodes.select(F.col("node").alias(end), F.col("signature").alias(name)) for end, name in (("a", "x"), ("b", "y")))
     return packed(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
@@ -248,8 +244,7 @@ def pairs_across_groups(postings: DataFrame, groups: DataFrame, nodes: DataFrame
     spots = F.concat(F.when(F.col("root") != F.col("main"), F.transform(every("o"), lambda k: spot(part("q"), k, True))).otherwise(F.array()),
                      F.transform(every("q"), lambda k: spot(k, part("o"), False)))
     compared = [c for c in ("node", "n", "signature", "hashes") if c in nodes.columns]
-    known = few(nodes.select(*compared), NODE_BYTES) if report != "links" else nodes.select(*compared)
-    rows = placed.join(few(mixed, 24), "bucket").join(known, "node")
+    rows = placed.join(few(mixed, 24), "bucket").join(nodes.select(*compared), "node")
     one = F.struct("root", *compared)
     blocks = rows.select("band", "bucket", "main", one.alias("one"), F.explode(spots).alias("at")) \
         .groupBy("band", "bucket", "main", "at.qk", "at.ok") \
