@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menulogit.operators import prepare as P
-from menulogit.operators.choice import score
+from menulogit.operators.choice import feature_batches
 from menulogit.operators.features import product_prices
 from menulogit.operators.metrics import base_price_list
 from menulogit.operators.model import ChoiceModel, prepare_model
+from menulogit.operators.shares import list_sums
 from menulogit.session import cut_lineage
 from menulogit.settings import NONE_ITEM_ID, MarketSettings
 
@@ -32,15 +33,12 @@ def panel_sums(model: ChoiceModel, prices: DataFrame, availability: DataFrame |
     visited is the basket sizes of those who visit. Items with a calibration factor are scaled to the
     market by the panel's weight and the others are not, so their sums stay apart.
     """
-    scored = score(model, prices, availability, attrs=("basket_size",)).withColumn("part", F.lit(0) if part is None else part)
-    basket = F.coalesce("basket_size", F.lit(0.0))
-    none = F.col("item_id") == NONE_ITEM_ID
+    sums = list_sums(model, feature_batches(model, prices, availability), part=F.lit(0) if part is None else part)
     credits = (
-        scored.join(F.broadcast(model.components.select("item_id", "component_id")), "item_id", "left")
-        .filter(F.col("component_id").isNotNull() | F.col("is_marker"))
-        .groupBy("scenario_id", "part", F.when(~none, F.col("component_id")).alias("item_id"))
-        .agg(F.sum(F.when(~none, F.col("prob") * basket)).alias("credit"),
-             F.sum(F.when(none, basket * F.col("visit").cast("double"))).alias("visited"))
+        sums.join(F.broadcast(model.components.select("item_id", "component_id")), "item_id", "left")
+        .filter(F.col("component_id").isNotNull() | F.col("item_id").isNull())
+        .groupBy("scenario_id", "part", F.col("component_id").alias("item_id"))
+        .agg(F.sum("credit").alias("credit"), F.sum("basket").alias("visited"))
     )
     cost = model.menu.select("item_id", "fp_cost", F.col("item_calib_factor").alias("factor"))
     items = model.variants.join(cost, "item_id").withColumn("cost", F.max("fp_cost").over(Window.partitionBy("product_id")))
@@ -124,7 +122,7 @@ def add_survey_wave(folder: str, menu_items: DataFrame, respondents: DataFrame,
     ids = model.respondents.where("resp_id is not null").select("resp_id", F.coalesce("basket_size", F.lit(0.0)).alias("basket"))
     sums = panel_sums(model, prices, availability).drop("part")
     ids.unionByName(sums, allowMissingColumns=True).write.mode("error" if first else "append").parquet(os.path.join(folder, "panel"))
-    model.terms.unpersist()
+    model.release()
 
 
 def stored_panel_totals(spark: SparkSession, folder: str, settings: MarketSettings = MarketSettings()) -> DataFrame:
