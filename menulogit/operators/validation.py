@@ -84,7 +84,9 @@ def coefficient_reasons(coefficients: DataFrame) -> DataFrame:
     lab = P.labelled_coefficients(coefficients)
     cols = ["resp_id", "item_id", "model_category", "label", "level", "estimate_value", "cross_effect_item_id",
             "pw_item_id", "wt", "model_calib_factor", "term_kind"]
-    grouped = lab.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # the label tells kind and level, so these need not travel
+    grouped = lab.groupBy(*[c for c in cols if c not in ("level", "term_kind")]).agg(F.count(F.lit(1)).alias("copies")) \
+        .withColumns({"term_kind": P.label_kind("label"), "level": P.label_level("label")})
     is_item = F.col("item_id") != NONE_ITEM_ID
     first = (
         F.when(F.col("resp_id").isNull(), F.lit("null_resp"))
@@ -98,11 +100,13 @@ def coefficient_reasons(coefficients: DataFrame) -> DataFrame:
     return grouped.select(*cols, first.alias("reason"), kept_rows.alias("rows"), dup.alias("duplicates"))
 
 
-def prepare_counts(inputs) -> DataFrame:
-    """Rows kept and dropped per reason for each input table (rows > 0 only)."""
-    reasons = coefficient_reasons(inputs.coefficients)
-    coef = reasons.groupBy("reason").agg(F.sum("rows").alias("rows")).unionByName(
-        reasons.agg(F.sum("duplicates").alias("rows")).select(F.lit("duplicate").alias("reason"), "rows"))
+def prepare_counts(inputs, quarantine: DataFrame) -> DataFrame:
+    """Rows kept and dropped per reason for each input table (rows > 0 only). Of the coefficients, all
+    rows are kept that the quarantine does not count."""
+    dropped = quarantine.groupBy("reason").agg(F.sum("copies").alias("rows"))
+    coef = dropped.unionByName(
+        inputs.coefficients.agg(F.count(F.lit(1)).alias("n")).join(dropped.agg(F.sum("rows").alias("dropped")))
+        .select(F.lit("kept").alias("reason"), (F.col("n") - F.coalesce("dropped", F.lit(0))).alias("rows")))
     coef = coef.select(F.lit("coefficients").alias("table_name"), "reason", F.col("rows").cast("long"))
     resp = inputs.respondents
     resp_counts = resp.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("resp_id").alias("d"))
