@@ -1,9 +1,11 @@
-"""The model's terms move between machines once."""
+"""The model's terms move between machines once, and base baskets not at all."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from menulogit.operators.model import prepare_model
+from menulogit.operators import metrics as M
+from menulogit.operators.demand import baseline_shares
+from menulogit.operators.model import prepare_model, shared_model
 from menulogit.sources.tables import Inputs
 from oracle import data_dir
 
@@ -31,3 +33,12 @@ def test_repeats_far_apart_count_once(spark, inputs):
         "resp_id", "model_category", "item_id", "kind", "source_item_id", "level", F.round("beta", 9).alias("beta"))
     once, twice = terms(coefficients), terms(coefficients.unionByName(again))
     assert once.count() == twice.count() > 0 and once.exceptAll(twice).isEmpty()
+
+
+def test_base_baskets_stay_with_their_respondents(inputs, capsys):
+    model = shared_model(inputs)
+    found = baseline_shares(model, M.base_price_list(model))
+    found.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("InMemoryRelation")[0]
+    assert not any(step in plan for step in ("Join", "Aggregate", "Repartition"))
+    assert found.count() == found.select("resp_id").distinct().count() > 0
