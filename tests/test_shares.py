@@ -1,5 +1,7 @@
 """Scoring many price lists leaves the respondents where they are."""
 
+from dataclasses import replace
+
 import pytest
 
 from menulogit.plans import queries as Q
@@ -25,3 +27,16 @@ def test_totals_shuffle_sums_and_no_respondents(spark, capsys):
     sums.explain("extended")
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("InMemoryRelation")[0]
     assert plan.count("Aggregate") == 1 and "Join" not in plan
+
+
+def test_parts_that_return_sums_do_not_grow_with_the_panel(spark, capsys):
+    from menulogit.operators.choice import feature_batches
+    from menulogit.operators.panel import panel_of
+    from menulogit.operators.shares import list_sums
+
+    inputs, model = Q._setup(spark, data_dir("sf0.001"))
+    many = replace(model, book=replace(model.book, respondents=model.book.respondents.repartition(300)))
+    assert panel_of(many).respondents.rdd.getNumPartitions() <= 32
+    list_sums(many, feature_batches(many, inputs.price_scenarios)).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "Repartition 32, false" in plan.split("MapInArrow run")[1]
