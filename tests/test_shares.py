@@ -29,6 +29,18 @@ def test_totals_shuffle_sums_and_no_respondents(spark, capsys):
     assert plan.count("Aggregate") == 1 and "Join" not in plan
 
 
+def test_units_and_visits_come_from_one_pass_over_the_respondents(spark, capsys, monkeypatch):
+    from menulogit.operators import demand as D
+
+    inputs, model = Q._setup(spark, data_dir("sf0.001"))
+    kept = []
+    monkeypatch.setattr(D, "cut_lineage", lambda df: kept.append(df) or df)
+    D.demand(model, inputs.price_scenarios, inputs.scenario_availability, grain=("cluster", "model_category"))
+    kept[0].explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("InMemoryRelation") == 1
+
+
 def test_parts_that_return_sums_do_not_grow_with_the_panel(spark, capsys):
     from menulogit.operators.choice import feature_batches
     from menulogit.operators.panel import panel_of
