@@ -86,6 +86,13 @@ def test_efficient_price_lists(spark):
         "best revenue", "same to two places", "best margin", "between"}
 
 
+def test_lists_are_compared_in_many_tasks_before_one(spark, capsys):
+    totals = spark.createDataFrame([("a", 1.0, 1.0, 1.0, 0.0)], "scenario_id string, revenue_k double, margin_k double, traffic double, units double")
+    RP.efficient_price_lists(totals).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "Repartition 1, true" in plan and "Repartition 1, false" not in plan
+
+
 def test_lists_are_read_from_csv(spark, tmp_path):
     (tmp_path / "pricing_policies.csv").write_text(
         "policy_id,min_price,max_price,max_units_drop_item,max_units_drop,max_gc_drop,max_wap_hike,dependency,rho,items_to_hold,limit_type\n"
