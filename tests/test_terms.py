@@ -25,6 +25,13 @@ def test_terms_are_shuffled_once(inputs, capsys):
     assert not any("Aggregate" in step for step in steps[:packed])
 
 
+def test_labels_are_read_once_for_each_term(inputs, capsys):
+    model = prepare_model(inputs.menu_items, inputs.respondents, inputs.coefficients, inputs.traffic_overrides)
+    model.book.respondents.unpersist().explain("extended")
+    steps = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].lower()
+    assert "packed" in steps and "rlike" not in steps and "regexp" not in steps
+
+
 def test_repeats_far_apart_count_once(spark, inputs):
     """Repeats that different tasks read collapse like neighbouring ones; those of the none option add up."""
     coefficients = inputs.coefficients.filter("resp_id is not null")
