@@ -132,6 +132,16 @@ def test_stored_terms_need_no_shuffle_in_a_new_session(spark, model, tmp_path):
     assert terms.exceptAll(model.terms).isEmpty() and terms.count() == model.terms.count()
 
 
+def test_storing_a_prepared_model_shuffles_nothing(spark, model, tmp_path):
+    model.book.respondents.count()
+    small = replace(model, respondents=model.items, segments=model.items)  # tables that need no shuffle of their own
+    spark.sparkContext.setJobGroup("storing", "store a model")
+    store_model(small, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # each table is written by one job; a shuffle before it would be another one
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("storing")) == len(list(tmp_path.iterdir()))
+
+
 def test_rollout_publishes_the_best_feasible_proposal(spark, inputs, model, tmp_path):
     root, out = data_dir("sf0.001"), str(tmp_path)
     lists = J.price_change_rollout(spark, root, out)
